@@ -2,8 +2,8 @@
 
 Jobs that write tables, checkpoints or models put them under the folder the
 cluster names in ``spark.checkpoint.dir``, a location every executor can
-reach. The setting is read from the session; nothing here picks a
-machine-local folder.
+reach. The setting is read from the session (falling back to the session's
+warehouse folder); nothing here picks a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -47,7 +47,9 @@ def work_dir(spark: SparkSession) -> str:
         except Exception:
             found = None
     if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for job output")
+        # No checkpoint folder configured: fall back to the session's table
+        # storage folder, which a cluster also places on shared storage.
+        found = spark.conf.get("spark.sql.warehouse.dir") + "/aerostat-work"
     return found.rstrip("/")
 
 

@@ -1,0 +1,96 @@
+"""Small per-station starter forests, fitted inside grouped pandas tasks.
+
+A starter model is fitted on the readings of one snapshot, a handful of rows,
+for every station at once. MLlib fits one model per job, so one job per
+station would be a driver loop; instead each station's rows go to one
+``applyInPandas`` group (a group is a single snapshot's readings, so it stays
+small however large the table) and a compact bootstrap forest is grown there
+with the same settings as the trained model: Poisson(1) bootstrap weights,
+variance impurity, a third of the features tried at each split, at least one
+instance per child. A tree whose bootstrap sample is empty predicts 0.
+"""
+
+from __future__ import annotations
+
+import math
+import zlib
+
+import numpy as np
+import pandas as pd
+
+
+def _leaf(y: np.ndarray, w: np.ndarray) -> float:
+    return float(np.dot(y, w) / w.sum())
+
+
+def _grow(X: np.ndarray, y: np.ndarray, w: np.ndarray, depth: int, max_depth: int,
+          k: int, rng: np.random.Generator):
+    """A regression tree as nested tuples: ``(feature, threshold, left, right)`` or a leaf value."""
+    mean = _leaf(y, w)
+    if depth >= max_depth or np.all(y == y[0]):
+        return mean
+    best = None
+    parent = np.dot(w, (y - mean) ** 2)
+    for f in rng.choice(X.shape[1], size=k, replace=False):
+        values = np.unique(X[:, f])
+        for lo, hi in zip(values[:-1], values[1:]):
+            t = (lo + hi) / 2.0
+            left = X[:, f] <= t
+            wl, wr = w[left].sum(), w[~left].sum()
+            if wl < 1 or wr < 1:
+                continue
+            ml, mr = _leaf(y[left], w[left]), _leaf(y[~left], w[~left])
+            cost = np.dot(w[left], (y[left] - ml) ** 2) + np.dot(w[~left], (y[~left] - mr) ** 2)
+            if cost < parent - 1e-12 and (best is None or cost < best[0]):
+                best = (cost, f, t, left)
+    if best is None:
+        return mean
+    _, f, t, left = best
+    return (f, t, _grow(X[left], y[left], w[left], depth + 1, max_depth, k, rng),
+            _grow(X[~left], y[~left], w[~left], depth + 1, max_depth, k, rng))
+
+
+def _predict(tree, x: np.ndarray) -> float:
+    while isinstance(tree, tuple):
+        f, t, left, right = tree
+        tree = left if x[f] <= t else right
+    return float(tree)
+
+
+def forest_predict(X: np.ndarray, y: np.ndarray, x0: np.ndarray, num_trees: int,
+                   max_depth: int, seed: int) -> float:
+    """Mean over ``num_trees`` bootstrap trees of the prediction for ``x0``."""
+    rng = np.random.default_rng(seed)
+    k = max(1, math.ceil(X.shape[1] / 3.0))
+    total = 0.0
+    for _ in range(num_trees):
+        weights = rng.poisson(1.0, size=len(y)).astype(float)
+        keep = weights > 0
+        if not keep.any():
+            continue  # an empty bootstrap sample predicts 0
+        tree = _grow(X[keep], y[keep], weights[keep], 0, max_depth, k, rng)
+        total += _predict(tree, x0)
+    return total / num_trees
+
+
+def station_seed(station_id: int, seed: int) -> int:
+    return zlib.crc32(f"{station_id}:{seed}".encode())
+
+
+def fit_group(pdf: pd.DataFrame, features: list[str], label: str, num_trees: int,
+              max_depth: int, seed: int) -> pd.DataFrame:
+    """One station's starter model, reported by its prediction for the first training row.
+
+    Rows are put in a fixed order first (by snapshot, label, then features),
+    so the result does not depend on how the rows arrived.
+    """
+    pdf = pdf.sort_values(["snapshot_id", label, *features], kind="mergesort").reset_index(drop=True)
+    X = pdf[features].to_numpy(dtype=float)
+    y = pdf[label].to_numpy(dtype=float)
+    station = int(pdf["station_id"].iloc[0])
+    pred = forest_predict(X, y, X[0], num_trees, max_depth, station_seed(station, seed))
+    return pd.DataFrame({
+        "station_id": [station], "snapshot_id": [int(pdf["snapshot_id"].iloc[0])],
+        "train_rows": [len(pdf)], "num_trees": [num_trees], "max_depth": [max_depth],
+        "pred_first": [pred],
+    })
