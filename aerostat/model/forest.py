@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +31,31 @@ STARTER_TREES = 20
 STARTER_DEPTH = 5
 
 FEATURES_COL = "features"
+# Prefix of the model-input copies of the features.
+MODEL_INPUT_PREFIX = "_mi_"
+_MODEL_INPUTS = [MODEL_INPUT_PREFIX + c for c in FEATURES]
 
 
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURES, outputCol=FEATURES_COL, handleInvalid="error")
+def assembler(input_cols: list[str] | None = None) -> VectorAssembler:
+    """Packs the features in model order; a null or NaN value fails the job."""
+    return VectorAssembler(inputCols=input_cols or FEATURES, outputCol=FEATURES_COL, handleInvalid="error")
+
+
+def finite_inputs() -> SQLTransformer:
+    """Model inputs with infinities moved to the largest finite doubles.
+
+    Spark's tree models refuse infinite feature values, yet stored readings
+    include a few. Trees only compare a value with split thresholds, and
+    +/-infinity and +/-Double.MAX_VALUE fall on the same side of every
+    threshold taken from finite data, so this keeps every decision while
+    letting those rows be trained on and scored. The stage is part of the
+    saved pipeline, so a loaded model applies it too.
+    """
+    cols = ", ".join(
+        f"CASE WHEN {c} = double('inf') THEN 1.7976931348623157E308 "
+        f"WHEN {c} = double('-inf') THEN -1.7976931348623157E308 ELSE CAST({c} AS DOUBLE) END "
+        f"AS {MODEL_INPUT_PREFIX}{c}" for c in FEATURES)
+    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
 
 
 def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> RandomForestRegressor:
@@ -47,7 +68,7 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = S
 
 
 def pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Pipeline:
-    return Pipeline(stages=[assembler(), forest(num_trees, max_depth, seed)])
+    return Pipeline(stages=[finite_inputs(), assembler(_MODEL_INPUTS), forest(num_trees, max_depth, seed)])
 
 
 def fit(observations: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
@@ -89,7 +110,7 @@ def predict(model: PipelineModel | None, df: DataFrame, out: str = "pred_aqi") -
     if model is None:
         return df.withColumn(out, F.lit(None).cast("double"))
     scored = model.transform(df)
-    return scored.withColumnRenamed("prediction", out).drop(FEATURES_COL)
+    return scored.withColumnRenamed("prediction", out).drop(FEATURES_COL, *_MODEL_INPUTS)
 
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:

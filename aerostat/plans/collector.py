@@ -7,6 +7,8 @@ in DuckDB SQL over views named like the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from aerostat.functions.aqi import class_name
 from aerostat.operators import flatten as fl
 from aerostat.operators.series import dedupe, greatest_by
 from aerostat.schemas import OBS_COLUMNS, STORE_COLUMNS
-from aerostat.sources import store, tables
+from aerostat.sources import landing, store, tables
 
 # DuckDB: every reading of every snapshot with its zero-based position.
 _CANDIDATES_SQL = """
@@ -230,3 +232,17 @@ def latest_aqi_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = greatest_by(rows, ["station_id"], ["time_epoch", "snapshot_id", "pos"], ["aqi", "pm2_5"])
     return latest.select("station_id", "time_epoch", "snapshot_id", "pos", "aqi",
                          class_name("aqi").alias("aqi_label"), "pm2_5")
+
+
+def collect_landing(spark: SparkSession, landing_root: str, store_path: str) -> DataFrame:
+    """Collector job: flatten every landed ``*.json`` document and append it to the store.
+
+    Reads the landing folder with the declared nested schema, drops
+    incomplete readings and appends the rest, without de-duplication, to the
+    Parquet observation store. An empty or missing folder appends nothing.
+    Returns the appended rows.
+    """
+    rows = fl.flatten(landing.read_snapshots(spark, landing_root)).select(*STORE_COLUMNS)
+    batch = store.write_table(spark, rows, store_path.rstrip("/") + "_batches/" + uuid.uuid4().hex[:12])
+    store.append(batch, store_path)
+    return batch

@@ -268,3 +268,14 @@ def prototype_train_first_score_last(spark: SparkSession, data_dir: str) -> Data
     return scored.select("snapshot_id", "pos", "time_epoch", LABEL, "prediction",
                          aqi_round("prediction").alias("prediction_int"))
 
+
+
+def append_history(spark: SparkSession, history_path: str, scored: DataFrame) -> DataFrame:
+    """Append scored readings to the history as records; duplicates are kept.
+
+    ``scored`` holds the 12 observation columns, ``station_id``,
+    ``snapshot_id``, ``pred_aqi`` and ``forecast_10min``. Returns the whole
+    history after the append.
+    """
+    store.append(history_records(scored), history_path)
+    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
