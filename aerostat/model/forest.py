@@ -31,6 +31,9 @@ STARTER_TREES = 20
 STARTER_DEPTH = 5
 
 FEATURES_COL = "features"
+# Memory for split statistics per executor: more nodes of a level are grown
+# per pass over the data.
+NODE_STATS_MB = 1024
 # Prefix of the model-input copies of the features.
 MODEL_INPUT_PREFIX = "_mi_"
 _MODEL_INPUTS = [MODEL_INPUT_PREFIX + c for c in FEATURES]
@@ -64,6 +67,7 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = S
         numTrees=num_trees, maxDepth=max_depth, seed=seed,
         impurity="variance", maxBins=32, subsamplingRate=1.0, bootstrap=True,
         featureSubsetStrategy="onethird", minInstancesPerNode=1,
+        maxMemoryInMB=NODE_STATS_MB,
     )
 
 
@@ -75,6 +79,11 @@ def fit(observations: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MA
         seed: int = SEED) -> PipelineModel:
     """Fit the pipeline on every given row (no holdout)."""
     train = observations.select(*FEATURES, F.col(LABEL).cast("double").alias(LABEL))
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < parallelism:
+        # Every level of every tree is one pass over the data; a small store
+        # in one file would run each pass as a single task.
+        train = train.repartition(parallelism)
     return pipeline(num_trees, max_depth, seed).fit(train)
 
 

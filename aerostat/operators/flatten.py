@@ -65,12 +65,26 @@ def explode_air(snapshots: DataFrame, keep: Sequence[str] = ("snapshot_id",)) ->
     null list or an empty list.
     """
     return snapshots.select(*[F.col(k) for k in keep],
-                            F.posexplode(F.col("air.list")).alias("pos", "reading"))
+                            F.posexplode(readings_array(with_dt=True)).alias("pos", "reading"))
+
+
+def readings_array(with_dt: bool = False) -> Column:
+    """The air list reduced to the fields the jobs read, one struct per reading.
+
+    Each field is taken as an array over the whole list (``air.list.main.aqi``)
+    and the arrays are zipped back together. Field-of-array extraction is
+    something nested-schema pruning understands, so the scan reads only these
+    leaves instead of every pollutant of every reading. A null or empty list
+    stays null or empty.
+    """
+    fields = [F.col("air.list.dt").alias("dt")] if with_dt else []
+    fields += [F.col(f"air.list.{a}.{b}").alias(name) for name, (a, b) in READING_FIELDS.items()]
+    return F.arrays_zip(*fields)
 
 
 def reading_columns(reading: str = "reading") -> list[Column]:
-    """The index and five pollutant columns of an exploded reading struct."""
-    return [F.col(f"{reading}.{a}.{b}").alias(name) for name, (a, b) in READING_FIELDS.items()]
+    """The index and five pollutant columns of a reading from :func:`readings_array`."""
+    return [F.col(f"{reading}.{name}").alias(name) for name in READING_FIELDS]
 
 
 def project_air(exploded: DataFrame, keep: Sequence[str] = ("snapshot_id", "pos")) -> DataFrame:
@@ -102,11 +116,18 @@ def candidates(snapshots: DataFrame, clock: str = POLL_CLOCK,
 
     Columns: ``keep``, ``pos``, the 12 observation columns, ``station_id``.
     """
-    exploded = snapshots.select(
+    # Lift the weather fields before exploding, so the generator carries only
+    # flat columns and the list: nested-schema pruning then reads just the
+    # declared leaf fields from the scan.
+    flat = snapshots.select(
         *[F.col(k) for k in keep],
         *_weather_columns(clock),
         F.col("weather.id").alias("station_id"),
-        F.posexplode(F.col("air.list")).alias("pos", "reading"),
+        readings_array().alias("_list"),
+    )
+    exploded = flat.select(
+        *keep, "time_epoch", *WEATHER_PATHS.keys(), "station_id",
+        F.posexplode("_list").alias("pos", "reading"),
     )
     return exploded.select(
         *keep, "pos", "time_epoch", *WEATHER_PATHS.keys(), *reading_columns("reading"), "station_id",
@@ -152,8 +173,8 @@ def _weather_complete(clock: str) -> Column:
 
 def _element_complete(e: Column) -> Column:
     cond = F.lit(True)
-    for name, (a, b) in READING_FIELDS.items():
-        cond = cond & present(e[a][b], name != "aqi")
+    for name in READING_FIELDS:
+        cond = cond & present(e[name], name != "aqi")
     return cond
 
 
@@ -163,7 +184,7 @@ def first_complete_element(clock: str = POLL_CLOCK) -> Column:
     Null when the weather part is incomplete or no reading is complete.
     Works on streaming frames too, where ``row_number`` is not available.
     """
-    indexed = F.transform(F.col("air.list"), lambda e, i: F.struct(i.alias("pos"), e.alias("reading")))
+    indexed = F.transform(readings_array(), lambda e, i: F.struct(i.alias("pos"), e.alias("reading")))
     survivors = F.filter(indexed, lambda x: _element_complete(x["reading"]))
     return F.when(_weather_complete(clock), F.try_element_at(survivors, F.lit(1)))
 

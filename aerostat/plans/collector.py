@@ -69,7 +69,7 @@ def explode_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     exploded = fl.explode_air(tables.snapshots(spark, data_dir), keep=("snapshot_id", "file_path"))
     return exploded.select("snapshot_id", "file_path", "pos",
                            F.col("reading.dt").alias("reading_dt"),
-                           F.col("reading.main.aqi").alias("aqi"))
+                           F.col("reading.aqi").alias("aqi"))
 
 
 PROJECT_AIR_SQL = f"""
