@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerostat.functions import aqi
 from aerostat.functions.text import reading_texts, signed_fixed
 from aerostat.functions.time import (
-    HORIZON_MINUTES, epoch_to_time, shift_epoch, shift_time,
+    HORIZON_MINUTES, epoch_to_time, shift_epoch, shift_time, utc_day,
 )
 from aerostat.operators.series import dedupe, last_rows, latest_by, min_rows_gate
 from aerostat.schemas import HISTORY_COLUMNS
@@ -299,3 +299,31 @@ def prediction_label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     h = tables.history(spark, data_dir)
     return h.groupBy("aqi", aqi.aqi_round("pred_aqi").alias("predicted")) \
         .agg(F.count(F.lit(1)).alias("rows"))
+
+
+MODEL_DRIFT_BY_DAY_SQL = f"""
+SELECT station_id, (TIMESTAMP '1970-01-01' + to_seconds(time_epoch))::DATE AS day, count(*) AS scored,
+       avg(abs(pred_aqi - aqi)) AS mae, sqrt(avg((pred_aqi - aqi) * (pred_aqi - aqi))) AS rmse,
+       avg(pred_aqi - aqi) AS bias,
+       avg(CASE WHEN {_round_sql('pred_aqi')} = aqi THEN 1.0 ELSE 0.0 END) AS hit_rate
+FROM history WHERE pred_aqi IS NOT NULL GROUP BY ALL
+"""
+
+
+def model_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily error of the stored predictions per station, to see when a retrained model is due.
+
+    Per station (null one group) and UTC day of poll time, over scored rows
+    (repeats included): rows, mean absolute error, RMSE, bias and the share
+    of rows whose rounded prediction is the actual class.
+    """
+    h = tables.history(spark, data_dir).filter(F.col("pred_aqi").isNotNull())
+    err = F.col("pred_aqi") - F.col("aqi")
+    hit = F.when(F.coalesce(aqi.aqi_round("pred_aqi") == F.col("aqi"), F.lit(False)), 1.0).otherwise(0.0)
+    return h.groupBy("station_id", utc_day("time_epoch").alias("day")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"),
+        F.avg(hit).alias("hit_rate"),
+    )

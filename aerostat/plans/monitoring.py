@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostat.functions.json import usable
+from aerostat.operators.flatten import snapshot_rejects
 from aerostat.operators.ordered import with_previous
+from aerostat.plans.collector import SNAPSHOT_REJECTS_SQL
+from aerostat.plans.files import MAX_LANDING_DELAY
+from aerostat.plans.producer import _usable_sql
 from aerostat.sources import tables
 
 # Width in seconds of the poll-time buckets that split a station's series.
@@ -152,3 +157,88 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return stats.join(best, "station_id", "left").select(
         "station_id", "name", "snapshots", "first_poll", "last_poll")
+
+
+_STATION_HEALTH_TEMPLATE = """
+WITH polls AS (
+  SELECT station_id, count(*) AS polls,
+         count(*) FILTER (WHERE NOT ({usable_w} AND {usable_a})) AS failed_polls
+  FROM responses GROUP BY station_id
+), snaps AS (
+  SELECT weather.id AS station_id, count(DISTINCT snapshot_id) AS snapshots
+  FROM snapshots WHERE weather.id IS NOT NULL GROUP BY 1
+), rej AS (
+  SELECT station_id, count(*) AS rejected FROM ({rejects}) WHERE station_id IS NOT NULL GROUP BY 1
+), late AS (
+  SELECT s.weather.id AS station_id, count(*) AS late_landed
+  FROM snapshots s JOIN landed_files l USING (file_path)
+  WHERE s.weather.id IS NOT NULL AND s."timestamp" IS NOT NULL
+    AND epoch_us(l.modified_at) - s."timestamp" * 1000000 > {max_delay}::BIGINT * 1000000
+  GROUP BY 1
+), t AS (
+  SELECT DISTINCT weather.id AS station_id, "timestamp" AS ts FROM snapshots
+  WHERE weather.id IS NOT NULL AND "timestamp" IS NOT NULL
+), gaps AS (
+  SELECT station_id, max(ts - prev) AS longest_gap FROM (
+    SELECT station_id, ts, lag(ts) OVER (PARTITION BY station_id ORDER BY ts) AS prev FROM t) GROUP BY 1
+)
+SELECT station_id, coalesce(polls, 0) AS polls, coalesce(failed_polls, 0) AS failed_polls,
+       coalesce(snapshots, 0) AS snapshots, coalesce(rejected, 0) AS rejected,
+       coalesce(late_landed, 0) AS late_landed, longest_gap
+FROM polls FULL JOIN snaps USING (station_id) FULL JOIN rej USING (station_id)
+     FULL JOIN late USING (station_id) FULL JOIN gaps USING (station_id)
+"""
+
+
+def station_health_report(spark: SparkSession, data_dir: str,
+                          max_delay: int = MAX_LANDING_DELAY, bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
+    """Every problem of a station in one row: failed polls, rejected and late snapshots, longest outage.
+
+    One row per station seen in the responses or the snapshots: polls and
+    polls without two usable responses; distinct snapshots landed; snapshot
+    rows that gave no observation; snapshot rows landed more than
+    ``max_delay`` seconds after their poll; and the longest stretch between
+    consecutive distinct poll times (null with fewer than two polls). Each
+    part is a per-station aggregate, joined on the station key.
+    """
+    responses = tables.responses(spark, data_dir)
+    ok = usable("weather_status", "weather_body") & usable("air_status", "air_body")
+    polls = responses.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.sum(F.when(ok, 0).otherwise(1)).cast("bigint").alias("failed_polls"))
+
+    snaps = tables.snapshots(spark, data_dir)
+    stationed = snaps.filter(F.col("weather.id").isNotNull())
+    landed = stationed.groupBy(F.col("weather.id").alias("station_id")) \
+        .agg(F.count_distinct("snapshot_id").alias("snapshots"))
+    rejected = snapshot_rejects(stationed).groupBy("station_id").agg(F.count(F.lit(1)).alias("rejected"))
+
+    files = tables.landed_files(spark, data_dir).select("file_path", "modified_at")
+    timed = stationed.filter(F.col("timestamp").isNotNull()) \
+        .select(F.col("weather.id").alias("station_id"), "file_path", "timestamp")
+    delay_us = F.unix_micros("modified_at") - F.col("timestamp") * F.lit(1_000_000)
+    late = timed.join(files, "file_path").filter(delay_us > F.lit(max_delay * 1_000_000)) \
+        .groupBy("station_id").agg(F.count(F.lit(1)).alias("late_landed"))
+
+    times = timed.select("station_id", F.col("timestamp").alias("ts")).distinct()
+    paired = with_previous(times, ["station_id"], ["ts"], ["ts"], F.floor(F.col("ts") / F.lit(bucket_seconds)))
+    gaps = paired.groupBy("station_id").agg(F.max(F.col("ts") - F.col("prev_ts")).alias("longest_gap"))
+
+    report = polls.join(landed, "station_id", "full").join(rejected, "station_id", "full") \
+        .join(late, "station_id", "full").join(gaps, "station_id", "full")
+    zero = F.lit(0).cast("bigint")
+    return report.select(
+        "station_id",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("polls", "failed_polls", "snapshots", "rejected", "late_landed")],
+        "longest_gap")
+
+
+def _health_sql() -> str:
+    return (_STATION_HEALTH_TEMPLATE
+            .replace("{usable_w}", _usable_sql("weather_status", "weather_body"))
+            .replace("{usable_a}", _usable_sql("air_status", "air_body"))
+            .replace("{rejects}", SNAPSHOT_REJECTS_SQL)
+            .replace("{max_delay}", str(MAX_LANDING_DELAY)))
+
+
+STATION_HEALTH_REPORT_SQL = _health_sql()

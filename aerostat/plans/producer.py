@@ -30,6 +30,32 @@ def _usable_sql(status: str, body: str) -> str:
             f"THEN json_type({fixed}) = 'OBJECT' ELSE false END, false)")
 
 
+def _nan_marked_sql(body: str) -> str:
+    """DuckDB: bare NaN tokens turned into the string "NaN" so the text parses."""
+    return f"regexp_replace({body}, '(:\\s*)(-?)NaN\\b', '\\1\"\\2NaN\"', 'g')"
+
+
+def _object_sql(b: str) -> str:
+    return f"CASE WHEN json_valid({b}) THEN json_type({b}) = 'OBJECT' ELSE false END"
+
+
+def _field_sql(b: str, path: str, kind: str) -> str:
+    """DuckDB: a declared field read permissively, as the Spark JSON reader does.
+
+    Integers read as doubles; a fraction is not an int; text is null, except
+    the NaN marker; anything in an unparseable document is null.
+    """
+    t = f"json_type({b}, '{path}')"
+    v = f"({b} ->> '{path}')"
+    if kind == "double":
+        expr = (f"CASE WHEN {t} IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN {v}::DOUBLE "
+                f"WHEN {t} = 'VARCHAR' AND {v} IN ('NaN', '-NaN') THEN 'NaN'::DOUBLE END")
+    else:
+        cast = "INTEGER" if kind == "int" else "BIGINT"
+        expr = f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({v} AS {cast}) END"
+    return f"CASE WHEN {_object_sql(b)} THEN {expr} END"
+
+
 def response_guard_frame(responses: DataFrame) -> DataFrame:
     """Two rows per response, one per endpoint, with the guarded document."""
     pairs = F.array(*[
@@ -182,3 +208,66 @@ def response_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         n(F.col("weather_status").isNull() | F.col("air_status").isNull()).alias("timeouts"),
         n(w_ok & a_ok).alias("both_ok"),
     )
+
+
+PARSE_SNAPSHOT_BODIES_SQL = f"""
+WITH r AS (SELECT response_id, {_nan_marked_sql('weather_body')} AS b FROM responses
+           WHERE weather_status = 200 AND weather_body IS NOT NULL)
+SELECT response_id, {_field_sql('b', '$.dt', 'long')} AS dt, {_field_sql('b', '$.id', 'long')} AS station,
+       {_field_sql('b', '$.main.temp', 'double')} AS temp, {_field_sql('b', '$.main.humidity', 'double')} AS humidity,
+       {_field_sql('b', '$.main.pressure', 'double')} AS pressure,
+       {_field_sql('b', '$.wind.speed', 'double')} AS wind_speed,
+       {_field_sql('b', '$.clouds.all', 'int')} AS cloudiness
+FROM r
+"""
+
+_DOUBLES = ("temp", "humidity", "pressure", "wind_speed", "pm2_5", "pm10", "co", "no2", "o3")
+_COMPLETE_SQL = " AND ".join(["time_epoch IS NOT NULL", "cloudiness IS NOT NULL", "aqi IS NOT NULL"]
+                             + [f"({c} IS NOT NULL AND NOT isnan({c}))" for c in _DOUBLES])
+
+FLATTEN_RESPONSES_SQL = f"""
+WITH r AS (
+  SELECT response_id, station_id, epoch_us(polled_at) // 1000000 AS time_epoch,
+         {_nan_marked_sql('weather_body')} AS w, {_nan_marked_sql('air_body')} AS a
+  FROM responses
+  WHERE {_usable_sql('weather_status', 'weather_body')} AND {_usable_sql('air_status', 'air_body')}
+), e AS (
+  SELECT r.*, t.i::INTEGER AS pos, json_extract(a, '$.list[' || t.i || ']') AS el
+  FROM r, range(CASE WHEN json_type(a, '$.list') = 'ARRAY' THEN json_array_length(a, '$.list')::BIGINT ELSE 0 END) t(i)
+), c AS (
+  SELECT response_id, pos, time_epoch,
+         {_field_sql('w', '$.main.temp', 'double')} AS temp, {_field_sql('w', '$.main.humidity', 'double')} AS humidity,
+         {_field_sql('w', '$.main.pressure', 'double')} AS pressure,
+         {_field_sql('w', '$.wind.speed', 'double')} AS wind_speed,
+         {_field_sql('w', '$.clouds.all', 'int')} AS cloudiness,
+         {_field_sql('el', '$.main.aqi', 'int')} AS aqi,
+         {_field_sql('el', '$.components.pm2_5', 'double')} AS pm2_5,
+         {_field_sql('el', '$.components.pm10', 'double')} AS pm10,
+         {_field_sql('el', '$.components.co', 'double')} AS co,
+         {_field_sql('el', '$.components.no2', 'double')} AS no2,
+         {_field_sql('el', '$.components.o3', 'double')} AS o3,
+         station_id
+  FROM e
+)
+SELECT * FROM c WHERE {_COMPLETE_SQL}
+"""
+
+_GUARDED_SQL = ("CASE WHEN {ok} THEN {body} ELSE '{{}}' END")
+
+
+def _guarded_sql(endpoint: str) -> str:
+    return _GUARDED_SQL.format(ok=_usable_sql(f"{endpoint}_status", f"{endpoint}_body"), body=f"{endpoint}_body")
+
+
+LAND_SNAPSHOTS_SQL = f"""
+SELECT response_id, station_id, epoch_us(polled_at) // 1000000 AS "timestamp",
+       {_guarded_sql('weather')} AS weather, {_guarded_sql('air')} AS air
+FROM responses
+"""
+
+SNAPSHOT_ENVELOPE_SQL = f"""
+SELECT response_id, station_id,
+       '{{"timestamp": ' || (epoch_us(polled_at) // 1000000)::VARCHAR || ', "weather": '
+       || {_guarded_sql('weather')} || ', "air": ' || {_guarded_sql('air')} || '}}' AS snapshot
+FROM responses
+"""

@@ -48,3 +48,31 @@ CASES = [
 def test_matches_sql(spark, request, which, fn, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), duck(data_dir), sql)
+
+
+PRODUCER_CASES = [
+    (p.parse_snapshot_bodies, p.PARSE_SNAPSHOT_BODIES_SQL),
+    (p.flatten_responses, p.FLATTEN_RESPONSES_SQL),
+    (p.land_snapshots, p.LAND_SNAPSHOTS_SQL),
+    (p.snapshot_envelope, p.SNAPSHOT_ENVELOPE_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "sf_small"])
+@pytest.mark.parametrize("fn,sql", PRODUCER_CASES, ids=[fn.__name__ for fn, _ in PRODUCER_CASES])
+def test_producer_matches_sql(spark, request, which, fn, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(fn(spark, data_dir), duck(data_dir), sql)
+
+
+OWN_CASES = [
+    (m.station_health_report, m.STATION_HEALTH_REPORT_SQL),
+    (d.model_drift_by_day, d.MODEL_DRIFT_BY_DAY_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "sf_small"])
+@pytest.mark.parametrize("fn,sql", OWN_CASES, ids=[fn.__name__ for fn, _ in OWN_CASES])
+def test_own_reports_match_sql(spark, request, which, fn, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(fn(spark, data_dir), duck(data_dir), sql)
