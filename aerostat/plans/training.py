@@ -151,7 +151,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, train_share: float =
     cut = lo + train_share * (hi - lo)
     train = obs.filter(F.col("time_epoch") < F.lit(cut))
     test = obs.filter(F.col("time_epoch") >= F.lit(cut))
-    mean_label = train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
+    train_rows, mean_label = train.agg(F.count(F.lit(1)), F.avg(F.col(LABEL).cast("double"))).first()
     model = forest.fit(train)
     scored = forest.predict(model, test)
     err = F.col("pred_aqi") - F.col(LABEL)
@@ -161,7 +161,6 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, train_share: float =
         _rmse(err).alias("test_rmse"),
         F.avg(F.abs(err)).alias("test_mae"),
     )
-    train_rows = train.count()
     return test_stats.select(F.lit(train_rows).cast("bigint").alias("train_rows"), "test_rows",
                              "baseline_rmse", "test_rmse", "test_mae")
 
