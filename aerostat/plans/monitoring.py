@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.functions.json import usable
-from aerostat.operators.flatten import snapshot_rejects
+from aerostat.operators.flatten import first_reading_rows, snapshot_rejects
 from aerostat.operators.ordered import with_previous
-from aerostat.plans.collector import SNAPSHOT_REJECTS_SQL
+from aerostat.plans.collector import FIRST_READING_SQL, SNAPSHOT_REJECTS_SQL
 from aerostat.plans.files import MAX_LANDING_DELAY
 from aerostat.plans.producer import _usable_sql
 from aerostat.sources import tables
@@ -242,3 +242,35 @@ def _health_sql() -> str:
 
 
 STATION_HEALTH_REPORT_SQL = _health_sql()
+
+
+_AQI_CLASS_TRANSITIONS_TEMPLATE = """
+WITH c AS ({first_readings}),
+s AS (SELECT DISTINCT station_id, snapshot_id, time_epoch, aqi FROM c WHERE station_id IS NOT NULL),
+p AS (SELECT station_id, aqi, lag(aqi) OVER (PARTITION BY station_id ORDER BY time_epoch, snapshot_id) AS prev FROM s)
+SELECT station_id, prev AS from_aqi, aqi AS to_aqi, count(*) AS transitions
+FROM p WHERE prev IS NOT NULL GROUP BY ALL
+"""
+
+
+def aqi_class_transitions(spark: SparkSession, data_dir: str,
+                          bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
+    """Per station, how often the actual class goes from one value to the next between polls.
+
+    Each snapshot's first complete reading counts once (re-landed copies
+    carry the same values); consecutive snapshots of a station, ordered by
+    (poll time, snapshot id), form one transition, including staying in the
+    same class. One row per (station_id, from_aqi, to_aqi) with its count.
+    """
+    rows = first_reading_rows(tables.snapshots(spark, data_dir)) \
+        .filter(F.col("station_id").isNotNull()) \
+        .select("station_id", "snapshot_id", "time_epoch", "aqi") \
+        .dropDuplicates(["station_id", "snapshot_id"])
+    bucket = F.floor(F.col("time_epoch") / F.lit(bucket_seconds))
+    paired = with_previous(rows, ["station_id"], ["time_epoch", "snapshot_id"], ["aqi"], bucket)
+    return paired.filter(F.col("prev_aqi").isNotNull()) \
+        .groupBy("station_id", F.col("prev_aqi").alias("from_aqi"), F.col("aqi").alias("to_aqi")) \
+        .agg(F.count(F.lit(1)).alias("transitions"))
+
+
+AQI_CLASS_TRANSITIONS_SQL = _AQI_CLASS_TRANSITIONS_TEMPLATE.replace("{first_readings}", FIRST_READING_SQL)

@@ -68,6 +68,7 @@ def test_producer_matches_sql(spark, request, which, fn, sql):
 OWN_CASES = [
     (m.station_health_report, m.STATION_HEALTH_REPORT_SQL),
     (d.model_drift_by_day, d.MODEL_DRIFT_BY_DAY_SQL),
+    (m.aqi_class_transitions, m.AQI_CLASS_TRANSITIONS_SQL),
 ]
 
 
