@@ -2,7 +2,7 @@
 
 A starter model is fitted on the readings of one snapshot, a handful of rows,
 for every station at once. MLlib fits one model per job, so one job per
-station would be a driver loop; instead each station's rows go to one
+station would be a loop on the Spark driver; instead each station's rows go to one
 ``applyInPandas`` group (a group is a single snapshot's readings, so it stays
 small however large the table) and a compact bootstrap forest is grown there
 with the same settings as the trained model: Poisson(1) bootstrap weights,

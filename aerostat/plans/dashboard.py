@@ -22,7 +22,7 @@ from aerostat.sources import tables
 KEYS = ("station_id",)
 LATEST_ORDER = ("time_epoch", "snapshot_id")
 
-# DuckDB spellings of the scalar helpers, used by the reference SQL below.
+# DuckDB spellings of the scalar helpers, used by the result SQL below.
 _ROUND_SQL = ("CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) THEN NULL "
               "ELSE round_even({v}, 0)::INTEGER END")
 _CLASS_SQL = ("CASE {r} WHEN 1 THEN 'Good' WHEN 2 THEN 'Fair' WHEN 3 THEN 'Moderate' "
