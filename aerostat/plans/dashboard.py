@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.functions import aqi
-from aerostat.functions.text import reading_texts, signed_fixed
+from aerostat.functions.text import PROTOTYPE_READING_PLACES, reading_texts, signed_fixed
 from aerostat.functions.time import (
     HORIZON_MINUTES, epoch_to_time, shift_epoch, shift_time, utc_day,
 )
@@ -132,10 +132,11 @@ _READINGS_SQL = ", ".join([
 FORMAT_METRICS_SQL = f"SELECT snapshot_id, time_epoch, {_READINGS_SQL} FROM history"
 
 
-def format_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard readings as fixed-decimal text."""
+def format_metrics(spark: SparkSession, data_dir: str, prototype: bool = False) -> DataFrame:
+    """The dashboard readings as fixed-decimal text (``prototype=True``: the prototype's places)."""
     h = tables.history(spark, data_dir)
-    return h.select("snapshot_id", "time_epoch", *reading_texts())
+    return h.select("snapshot_id", "time_epoch",
+                    *reading_texts(PROTOTYPE_READING_PLACES if prototype else None))
 
 
 AQI_DISPLAY_SQL = f"""
@@ -244,24 +245,27 @@ UNION ALL SELECT station_id, time + INTERVAL {HORIZON_MINUTES} MINUTE, 'forecast
 """
 
 
-def aqi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def aqi_trend(spark: SparkSession, data_dir: str, prototype: bool = False) -> DataFrame:
     """Air-quality chart data: actual, predicted and shifted forecast series, with a now marker.
 
     The marker is each station's greatest time, computed by a partial
     aggregate and joined back (one row per station), not by a window over
-    the station's whole series.
+    the station's whole series. ``prototype=True`` gives the prototype's
+    chart instead: the prediction rounded half to even and no forecast.
     """
     h = tables.history(spark, data_dir)
     now = h.groupBy("station_id").agg(F.max("time").alias("now")) \
         .withColumnRenamed("station_id", "_sid")
-    points = F.array(
+    predicted = aqi.aqi_round("pred_aqi").cast("double") if prototype else F.col("pred_aqi")
+    series = [
         F.struct(F.col("time").alias("time"), F.lit("actual").alias("series"),
                  F.col("aqi").cast("double").alias("value")),
-        F.struct(F.col("time").alias("time"), F.lit("predicted").alias("series"),
-                 F.col("pred_aqi").alias("value")),
-        F.struct(shift_time("time").alias("time"), F.lit("forecast").alias("series"),
-                 F.col("forecast_10min").alias("value")),
-    )
+        F.struct(F.col("time").alias("time"), F.lit("predicted").alias("series"), predicted.alias("value")),
+    ]
+    if not prototype:
+        series.append(F.struct(shift_time("time").alias("time"), F.lit("forecast").alias("series"),
+                               F.col("forecast_10min").alias("value")))
+    points = F.array(*series)
     series = h.select("station_id", F.inline(points))
     joined = series.join(now, series["station_id"].eqNullSafe(now["_sid"]), "left")
     return joined.select("station_id", "time", "series", "value", "now")

@@ -86,3 +86,32 @@ def test_ingest_restart_adds_nothing(spark):
         fh.write(_doc(9) + "\n")
     ingest.start_ingest(spark, root, store, ckpt).awaitTermination()
     assert sorted(r.snapshot_id for r in spark.read.parquet(store).collect()) == [1, 2, 9]
+
+
+def test_scorer_replay_after_crash_adds_no_duplicates(spark):
+    from aerostat.model import forest
+    from aerostat.streaming import scoring
+
+    root = _folder()
+    for i in range(3):
+        with open(os.path.join(root, "landing", f"snap_{10 + i}_00.json"), "w") as fh:
+            fh.write(_doc(100 + i, temp=15.0 + i) + "\n")
+    # Training rows made up for the test.
+    train = spark.createDataFrame(
+        [(20.0 + i, 60.0, 1010.0, 2.5, 40, 9.5, 20.0, 150.0, 1.5, 30.0, 1 + i % 5) for i in range(40)],
+        "temp double, humidity double, pressure double, wind_speed double, cloudiness int, pm2_5 double, "
+        "pm10 double, co double, no2 double, o3 double, aqi int")
+    model_path = scratch_path(spark, "model")
+    forest.save(forest.fit(train, num_trees=5, max_depth=3), model_path)
+    history = scratch_path(spark, "history")
+    ckpt = scratch_path(spark, "ckpt")
+    scoring.start_scoring(spark, root, model_path, history, ckpt, max_files_per_trigger=1).awaitTermination()
+    first = sorted(r.snapshot_id for r in scoring.read_history(spark, history).collect())
+    assert first == [1, 2, 100, 101, 102]
+    commits = os.path.join(ckpt.replace("file:", ""), "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    scoring.start_scoring(spark, root, model_path, history, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.snapshot_id for r in scoring.read_history(spark, history).collect()) == first

@@ -77,3 +77,13 @@ OWN_CASES = [
 def test_own_reports_match_sql(spark, request, which, fn, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), duck(data_dir), sql)
+
+
+def test_prototype_variants(spark, odd_dir):
+    trend = d.aqi_trend(spark, odd_dir, prototype=True)
+    assert {r.series for r in trend.select("series").distinct().collect()} == {"actual", "predicted"}
+    assert trend.filter("series = 'predicted' and value is not null and value != round(value)").count() == 0
+    texts = d.format_metrics(spark, odd_dir, prototype=True)
+    assert "o3_text" not in texts.columns
+    sample = texts.filter("humidity_text is not null and humidity_text not in ('nan', 'inf')").first()
+    assert "." in sample.humidity_text
