@@ -182,37 +182,26 @@ def first_complete_element(clock: str = POLL_CLOCK) -> Column:
     """Struct ``(pos, reading)`` of a document's first complete reading, or null.
 
     Null when the weather part is incomplete or no reading is complete.
-    Works on streaming frames too, where ``row_number`` is not available.
+    Decided row by row, without exploding the list.
     """
     indexed = F.transform(readings_array(), lambda e, i: F.struct(i.alias("pos"), e.alias("reading")))
     survivors = F.filter(indexed, lambda x: _element_complete(x["reading"]))
     return F.when(_weather_complete(clock), F.try_element_at(survivors, F.lit(1)))
 
 
-def first_reading_rows(snapshots: DataFrame, clock: str = POLL_CLOCK,
-                       keep: Sequence[str] = ("snapshot_id", "file_path")) -> DataFrame:
-    """Each document's first complete reading, row by row (repeats not removed)."""
-    picked = snapshots.select(
-        *[F.col(k) for k in keep], *_weather_columns(clock),
-        F.col("weather.id").alias("station_id"),
-        first_complete_element(clock).alias("first"),
-    ).filter(F.col("first").isNotNull())
-    return picked.select(
-        *keep, F.col("first.pos").alias("pos"),
-        "time_epoch", *WEATHER_PATHS.keys(), *reading_columns("first.reading"),
-        "station_id",
-    ).select(*keep, "pos", *OBS_COLUMNS, "station_id")
-
-
 def first_reading(snapshots: DataFrame) -> DataFrame:
     """Each landed document's first surviving reading, the one the dashboard scores.
 
     A document is ``(snapshot_id, file_path)``; its exact repeats count once.
-    The first complete element is picked row-locally with higher-order array
-    functions, so only one small row per document reaches the de-duplicating
-    shuffle, which combines map-side.
+    The complete readings are exploded as in :func:`flatten` (one fused,
+    code-generated stage) and each document keeps the ``min`` of a struct led
+    by the list position, a partial aggregate, so one row per document and
+    map task is shuffled.
     """
-    return first_reading_rows(snapshots).dropDuplicates(["snapshot_id", "file_path"])
+    rows = flatten(snapshots, keep=("snapshot_id", "file_path"), with_pos=True)
+    cols = ["pos", *OBS_COLUMNS, "station_id"]
+    best = rows.groupBy("snapshot_id", "file_path").agg(F.min(F.struct(*cols)).alias("_r"))
+    return best.select("snapshot_id", "file_path", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 # Order of the reasons a snapshot gives no observation.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.functions.json import usable
-from aerostat.operators.flatten import first_reading_rows, snapshot_rejects
+from aerostat.operators.flatten import flatten, snapshot_rejects
 from aerostat.operators.ordered import with_previous
 from aerostat.plans.collector import FIRST_READING_SQL, SNAPSHOT_REJECTS_SQL
 from aerostat.plans.files import MAX_LANDING_DELAY
@@ -262,10 +262,12 @@ def aqi_class_transitions(spark: SparkSession, data_dir: str,
     (poll time, snapshot id), form one transition, including staying in the
     same class. One row per (station_id, from_aqi, to_aqi) with its count.
     """
-    rows = first_reading_rows(tables.snapshots(spark, data_dir)) \
-        .filter(F.col("station_id").isNotNull()) \
-        .select("station_id", "snapshot_id", "time_epoch", "aqi") \
-        .dropDuplicates(["station_id", "snapshot_id"])
+    readings = flatten(tables.snapshots(spark, data_dir), with_pos=True) \
+        .filter(F.col("station_id").isNotNull())
+    first = readings.groupBy("station_id", "snapshot_id") \
+        .agg(F.min(F.struct("pos", "time_epoch", "aqi")).alias("r"))
+    rows = first.select("station_id", "snapshot_id", F.col("r.time_epoch").alias("time_epoch"),
+                        F.col("r.aqi").alias("aqi"))
     bucket = F.floor(F.col("time_epoch") / F.lit(bucket_seconds))
     paired = with_previous(rows, ["station_id"], ["time_epoch", "snapshot_id"], ["aqi"], bucket)
     return paired.filter(F.col("prev_aqi").isNotNull()) \
