@@ -198,14 +198,15 @@ def source_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_OBSERVATIONS_SQL = "SELECT DISTINCT * FROM observations"
 
 
-def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the repeats overlapping collector runs appended to the store.
+def dedupe_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """Replace the observation store at ``store_path`` with its distinct rows.
 
-    The de-duplicated rows replace the store: they are written as a new
-    version under the work folder, which becomes the store's location.
+    Rows equal in all 14 columns (null equal to null, NaN to NaN) are kept
+    once; rows that differ anywhere, such as two readings of one snapshot,
+    all stay.
     """
-    obs = tables.observations(spark, data_dir).select(*STORE_COLUMNS)
-    return store.replace_with(spark, dedupe(obs), scratch_path(spark, "observations_dedup"))
+    rows = store.scan_store(spark, store_path)
+    return store.replace_table(spark, dedupe(rows), store_path)
 
 
 LATEST_AQI_PER_STATION_SQL = f"""

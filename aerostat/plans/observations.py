@@ -144,16 +144,24 @@ def merge_latest(existing: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(F.col("b.pri") == 1, F.lit("new")).otherwise(F.lit("existing")).alias("source"))
 
 
-def upsert_latest_readings(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge newly landed snapshots into the latest-readings table keyed by station.
-
-    The existing table is the observation store's latest rows; the batch is
-    the collector's flatten of the landed snapshots. The merged table is
-    written as a new version and read back; merging the same batch again
-    leaves it unchanged, because every batch row already holds its station's
-    place or lost to a greater one.
+LATEST_READINGS_COLUMNS = ["station_id", "time_epoch", "snapshot_id", "aqi", "pm2_5", "source"]
+
+
+def landed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector's flatten of the landed snapshots, with list positions."""
+    return fl.flatten(tables.snapshots(spark, data_dir), with_pos=True)
+
+
+def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of readings into the latest-readings table keyed by station.
+
+    The table (created on the first merge) holds one row per station. Merging
+    the same batch again leaves it unchanged: each batch row already holds
+    its station's place, or lost to a greater one. Returns the table.
     """
-    existing = tables.observations(spark, data_dir).withColumn("pos", F.lit(0))
-    batch = fl.flatten(tables.snapshots(spark, data_dir), with_pos=True)
-    merged = merge_latest(existing, batch)
-    return store.write_table(spark, merged, table_path or scratch_path(spark, "latest_readings"))
+    if store.exists(spark, table_path):
+        existing = spark.read.parquet(table_path).withColumn("pos", F.lit(0))
+    else:
+        existing = batch.limit(0).select("station_id", "time_epoch", "snapshot_id", "aqi", "pm2_5", "pos")
+    merged = merge_latest(existing, batch).select(*LATEST_READINGS_COLUMNS)
+    return store.replace_table(spark, merged, table_path)

@@ -1,12 +1,14 @@
 """The Parquet observation store and other written tables.
 
-Writes go to paths given by the caller. ``write_table`` and ``replace_with``
+Writes go to paths given by the caller. ``write_table`` and ``replace_table``
 return the table read back from storage, which also cuts the lineage of the
 plan that produced it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,13 +32,37 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def replace_with(spark: SparkSession, df: DataFrame, new_location: str) -> DataFrame:
-    """Write a new version of a table to ``new_location`` and return it.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
 
-    The source table is read lazily while the new version is written, so the
-    new version never overwrites the files it is computed from.
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with the rows of ``df``, which may read that table.
+
+    The new version is written completely beside the table first (the job
+    may read the old files until it ends), then the old version is moved
+    aside to ``<path>.previous-<id>`` and the new one moved into place. The
+    previous version is kept; nothing given to this function is deleted.
+    Returns the table read back from ``path``.
     """
-    return write_table(spark, df, new_location)
+    run = uuid.uuid4().hex[:12]
+    staged = f"{path.rstrip('/')}._next-{run}"
+    df.write.mode("errorifexists").parquet(staged)
+    fs, target = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    if fs.exists(target):
+        if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-{run}")):
+            raise RuntimeError(f"could not move {path} aside")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise RuntimeError(f"could not move the new version into {path}")
+    return spark.read.parquet(path)
 
 
 def check_store_schema(schema: T.StructType) -> None:

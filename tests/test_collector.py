@@ -15,7 +15,6 @@ CASES = [
     (c.feature_rows, c.FEATURE_ROWS_SQL),
     (c.first_reading, c.FIRST_READING_SQL),
     (c.source_file_name, c.SOURCE_FILE_NAME_SQL),
-    (c.dedupe_observations, c.DEDUPE_OBSERVATIONS_SQL),
     (c.latest_aqi_per_station, c.LATEST_AQI_PER_STATION_SQL),
 ]
 
@@ -33,3 +32,11 @@ def test_reject_laws(spark, odd_dir):
     kept = c.collect_snapshots_table(spark, odd_dir).count()
     rejected = c.incomplete_reading_rejects(spark, odd_dir).count()
     assert kept + rejected == total
+
+
+def test_dedupe_store_replaces_in_place(spark, odd_dir):
+    from aerostat.config import scratch_path
+    store_path = scratch_path(spark, "store")
+    spark.read.parquet(f"{odd_dir}/observations.parquet").write.parquet(store_path)
+    assert_same(c.dedupe_store(spark, store_path), duck(odd_dir), c.DEDUPE_OBSERVATIONS_SQL)
+    assert_same(spark.read.parquet(store_path), duck(odd_dir), c.DEDUPE_OBSERVATIONS_SQL)

@@ -39,7 +39,6 @@ CASES = [
     (o.partition_observations_by_day, o.PARTITION_OBSERVATIONS_BY_DAY_SQL),
     (o.daily_station_summary, o.DAILY_STATION_SUMMARY_SQL),
     (o.label_distribution, o.LABEL_DISTRIBUTION_SQL),
-    (o.upsert_latest_readings, o.UPSERT_LATEST_READINGS_SQL),
 ]
 
 
@@ -87,3 +86,16 @@ def test_prototype_variants(spark, odd_dir):
     assert "o3_text" not in texts.columns
     sample = texts.filter("humidity_text is not null and humidity_text not in ('nan', 'inf')").first()
     assert "." in sample.humidity_text
+
+
+def test_upsert_latest_merges_and_is_idempotent(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from aerostat.config import scratch_path
+    table = scratch_path(spark, "latest")
+    spark.read.parquet(f"{odd_dir}/observations.parquet").select(
+        "station_id", "time_epoch", "snapshot_id", "aqi", "pm2_5", F.lit("existing").alias("source")
+    ).write.parquet(table)
+    batch = o.landed_batch(spark, odd_dir)
+    assert_same(o.upsert_latest(spark, table, batch), duck(odd_dir), o.UPSERT_LATEST_READINGS_SQL)
+    assert_same(o.upsert_latest(spark, table, batch), duck(odd_dir), o.UPSERT_LATEST_READINGS_SQL)
