@@ -121,15 +121,20 @@ FROM ({_CANDIDATES_SQL}) WHERE NOT ({_complete_sql()})
 """
 
 
-def incomplete_reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_path(spark: SparkSession, store_path: str | None, name: str) -> str:
+    """``<store>_quarantine/<name>-<id>`` beside the store (or under the work folder)."""
+    base = f"{store_path.rstrip('/')}_quarantine" if store_path else scratch_path(spark, "quarantine")
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def incomplete_reading_rejects(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Quarantine the readings the collector drops, naming the missing columns.
 
-    The rejects are written to a quarantine table under the work folder and
-    read back.
+    The rejects are written to a quarantine table beside the observation
+    store at ``store_path`` (by default under the work folder) and read back.
     """
     rejects = fl.incomplete_readings(tables.snapshots(spark, data_dir))
-    path = scratch_path(spark, "quarantine/incomplete_readings")
-    return store.write_table(spark, rejects, path)
+    return store.write_table(spark, rejects, quarantine_path(spark, store_path, "incomplete_readings"))
 
 
 SNAPSHOT_REJECTS_SQL = f"""
@@ -149,14 +154,14 @@ WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.snapshot_id = s.snapshot_id AND g
 """
 
 
-def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_rejects(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Quarantine snapshot documents that give no observation, with the first reason.
 
-    Written to a quarantine table under the work folder and read back.
+    Written to a quarantine table beside the store (by default under the
+    work folder) and read back.
     """
     rejects = fl.snapshot_rejects(tables.snapshots(spark, data_dir))
-    path = scratch_path(spark, "quarantine/snapshot_rejects")
-    return store.write_table(spark, rejects, path)
+    return store.write_table(spark, rejects, quarantine_path(spark, store_path, "snapshot_rejects"))
 
 
 FEATURE_ROWS_SQL = """
