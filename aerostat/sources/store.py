@@ -89,11 +89,13 @@ def scan_store(spark: SparkSession, path: str) -> DataFrame:
 def write_by_day(spark: SparkSession, observations: DataFrame, path: str) -> DataFrame:
     """Write the store partitioned by UTC day of poll time; return it read back.
 
-    Rows are first clustered by day so each task writes few day folders; a
-    filter on ``day`` later prunes whole folders.
+    Rows are range-partitioned on (day, poll time): the sampled ranges split
+    a busy day over many tasks of similar size, and each task still writes
+    into only one or two day folders. A filter on ``day`` later prunes whole
+    folders.
     """
     with_day = observations.withColumn("day", utc_day("time_epoch"))
-    clustered = with_day.repartition("day")
+    clustered = with_day.repartitionByRange("day", "time_epoch")
     clustered.write.mode("errorifexists").partitionBy("day").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*STORE_COLUMNS, F.col("day").cast("date").alias("day"))
