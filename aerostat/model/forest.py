@@ -122,7 +122,32 @@ def predict(model: PipelineModel | None, df: DataFrame, out: str = "pred_aqi") -
     return scored.withColumnRenamed("prediction", out).drop(FEATURES_COL, *_MODEL_INPUTS)
 
 
+# Layout of the saved pipeline; part of the default model location, so a
+# model saved with other stages is never loaded by mistake.
+PIPELINE_LAYOUT = 2
+
+
+def _store_fingerprint(spark: SparkSession, store_path: str) -> str:
+    """Path, sizes and modification times of the store's files."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(store_path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return store_path
+    listing = fs.listFiles(hpath, True)
+    parts = [store_path]
+    while listing.hasNext():
+        st = listing.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the trainer keeps the model of the store in ``data_dir``."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/aerostat/models/aqi_rf-{digest}"
+    """Where the trainer keeps the model of the store in ``data_dir``.
+
+    The location is derived from the store's files, so a changed store gets
+    a new model instead of an outdated one.
+    """
+    store_path = f"{data_dir.rstrip('/')}/observations.parquet"
+    digest = hashlib.sha1(_store_fingerprint(spark, store_path).encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/aerostat/models/aqi_rf-v{PIPELINE_LAYOUT}-{digest}"
