@@ -10,6 +10,7 @@ forecast without code changes.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,8 +186,15 @@ def train_starter_models(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("station_id", F.col("f.time_epoch").alias("time_epoch"), F.col("f.snapshot_id").alias("snapshot_id"))
     rows = obs.join(first, ["station_id", "time_epoch", "snapshot_id"], "left_semi")
 
+    # The grouped task runs starter.fit_group in Python workers; ship that
+    # small module's code with the task, so workers need not have the
+    # package installed.
+    cloudpickle.register_pickle_by_value(starter)
+    fit_group, features, trees, depth, seed = (starter.fit_group, list(FEATURES),
+                                               forest.STARTER_TREES, forest.STARTER_DEPTH, forest.SEED)
+
     def fit(pdf):
-        return starter.fit_group(pdf, FEATURES, LABEL, forest.STARTER_TREES, forest.STARTER_DEPTH, forest.SEED)
+        return fit_group(pdf, features, LABEL, trees, depth, seed)
 
     return rows.groupBy("station_id").applyInPandas(fit, STARTER_SCHEMA)
 
