@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over the landing folder: ingest, scoring, latest state."""
