@@ -233,7 +233,7 @@ def score_latest_snapshot(spark: SparkSession, data_dir: str, history_path: str
     newest = snapshot_files(tables.landed_files(spark, data_dir)) \
         .orderBy(F.col("modified_at").desc(), F.col("file_path").desc()).limit(1) \
         .select("file_path", "modified_at")
-    if forest._exists(spark, log_path):
+    if store.exists(spark, log_path):
         newest = newest.join(spark.read.parquet(log_path), ["file_path", "modified_at"], "left_anti")
     picked = newest.first()
     snaps = tables.snapshots(spark, data_dir)
