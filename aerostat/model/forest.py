@@ -79,12 +79,23 @@ def fit(observations: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MA
         seed: int = SEED) -> PipelineModel:
     """Fit the pipeline on every given row (no holdout)."""
     train = observations.select(*FEATURES, F.col(LABEL).cast("double").alias(LABEL))
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        # Every level of every tree is one pass over the data; a small store
-        # in one file would run each pass as a single task.
-        train = train.repartition(parallelism)
-    return pipeline(num_trees, max_depth, seed).fit(train)
+    # Every level of every tree is one pass over the data.
+    return pipeline(num_trees, max_depth, seed).fit(spread(train))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Fitting and scoring a forest are CPU-heavy per row; a small input held
+    in one file would otherwise run as one task. Inputs that already have
+    enough partitions, as large ones do, are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def assembled_features(observations: DataFrame) -> Column:
@@ -118,7 +129,7 @@ def predict(model: PipelineModel | None, df: DataFrame, out: str = "pred_aqi") -
     """Add the model's prediction as ``out``; null when there is no model yet."""
     if model is None:
         return df.withColumn(out, F.lit(None).cast("double"))
-    scored = model.transform(df)
+    scored = model.transform(spread(df))
     return scored.withColumnRenamed("prediction", out).drop(FEATURES_COL, *_MODEL_INPUTS)
 
 
