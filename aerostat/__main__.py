@@ -3,11 +3,15 @@
     python -m aerostat list
     python -m aerostat <job> --data /data/aq [--output /out/result] [--show 20]
                        [--checkpoint-dir /shared/aerostat] [--master local[8]]
+    python -m aerostat serve --landing /landing --model /models/aqi --work /shared/aerostat/service
+                       [--once]
 
 A job is any function of ``(spark, data_dir)`` in :mod:`aerostat.plans`. With
 ``--output`` the result is written as Parquet; otherwise ``--show`` rows are
-printed. Under ``spark-submit`` leave ``--master`` out and let the cluster
-manager decide.
+printed. ``serve`` runs the streaming collector, scorer and latest-state
+table over a landing folder until stopped (``--once``: drain and stop).
+Under ``spark-submit`` leave ``--master`` out and let the cluster manager
+decide.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from collections.abc import Callable
 
 from aerostat.config import build_session
 from aerostat.plans import collector, dashboard, files, monitoring, observations, producer, training
+from aerostat.streaming.service import ServicePaths, await_all, start_service
 
 _MODULES = (collector, files, producer, monitoring, dashboard, observations, training)
 
@@ -44,8 +49,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job output")
     parser.add_argument("--master", help="Spark master, for runs outside spark-submit")
+    parser.add_argument("--landing", help="serve: the landing root (holding landing/)")
+    parser.add_argument("--model", help="serve: the saved model's folder")
+    parser.add_argument("--work", help="serve: folder for the service's tables and checkpoints")
+    parser.add_argument("--once", action="store_true", help="serve: drain what has landed, then stop")
     args = parser.parse_args(argv)
 
+    if args.job == "serve":
+        if not (args.landing and args.model and args.work):
+            parser.error("serve needs --landing, --model and --work")
+        conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+        spark = build_session(args.master, "aerostat-serve", conf)
+        await_all(start_service(spark, args.landing, args.model, ServicePaths.under(args.work),
+                                available_now=args.once))
+        return 0
+
     available = jobs()
     if args.job == "list":
         for name in sorted(available):

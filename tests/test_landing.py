@@ -115,3 +115,24 @@ def test_scorer_replay_after_crash_adds_no_duplicates(spark):
             os.remove(os.path.join(commits, name))
     scoring.start_scoring(spark, root, model_path, history, ckpt, max_files_per_trigger=1).awaitTermination()
     assert sorted(r.snapshot_id for r in scoring.read_history(spark, history).collect()) == first
+
+
+def test_service_runs_all_three_streams(spark):
+    from aerostat.model import forest
+    from aerostat.streaming.scoring import read_history
+    from aerostat.streaming.service import ServicePaths, await_all, start_service
+
+    root = _folder()
+    # Training rows made up for the test.
+    train = spark.createDataFrame(
+        [(20.0 + i, 60.0, 1010.0, 2.5, 40, 9.5, 20.0, 150.0, 1.5, 30.0, 1 + i % 5) for i in range(20)],
+        "temp double, humidity double, pressure double, wind_speed double, cloudiness int, pm2_5 double, "
+        "pm10 double, co double, no2 double, o3 double, aqi int")
+    model_path = scratch_path(spark, "model")
+    forest.save(forest.fit(train, num_trees=3, max_depth=2), model_path)
+    paths = ServicePaths.under(scratch_path(spark, "service"))
+    await_all(start_service(spark, root, model_path, paths, available_now=True))
+    assert sorted(r.snapshot_id for r in spark.read.parquet(paths.store).collect()) == [1, 2]
+    assert sorted(r.snapshot_id for r in read_history(spark, paths.history).collect()) == [1, 2]
+    latest = spark.read.parquet(paths.latest).collect()
+    assert [(r.station_id, r.snapshot_id) for r in latest] == [(7, 2)]
