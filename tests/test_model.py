@@ -92,3 +92,30 @@ def test_prototype_rounds_predictions(spark, sf_small):
     assert df.count() > 0
     bad = df.filter(F.bround("prediction", 0).cast("int") != F.col("prediction_int"))
     assert bad.count() == 0
+
+
+def test_pipeline_settings_and_feature_order(spark, sf_small):
+    from aerostat.schemas import FEATURES
+    path = scratch_path(spark, "models/settings")
+    forest.save(t.saved_model(spark, sf_small), path)
+    loaded = forest.load(spark, path)
+    assembler = [s for s in loaded.stages if s.__class__.__name__ == "VectorAssembler"][0]
+    assert assembler.getInputCols() == [forest.MODEL_INPUT_PREFIX + c for c in FEATURES]
+    rf = loaded.stages[-1]
+    assert rf.getNumTrees == 100
+    params = {p.name: v for p, v in rf.extractParamMap().items()}
+    assert params["maxDepth"] == 7 and params["seed"] == 42 and params["impurity"] == "variance"
+    assert params["maxBins"] == 32 and params["subsamplingRate"] == 1.0 and params["bootstrap"] is True
+    assert params["featureSubsetStrategy"] == "onethird" and params["minInstancesPerNode"] == 1
+
+
+def test_constant_label_is_reproduced(spark):
+    # Rows made up for the test: varied readings, one label.
+    rows = [(10.0 + i, 50.0 + i % 7, 1000.0 + i % 5, 1.0 + i % 3, (i * 10) % 100, 1.0 + i, 2.0 + i,
+             100.0 + i, 0.5, 30.0 + i % 11, 3) for i in range(60)]
+    df = spark.createDataFrame(rows, "temp double, humidity double, pressure double, wind_speed double, "
+                                     "cloudiness int, pm2_5 double, pm10 double, co double, no2 double, "
+                                     "o3 double, aqi int")
+    model = forest.fit(df, num_trees=10, max_depth=4)
+    preds = {r.pred_aqi for r in forest.predict(model, df).collect()}
+    assert preds == {3.0}
