@@ -171,31 +171,32 @@ def forecast_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("snapshot_id", "time_epoch", "pred_aqi", "forecast_10min")
 
 
-def latest_rows(history: DataFrame) -> DataFrame:
-    """Each station's latest history row, whole."""
-    cols = [c for c in HISTORY_COLUMNS if c != "station_id"]
-    latest = latest_by(history, KEYS, LATEST_ORDER, cols)
+def latest_rows(history: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """Each group's latest history row, whole; ``keys=()`` treats the history as one series."""
+    cols = [c for c in HISTORY_COLUMNS if c not in keys]
+    latest = latest_by(history, keys, LATEST_ORDER, cols)
     return latest.select(*HISTORY_COLUMNS)
 
 
-def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_observation(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Each station's latest scored row, the row behind the dashboard tiles."""
-    return latest_rows(tables.history(spark, data_dir))
+    return latest_rows(tables.history(spark, data_dir), keys)
 
 
-def aqi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def aqi_overview(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Dashboard tiles per station: labelled predicted, forecast and current index plus readings."""
-    latest = latest_rows(tables.history(spark, data_dir))
+    latest = latest_rows(tables.history(spark, data_dir), keys)
     return latest.select("station_id", "time_epoch", "snapshot_id", *_display_columns(), *reading_texts())
 
 
 RECENT_ROWS_N = 10
 
 
-def recent_rows(spark: SparkSession, data_dir: str, n: int = RECENT_ROWS_N) -> DataFrame:
+def recent_rows(spark: SparkSession, data_dir: str, n: int = RECENT_ROWS_N,
+                keys: tuple[str, ...] = KEYS) -> DataFrame:
     """The recent-data table: each station's last ``n`` rows, numbered oldest first."""
     h = tables.history(spark, data_dir)
-    rows = last_rows(h, KEYS, LATEST_ORDER, n)
+    rows = last_rows(h, keys, LATEST_ORDER, n)
     return rows.select("station_id", "seq", *[c for c in HISTORY_COLUMNS if c != "station_id"])
 
 
@@ -208,9 +209,10 @@ JOIN (SELECT station_id FROM history GROUP BY station_id HAVING count(*) >= {MIN
 """
 
 
-def min_history_gate(spark: SparkSession, data_dir: str, n: int = MIN_HISTORY_ROWS) -> DataFrame:
+def min_history_gate(spark: SparkSession, data_dir: str, n: int = MIN_HISTORY_ROWS,
+                     keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Rows of stations whose series holds at least ``n`` rows; smaller series withheld."""
-    return min_rows_gate(tables.history(spark, data_dir), KEYS, n)
+    return min_rows_gate(tables.history(spark, data_dir), keys, n)
 
 
 DEDUPE_HISTORY_SQL = "SELECT DISTINCT * FROM history"
