@@ -19,17 +19,19 @@ from aerostat.sources import landing
 
 
 def observation_stream(spark: SparkSession, landing_root: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
     """Landed documents as a stream of complete observation rows in store layout."""
-    docs = landing.stream_snapshots(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
+    docs = landing.stream_snapshots(spark, landing_root, max_files_per_trigger=max_files_per_trigger,
+                                    max_file_age=max_file_age)
     return fl.flatten(docs).select(*STORE_COLUMNS)
 
 
 def start_ingest(spark: SparkSession, landing_root: str, store_path: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 processing_time: str = "10 seconds") -> StreamingQuery:
+                 processing_time: str = "10 seconds",
+                 max_file_age: str | None = None) -> StreamingQuery:
     """Start the ingest query; ``available_now`` drains what has landed and stops."""
-    writer = (observation_stream(spark, landing_root, max_files_per_trigger).writeStream
+    writer = (observation_stream(spark, landing_root, max_files_per_trigger, max_file_age).writeStream
               .format("parquet").outputMode("append")
               .option("path", store_path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -35,10 +35,11 @@ class ServicePaths:
 
 def start_service(spark: SparkSession, landing_root: str, model_path: str, paths: ServicePaths,
                   available_now: bool = False, processing_time: str = "10 seconds",
-                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                  max_files_per_trigger: int | None = None,
+                  max_file_age: str | None = None) -> list[StreamingQuery]:
     """Start the three streaming queries and return them."""
     common = dict(max_files_per_trigger=max_files_per_trigger, available_now=available_now,
-                  processing_time=processing_time)
+                  processing_time=processing_time, max_file_age=max_file_age)
     return [
         ingest.start_ingest(spark, landing_root, paths.store, f"{paths.checkpoints}/ingest", **common),
         scoring.start_scoring(spark, landing_root, model_path, paths.history,

@@ -29,9 +29,11 @@ def latest_state(observations: DataFrame) -> DataFrame:
 
 def start_latest_state(spark: SparkSession, landing_root: str, table_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       processing_time: str = "10 seconds") -> StreamingQuery:
+                       processing_time: str = "10 seconds",
+                       max_file_age: str | None = None) -> StreamingQuery:
     """Start the state query; each trigger rewrites ``table_path`` with the current state."""
-    docs = landing.stream_snapshots(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
+    docs = landing.stream_snapshots(spark, landing_root, max_files_per_trigger=max_files_per_trigger,
+                                    max_file_age=max_file_age)
     state = latest_state(fl.flatten(docs, with_pos=True))
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
