@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.functions.json import usable
+from aerostat.functions.time import epoch_to_time
 from aerostat.operators.flatten import flatten, snapshot_rejects
 from aerostat.operators.ordered import with_previous
 from aerostat.plans.collector import FIRST_READING_SQL, SNAPSHOT_REJECTS_SQL
@@ -276,3 +277,69 @@ def aqi_class_transitions(spark: SparkSession, data_dir: str,
 
 
 AQI_CLASS_TRANSITIONS_SQL = _AQI_CLASS_TRANSITIONS_TEMPLATE.replace("{first_readings}", FIRST_READING_SQL)
+
+
+STATION_NAME_CHANGES_SQL = """
+WITH n AS (
+  SELECT weather.id AS station_id, trim(weather.name) AS name, count(*) AS rows,
+         min("timestamp") AS first_poll, max("timestamp") AS last_poll
+  FROM snapshots WHERE weather.id IS NOT NULL AND weather.name IS NOT NULL GROUP BY ALL
+)
+SELECT station_id, name, rows, first_poll, last_poll,
+       count(*) OVER (PARTITION BY station_id) AS names
+FROM n
+"""
+
+
+def station_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trimmed name each station reported, to spot renamed or mislabelled stations.
+
+    One row per (station, trimmed name, case kept): snapshot rows with that
+    name, first and last poll time under it, and ``names`` = how many
+    different names the station reported. Counts come from a partial
+    aggregate; the per-station count runs over those few rows only.
+    """
+    snaps = tables.snapshots(spark, data_dir).select(
+        F.col("weather.id").alias("station_id"), F.trim(F.col("weather.name")).alias("name"), "timestamp",
+    ).filter(F.col("station_id").isNotNull() & F.col("name").isNotNull())
+    per_name = snaps.groupBy("station_id", "name").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_poll"),
+        F.max("timestamp").alias("last_poll"))
+    names = per_name.groupBy("station_id").agg(F.count(F.lit(1)).alias("names"))
+    return per_name.join(names, "station_id").select(
+        "station_id", "name", "rows", "first_poll", "last_poll", "names")
+
+
+LANDING_VOLUME_BY_HOUR_SQL = """
+WITH j AS (
+  SELECT l.modified_at, s."timestamp" AS polled,
+         floor((epoch_us(l.modified_at) - s."timestamp" * 1000000) / 1000000)::BIGINT AS delay
+  FROM snapshots s JOIN landed_files l USING (file_path)
+)
+SELECT TIMESTAMP '1970-01-01' + to_seconds((epoch_us(modified_at) // 3600000000) * 3600) AS hour,
+       count(*) AS documents, count(polled) AS with_poll_time,
+       avg(delay)::DOUBLE AS mean_delay, max(delay) AS max_delay
+FROM j GROUP BY 1
+"""
+
+
+def landing_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents landed per UTC hour with their landing delay, to size triggers and spot backlogs.
+
+    Snapshot rows (repeats included) are matched to their file's listing;
+    ``hour`` is the start of the UTC hour of the file's modification time.
+    ``mean_delay`` and ``max_delay`` are whole seconds from poll time to
+    landing, over rows with a poll time.
+    """
+    snaps = tables.snapshots(spark, data_dir).select("file_path", F.col("timestamp").alias("polled"))
+    files = tables.landed_files(spark, data_dir).select("file_path", "modified_at")
+    joined = snaps.join(files, "file_path")
+    micros = F.unix_micros("modified_at")
+    delay = F.floor((micros - F.col("polled") * F.lit(1_000_000)) / F.lit(1_000_000)).cast("bigint")
+    hour = epoch_to_time(F.floor(micros / F.lit(3_600_000_000)) * F.lit(3600))
+    return joined.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count("polled").alias("with_poll_time"),
+        F.avg(delay).cast("double").alias("mean_delay"),
+        F.max(delay).alias("max_delay"),
+    )

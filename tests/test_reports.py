@@ -68,6 +68,8 @@ OWN_CASES = [
     (m.station_health_report, m.STATION_HEALTH_REPORT_SQL),
     (d.model_drift_by_day, d.MODEL_DRIFT_BY_DAY_SQL),
     (m.aqi_class_transitions, m.AQI_CLASS_TRANSITIONS_SQL),
+    (m.station_name_changes, m.STATION_NAME_CHANGES_SQL),
+    (m.landing_volume_by_hour, m.LANDING_VOLUME_BY_HOUR_SQL),
 ]
 
 
