@@ -88,3 +88,29 @@ def test_response_guard_on_dirty_bodies(spark):
     for (s, b, want), r in zip(bodies, rows):
         assert r.ok is want, (s, b)
         assert r.doc == (b if want else "{}")
+
+
+def test_formatting_and_rounding_match_python_on_many_values(spark):
+    import random
+    rnd = random.Random(7)
+    values = []
+    for _ in range(3000):
+        kind = rnd.random()
+        if kind < 0.3:
+            v = rnd.randint(-4000, 4000) / 8.0          # exact binary ties at every place
+        elif kind < 0.6:
+            v = round(rnd.uniform(-50, 1500), rnd.randint(0, 4))
+        else:
+            v = rnd.uniform(-1e6, 1e6) * 10 ** rnd.randint(-6, 0)
+        values.append((v, rnd.randint(0, 3)))
+    df = spark.createDataFrame(values, "v double, p int")
+    got = df.select(
+        "v", "p",
+        *[F.when(F.col("p") == k, text.fixed_decimal("v", k)).alias(f"t{k}") for k in range(4)],
+        aqi.aqi_round("v").alias("r"),
+    ).collect()
+    for row in got:
+        want_text = "%.*f" % (row.p, row.v)
+        assert row[f"t{row.p}"] == want_text, (row.v, row.p)
+        if abs(row.v) < 2 ** 31 - 1:
+            assert row.r == round(row.v), row.v
