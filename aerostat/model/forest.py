@@ -68,6 +68,10 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = S
         impurity="variance", maxBins=32, subsamplingRate=1.0, bootstrap=True,
         featureSubsetStrategy="onethird", minInstancesPerNode=1,
         maxMemoryInMB=NODE_STATS_MB,
+        # Keep each row's node id between levels instead of re-routing it
+        # down the growing trees; with a checkpoint folder set, the cached
+        # ids are checkpointed every 10 levels to cut their lineage.
+        cacheNodeIds=True, checkpointInterval=10,
     )
 
 
