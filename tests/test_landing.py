@@ -136,3 +136,33 @@ def test_service_runs_all_three_streams(spark):
     assert sorted(r.snapshot_id for r in read_history(spark, paths.history).collect()) == [1, 2]
     latest = spark.read.parquet(paths.latest).collect()
     assert [(r.station_id, r.snapshot_id) for r in latest] == [(7, 2)]
+
+
+def test_late_reading_never_replaces_a_newer_state(spark):
+    from aerostat.streaming import state
+
+    root = tempfile.mkdtemp(prefix="aerostat-late-")
+    land = os.path.join(root, "landing")
+    os.makedirs(land)
+    with open(os.path.join(land, "snap_2_00.json"), "w") as fh:
+        fh.write(_doc(20, temp=30.0, ts=1704070000) + "\n")
+    table, ckpt = scratch_path(spark, "latest"), scratch_path(spark, "ckpt")
+    state.start_latest_state(spark, root, table, ckpt).awaitTermination()
+    with open(os.path.join(land, "snap_1_00.json"), "w") as fh:
+        fh.write(_doc(10, temp=10.0, ts=1704060000) + "\n")
+    state.start_latest_state(spark, root, table, ckpt).awaitTermination()
+    rows = spark.read.parquet(table).collect()
+    assert [(r.station_id, r.snapshot_id, r.temp) for r in rows] == [(7, 20, 30.0)]
+    with open(os.path.join(land, "snap_3_00.json"), "w") as fh:
+        fh.write(_doc(30, temp=40.0, ts=1704080000) + "\n")
+    state.start_latest_state(spark, root, table, ckpt).awaitTermination()
+    rows = spark.read.parquet(table).collect()
+    assert [(r.station_id, r.snapshot_id, r.temp) for r in rows] == [(7, 30, 40.0)]
+
+
+def test_collector_appends_without_dedupe(spark):
+    root = _folder()
+    store = scratch_path(spark, "obs")
+    collector.collect_landing(spark, root, store)
+    collector.collect_landing(spark, root, store)
+    assert sorted(r.snapshot_id for r in spark.read.parquet(store).collect()) == [1, 1, 2, 2]
