@@ -143,18 +143,19 @@ PIPELINE_LAYOUT = 2
 
 
 def _store_fingerprint(spark: SparkSession, store_path: str) -> str:
-    """Path, sizes and modification times of the store's files."""
+    """The store's path, modification time, total size and file count.
+
+    Taken from the file system's content summary, which a distributed file
+    system answers without listing every file to the driver.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(store_path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return store_path
-    listing = fs.listFiles(hpath, True)
-    parts = [store_path]
-    while listing.hasNext():
-        st = listing.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return f"{store_path}|{status.getModificationTime()}|{summary.getLength()}|{summary.getFileCount()}"
 
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
