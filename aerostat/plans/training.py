@@ -21,6 +21,7 @@ from aerostat.functions.aqi import aqi_label, aqi_round, class_name
 from aerostat.functions.time import HORIZON_MINUTES, epoch_to_time
 from aerostat.model import forest, starter
 from aerostat.operators import flatten as fl
+from aerostat.plans.collector import FIRST_READING_SQL
 from aerostat.plans.files import snapshot_files
 from aerostat.schemas import FEATURES, HISTORY_COLUMNS, LABEL
 from aerostat.sources import store, tables
@@ -286,3 +287,17 @@ def append_history(spark: SparkSession, history_path: str, scored: DataFrame) ->
     """
     store.append(history_records(scored), history_path)
     return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT snapshot_id, aqi, [{", ".join(c if c != "cloudiness" else "cloudiness::DOUBLE" for c in FEATURES)}] AS features
+FROM observations
+"""
+
+SCORE_WITHOUT_MODEL_SQL = f"""
+SELECT snapshot_id, file_path, time_epoch, station_id, aqi,
+       NULL::DOUBLE AS pred_aqi, NULL::DOUBLE AS forecast_10min, 'Unknown' AS pred_label,
+       CASE aqi WHEN 1 THEN 'Good' WHEN 2 THEN 'Fair' WHEN 3 THEN 'Moderate' WHEN 4 THEN 'Poor'
+                WHEN 5 THEN 'Very Poor' ELSE 'Unknown' END AS current_label
+FROM ({FIRST_READING_SQL})
+"""

@@ -119,3 +119,11 @@ def test_constant_label_is_reproduced(spark):
     model = forest.fit(df, num_trees=10, max_depth=4)
     preds = {r.pred_aqi for r in forest.predict(model, df).collect()}
     assert preds == {3.0}
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "sf_small"])
+def test_model_free_queries_match_sql(spark, request, which):
+    from tests.oracle import assert_same, duck
+    data_dir = request.getfixturevalue(which)
+    assert_same(t.assemble_features(spark, data_dir), duck(data_dir), t.ASSEMBLE_FEATURES_SQL)
+    assert_same(t.score_without_model(spark, data_dir), duck(data_dir), t.SCORE_WITHOUT_MODEL_SQL)
