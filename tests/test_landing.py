@@ -166,3 +166,12 @@ def test_collector_appends_without_dedupe(spark):
     collector.collect_landing(spark, root, store)
     collector.collect_landing(spark, root, store)
     assert sorted(r.snapshot_id for r in spark.read.parquet(store).collect()) == [1, 1, 2, 2]
+
+
+def test_read_selected_files_only(spark):
+    root = _folder()
+    with open(os.path.join(root, "landing", "snap_5_00.json"), "w") as fh:
+        fh.write(_doc(50) + "\n")
+    docs = landing.read_snapshots(spark, root, files=["landing/snap_5_00.json"]).collect()
+    assert [(r.snapshot_id, r.file_path) for r in docs] == [(50, "landing/snap_5_00.json")]
+    assert landing.read_snapshots(spark, root, files=[]).count() == 0
