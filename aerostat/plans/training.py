@@ -24,7 +24,7 @@ from aerostat.operators import flatten as fl
 from aerostat.plans.collector import FIRST_READING_SQL
 from aerostat.plans.files import snapshot_files
 from aerostat.schemas import FEATURES, HISTORY_COLUMNS, LABEL
-from aerostat.sources import store, tables
+from aerostat.sources import landing, store, tables
 
 # Fitted models of this process, by model path: the trainer's result is
 # reused by the scorers instead of being read back for every job.
@@ -219,30 +219,27 @@ def history_records(scored: DataFrame) -> DataFrame:
     return scored.withColumn("time", epoch_to_time("time_epoch")).select(*HISTORY_COLUMNS)
 
 
-def score_latest_snapshot(spark: SparkSession, data_dir: str, history_path: str | None = None,
-                          model_path: str | None = None) -> DataFrame:
-    """Dashboard job: score the newest landed file's latest complete reading and append it.
+def score_newest(spark: SparkSession, files: DataFrame, documents_of, model: PipelineModel | None,
+                 history_path: str) -> DataFrame:
+    """Score the newest snapshot file's latest complete reading now and ahead; append it.
 
-    The newest file is the non-empty ``*.json`` file with the greatest
-    modification time (ties to the greatest path). Its latest reading is the
-    greatest (poll time, snapshot id), then the least list position. The row
-    is appended to the history, and the file is recorded in a log beside it
-    so that the same file is never scored twice.
+    ``files`` lists candidate snapshot files (``file_path, modified_at``);
+    ``documents_of(path)`` returns that file's snapshot documents (none for
+    ``None``, when there is nothing new to score). The newest
+    file is the one with the greatest modification time (ties to the greatest
+    path) not yet recorded in the log beside the history; its latest reading
+    is the greatest (poll time, snapshot id), then the least list position.
+    The scored row is appended to the history and the file to the log.
     """
-    history_path = history_path or scratch_path(spark, "history")
     log_path = history_path.rstrip("/") + "_scored_files"
-    newest = snapshot_files(tables.landed_files(spark, data_dir)) \
-        .orderBy(F.col("modified_at").desc(), F.col("file_path").desc()).limit(1) \
+    newest = files.orderBy(F.col("modified_at").desc(), F.col("file_path").desc()).limit(1) \
         .select("file_path", "modified_at")
     if store.exists(spark, log_path):
         newest = newest.join(spark.read.parquet(log_path), ["file_path", "modified_at"], "left_anti")
     picked = newest.first()
-    snaps = tables.snapshots(spark, data_dir)
-    path = picked["file_path"] if picked is not None else None
-    in_file = snaps.filter(F.col("file_path") == F.lit(path)) if path else snaps.limit(0)
-    rows = fl.flatten(in_file, keep=("snapshot_id", "file_path"), with_pos=True)
+    docs = documents_of(picked["file_path"] if picked is not None else None)
+    rows = fl.flatten(docs, keep=("snapshot_id", "file_path"), with_pos=True)
     best = rows.orderBy(F.col("time_epoch").desc(), F.col("snapshot_id").desc(), F.col("pos").asc()).limit(1)
-    model = saved_model(spark, data_dir, model_path)
     scored = store.write_table(spark, score_with_forecast(model, best), scratch_path(spark, "latest_scored"))
     store.append(history_records(scored), history_path)
     if picked is not None:
@@ -254,6 +251,34 @@ def score_latest_snapshot(spark: SparkSession, data_dir: str, history_path: str
         aqi_label("pred_aqi").alias("pred_label"), class_name(LABEL).alias("current_label"))
 
 
+def score_latest_snapshot(spark: SparkSession, data_dir: str, history_path: str | None = None,
+                          model_path: str | None = None) -> DataFrame:
+    """Dashboard job: score the newest landed file's latest complete reading and append it.
+
+    The newest file is the non-empty ``*.json`` file of the folder listing
+    with the greatest modification time (ties to the greatest path); its
+    documents come from the landed-snapshot table, read with a pushed-down
+    filter on the path. A file already scored is skipped.
+    """
+    snaps = tables.snapshots(spark, data_dir)
+    return score_newest(
+        spark, snapshot_files(tables.landed_files(spark, data_dir)),
+        lambda path: snaps.filter(F.col("file_path") == F.lit(path)),
+        saved_model(spark, data_dir, model_path), history_path or scratch_path(spark, "history"))
+
+
+def score_newest_landed_file(spark: SparkSession, landing_root: str, model_path: str,
+                             history_path: str) -> DataFrame:
+    """The dashboard job on the landing folder itself: list, pick the newest, read only that file.
+
+    Loads the saved model once (null predictions when none is saved yet).
+    """
+    files = landing.list_snapshot_files(spark, landing_root).filter(F.col("size_bytes") > 0)
+    return score_newest(spark, files,
+                        lambda path: landing.read_snapshots(spark, landing_root, files=[path] if path else []),
+                        forest.load(spark, model_path), history_path)
+
+
 def prototype_train_first_score_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prototype job: fit a default forest on the first file by name, score the last one.
 

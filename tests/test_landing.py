@@ -175,3 +175,20 @@ def test_read_selected_files_only(spark):
     docs = landing.read_snapshots(spark, root, files=["landing/snap_5_00.json"]).collect()
     assert [(r.snapshot_id, r.file_path) for r in docs] == [(50, "landing/snap_5_00.json")]
     assert landing.read_snapshots(spark, root, files=[]).count() == 0
+
+
+def test_score_newest_landed_file_once(spark):
+    from aerostat.plans import training
+
+    root = _folder()
+    newer = os.path.join(root, "landing", "snap_7_00.json")
+    with open(newer, "w") as fh:
+        fh.write(_doc(70, ts=1704070000) + "\n" + _doc(71, ts=1704070300) + "\n")
+    os.utime(newer, (2_000_000_000, 2_000_000_000))
+    history = scratch_path(spark, "history")
+    missing_model = scratch_path(spark, "no-model")
+    first = training.score_newest_landed_file(spark, root, missing_model, history).collect()
+    assert [(r.file_name, r.snapshot_id, r.pred_aqi, r.pred_label) for r in first] == \
+        [("snap_7_00.json", 71, None, "Unknown")]
+    assert training.score_newest_landed_file(spark, root, missing_model, history).collect() == []
+    assert spark.read.parquet(history).count() == 1
