@@ -279,28 +279,44 @@ def score_newest_landed_file(spark: SparkSession, landing_root: str, model_path:
                         forest.load(spark, model_path), history_path)
 
 
+def first_and_last_scored(first_docs: DataFrame, last_docs: DataFrame) -> DataFrame:
+    """Fit a default forest on one file's readings and score every complete reading of another.
+
+    Both files are flattened with the provider clock (legacy snapshots
+    count). An empty training file makes the fit fail.
+    """
+    def readings(docs: DataFrame) -> DataFrame:
+        return fl.flatten(docs, clock=fl.PROVIDER_CLOCK, with_pos=True)
+
+    model = forest.fit(readings(first_docs), forest.STARTER_TREES, forest.STARTER_DEPTH, forest.SEED)
+    scored = forest.predict(model, readings(last_docs), "prediction")
+    return scored.select("snapshot_id", "pos", "time_epoch", LABEL, "prediction",
+                         aqi_round("prediction").alias("prediction_int"))
+
+
 def prototype_train_first_score_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prototype job: fit a default forest on the first file by name, score the last one.
 
-    Both files' readings are flattened with the provider clock (legacy
-    snapshots count). The two chosen paths are single values, pushed into the
-    snapshot scan as filters.
+    The two chosen paths are single values, pushed into the snapshot scan
+    as filters.
     """
     files = snapshot_files(tables.landed_files(spark, data_dir))
     bounds = files.agg(F.min("file_path").alias("first"), F.max("file_path").alias("last")).first()
     if bounds is None or bounds["first"] is None:
         raise ValueError("no snapshot file to train on")
     snaps = tables.snapshots(spark, data_dir)
+    return first_and_last_scored(snaps.filter(F.col("file_path") == F.lit(bounds["first"])),
+                                 snaps.filter(F.col("file_path") == F.lit(bounds["last"])))
 
-    def readings(path: str) -> DataFrame:
-        return fl.flatten(snaps.filter(F.col("file_path") == F.lit(path)),
-                          clock=fl.PROVIDER_CLOCK, with_pos=True)
-
-    model = forest.fit(readings(bounds["first"]), forest.STARTER_TREES, forest.STARTER_DEPTH, forest.SEED)
-    scored = forest.predict(model, readings(bounds["last"]), "prediction")
-    return scored.select("snapshot_id", "pos", "time_epoch", LABEL, "prediction",
-                         aqi_round("prediction").alias("prediction_int"))
 
+def train_first_score_last_landed(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The prototype job on the landing folder: only the first and last files by name are read."""
+    files = landing.list_snapshot_files(spark, landing_root).filter(F.col("size_bytes") > 0)
+    bounds = files.agg(F.min("file_path").alias("first"), F.max("file_path").alias("last")).first()
+    if bounds is None or bounds["first"] is None:
+        raise ValueError("no snapshot file to train on")
+    return first_and_last_scored(landing.read_snapshots(spark, landing_root, files=[bounds["first"]]),
+                                 landing.read_snapshots(spark, landing_root, files=[bounds["last"]]))
 
 
 def append_history(spark: SparkSession, history_path: str, scored: DataFrame) -> DataFrame:

@@ -192,3 +192,19 @@ def test_score_newest_landed_file_once(spark):
         [("snap_7_00.json", 71, None, "Unknown")]
     assert training.score_newest_landed_file(spark, root, missing_model, history).collect() == []
     assert spark.read.parquet(history).count() == 1
+
+
+def test_train_first_score_last_on_the_folder(spark):
+    from aerostat.plans import training
+
+    root = tempfile.mkdtemp(prefix="aerostat-proto-")
+    land = os.path.join(root, "landing")
+    os.makedirs(land)
+    with open(os.path.join(land, "snap_1_00.json"), "w") as fh:
+        fh.write("\n".join(_doc(i, temp=10.0 + i) for i in range(5)) + "\n")
+    with open(os.path.join(land, "snap_9_00.json"), "w") as fh:
+        fh.write("\n".join(_doc(100 + i, temp=12.0) for i in range(3)) + "\n")
+    rows = training.train_first_score_last_landed(spark, root).collect()
+    assert sorted(r.snapshot_id for r in rows) == [100, 101, 102]
+    assert len({r.prediction for r in rows}) == 1
+    assert all(r.prediction_int == round(r.prediction) for r in rows)
