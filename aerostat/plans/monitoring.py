@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerostat.functions.json import usable
 from aerostat.functions.time import epoch_to_time
-from aerostat.operators.flatten import flatten, snapshot_rejects
+from aerostat.operators.flatten import first_complete_element, flatten
 from aerostat.operators.ordered import with_previous
 from aerostat.plans.collector import FIRST_READING_SQL, SNAPSHOT_REJECTS_SQL
 from aerostat.plans.files import MAX_LANDING_DELAY
@@ -200,7 +200,8 @@ def station_health_report(spark: SparkSession, data_dir: str,
     rows that gave no observation; snapshot rows landed more than
     ``max_delay`` seconds after their poll; and the longest stretch between
     consecutive distinct poll times (null with fewer than two polls). Each
-    part is a per-station aggregate, joined on the station key.
+    part is a per-station aggregate (distinct snapshots and rejected rows
+    from one pass), joined on the station key.
     """
     responses = tables.responses(spark, data_dir)
     ok = usable("weather_status", "weather_body") & usable("air_status", "air_body")
@@ -210,9 +211,10 @@ def station_health_report(spark: SparkSession, data_dir: str,
 
     snaps = tables.snapshots(spark, data_dir)
     stationed = snaps.filter(F.col("weather.id").isNotNull())
-    landed = stationed.groupBy(F.col("weather.id").alias("station_id")) \
-        .agg(F.count_distinct("snapshot_id").alias("snapshots"))
-    rejected = snapshot_rejects(stationed).groupBy("station_id").agg(F.count(F.lit(1)).alias("rejected"))
+    gives_none = ~F.coalesce(first_complete_element().isNotNull(), F.lit(False))
+    landed = stationed.groupBy(F.col("weather.id").alias("station_id")).agg(
+        F.count_distinct("snapshot_id").alias("snapshots"),
+        F.sum(F.when(gives_none, 1).otherwise(0)).cast("bigint").alias("rejected"))
 
     files = tables.landed_files(spark, data_dir).select("file_path", "modified_at")
     timed = stationed.filter(F.col("timestamp").isNotNull()) \
@@ -225,7 +227,7 @@ def station_health_report(spark: SparkSession, data_dir: str,
     paired = with_previous(times, ["station_id"], ["ts"], ["ts"], F.floor(F.col("ts") / F.lit(bucket_seconds)))
     gaps = paired.groupBy("station_id").agg(F.max(F.col("ts") - F.col("prev_ts")).alias("longest_gap"))
 
-    report = polls.join(landed, "station_id", "full").join(rejected, "station_id", "full") \
+    report = polls.join(landed, "station_id", "full") \
         .join(late, "station_id", "full").join(gaps, "station_id", "full")
     zero = F.lit(0).cast("bigint")
     return report.select(
