@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.config import work_dir
+from aerostat.operators.partitioning import spread
 from aerostat.schemas import FEATURES, LABEL
 
 # Forest settings of the trained model.
@@ -87,21 +88,6 @@ def fit(observations: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MA
     return pipeline(num_trees, max_depth, seed).fit(spread(train))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
-
-    Fitting and scoring a forest are CPU-heavy per row; a small input held
-    in one file would otherwise run as one task. Inputs that already have
-    enough partitions, as large ones do, are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def assembled_features(observations: DataFrame) -> Column:
     """The packed feature vector as an array of doubles, for inspection."""
     return vector_to_array(F.col(FEATURES_COL))

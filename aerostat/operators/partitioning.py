@@ -1,0 +1,21 @@
+"""Partitioning helpers for CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Fitting and scoring a forest, or parsing JSON bodies, costs far more per
+    row than reading it; a small input held in one file would otherwise run
+    as one task. Inputs that already have enough partitions, as large ones
+    do, are left as they are, and streams are never repartitioned here.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -16,6 +16,7 @@ from aerostat.config import scratch_path
 from aerostat.functions.json import guarded, usable
 from aerostat.functions.time import time_to_epoch
 from aerostat.operators import flatten as fl
+from aerostat.operators.partitioning import spread
 from aerostat.schemas import AIR_SCHEMA, OBS_COLUMNS, WEATHER_SCHEMA
 from aerostat.sources import landing, store, tables
 
@@ -156,7 +157,7 @@ def parse_snapshot_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_responses_rows(responses: DataFrame) -> DataFrame:
     """Complete observation candidates straight from raw responses."""
-    both = responses.filter(usable("weather_status", "weather_body") & usable("air_status", "air_body"))
+    both = spread(responses).filter(usable("weather_status", "weather_body") & usable("air_status", "air_body"))
     parsed = both.select(
         "response_id", F.col("station_id").alias("poll_station"),
         _poll_seconds().alias("timestamp"),
