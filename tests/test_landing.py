@@ -22,6 +22,8 @@ def _doc(sid, temp=21.5, ts=1704067215):
 
 
 def _folder():
+    # A landing folder made up for the test: good documents, a truncated one,
+    # and files that are not snapshot files.
     root = tempfile.mkdtemp(prefix="aerostat-landing-")
     land = os.path.join(root, "landing")
     os.makedirs(land)
