@@ -99,3 +99,14 @@ def write_by_day(spark: SparkSession, observations: DataFrame, path: str) -> Dat
     clustered.write.mode("errorifexists").partitionBy("day").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*STORE_COLUMNS, F.col("day").cast("date").alias("day"))
+
+
+def read_days(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
+    """Rows of a day-partitioned store for the UTC days ``first_day`` to ``last_day`` inclusive.
+
+    The filter is on the partition column, so only the matching day folders
+    are listed and read (``PartitionFilters`` in the plan).
+    """
+    days = spark.read.parquet(path)
+    return days.filter((F.col("day") >= F.lit(first_day).cast("date"))
+                       & (F.col("day") <= F.lit(last_day).cast("date")))

@@ -40,3 +40,20 @@ def test_dedupe_store_replaces_in_place(spark, odd_dir):
     spark.read.parquet(f"{odd_dir}/observations.parquet").write.parquet(store_path)
     assert_same(c.dedupe_store(spark, store_path), duck(odd_dir), c.DEDUPE_OBSERVATIONS_SQL)
     assert_same(spark.read.parquet(store_path), duck(odd_dir), c.DEDUPE_OBSERVATIONS_SQL)
+
+
+def test_day_partitions_prune(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from aerostat.config import scratch_path
+    from aerostat.functions.time import utc_day
+    from aerostat.sources import store
+    path = scratch_path(spark, "by_day")
+    obs = spark.read.parquet(f"{sf_small}/observations.parquet")
+    store.write_by_day(spark, obs, path)
+    some = store.read_days(spark, path, "2026-05-01", "2026-05-03")
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    want = obs.filter(utc_day("time_epoch").between(F.lit("2026-05-01").cast("date"),
+                                                    F.lit("2026-05-03").cast("date"))).count()
+    assert some.count() == want > 0
