@@ -101,3 +101,17 @@ def test_upsert_latest_merges_and_is_idempotent(spark, odd_dir):
     batch = o.landed_batch(spark, odd_dir)
     assert_same(o.upsert_latest(spark, table, batch), duck(odd_dir), o.UPSERT_LATEST_READINGS_SQL)
     assert_same(o.upsert_latest(spark, table, batch), duck(odd_dir), o.UPSERT_LATEST_READINGS_SQL)
+
+
+def test_station_directory_name_rules(spark, tmp_path):
+    from aerostat.schemas import SNAPSHOT_SCHEMA
+    # Station names made up for the test: blanks, a case variant tied with the original, nulls.
+    names = [(1, " Alpha"), (1, "Alpha "), (1, "alpha"), (1, "alpha"), (1, "Beta"), (2, None), (2, None)]
+    docs = [{"snapshot_id": i, "timestamp": 1_700_000_000 + i,
+             "weather": {"id": sid, "name": name, "dt": 1, "cod": 200}, "air": None}
+            for i, (sid, name) in enumerate(names)]
+    df = spark.createDataFrame(docs, SNAPSHOT_SCHEMA)
+    df.withColumn("file_path", df.snapshot_id.cast("string")).write.parquet(str(tmp_path / "snapshots.parquet"))
+    got = {r.station_id: (r.name, r.snapshots, r.first_poll, r.last_poll)
+           for r in m.station_directory(spark, str(tmp_path)).collect()}
+    assert got == {1: ("Alpha", 5, 1_700_000_000, 1_700_000_004), 2: (None, 2, 1_700_000_005, 1_700_000_006)}
