@@ -115,3 +115,20 @@ def test_station_directory_name_rules(spark, tmp_path):
     got = {r.station_id: (r.name, r.snapshots, r.first_poll, r.last_poll)
            for r in m.station_directory(spark, str(tmp_path)).collect()}
     assert got == {1: ("Alpha", 5, 1_700_000_000, 1_700_000_004), 2: (None, 2, 1_700_000_005, 1_700_000_006)}
+
+
+def test_file_pickers_on_made_up_listing(spark, tmp_path):
+    import datetime as dt
+    # A folder listing made up for the test: a time tie, a zero-byte file, non-snapshot names.
+    t0 = dt.datetime(2026, 6, 1, 12, 0, 0)
+    rows = [("landing/snap_b.json", t0, 10), ("landing/snap_c.json", t0, 10),
+            ("landing/snap_z.json", t0 + dt.timedelta(hours=1), 0),
+            ("landing/snap_y.JSON", t0 + dt.timedelta(hours=2), 10),
+            ("landing/snap_x.json.tmp", t0 + dt.timedelta(hours=3), 10),
+            ("landing/snap_a.json", t0 - dt.timedelta(hours=1), 10)]
+    spark.createDataFrame(rows, "file_path string, modified_at timestamp, size_bytes long") \
+        .write.parquet(str(tmp_path / "landed_files.parquet"))
+    d = str(tmp_path)
+    assert [r.file_path for r in f.newest_file(spark, d).collect()] == ["landing/snap_c.json"]
+    assert [r.file_path for r in f.first_file_by_name(spark, d).collect()] == ["landing/snap_a.json"]
+    assert [r.file_path for r in f.last_file_by_name(spark, d).collect()] == ["landing/snap_c.json"]
