@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from aerostat.plans import dashboard as d
 from aerostat.plans import files as f
@@ -132,3 +133,29 @@ def test_file_pickers_on_made_up_listing(spark, tmp_path):
     assert [r.file_path for r in f.newest_file(spark, d).collect()] == ["landing/snap_c.json"]
     assert [r.file_path for r in f.first_file_by_name(spark, d).collect()] == ["landing/snap_a.json"]
     assert [r.file_path for r in f.last_file_by_name(spark, d).collect()] == ["landing/snap_c.json"]
+
+
+def test_thresholds_are_strict(spark, tmp_path):
+    import datetime as dt
+
+    from aerostat.schemas import SNAPSHOT_SCHEMA
+    base = 1_780_000_000
+    # Snapshots and a listing made up for the test, placed exactly at and just past the thresholds.
+    polls = [base, base + 3600, base + 3600 + 3601]
+    docs = [{"snapshot_id": i, "timestamp": t, "weather": {"id": 5, "dt": t, "cod": 200}, "air": None}
+            for i, t in enumerate(polls)]
+    snaps = spark.createDataFrame(docs, SNAPSHOT_SCHEMA)
+    path_of = {0: "landing/a.json", 1: "landing/b.json", 2: "landing/b.json"}
+    snaps = snaps.withColumn("file_path", F.create_map(*[x for k, v in path_of.items()
+                                                         for x in (F.lit(k), F.lit(v))])[F.col("snapshot_id")])
+    snaps.write.parquet(str(tmp_path / "snapshots.parquet"))
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    landed = [("landing/a.json", epoch + dt.timedelta(seconds=base + 3600)),
+              ("landing/b.json", epoch + dt.timedelta(seconds=base + 3600 + 3600, microseconds=1))]
+    spark.createDataFrame([(p, t, 1) for p, t in landed], "file_path string, modified_at timestamp, size_bytes long") \
+        .write.parquet(str(tmp_path / "landed_files.parquet"))
+    d = str(tmp_path)
+    late = {r.snapshot_id: r.delay_seconds for r in f.late_landed_snapshots(spark, d).collect()}
+    assert late == {1: 3600}
+    gaps = [(r.gap_start, r.gap_end) for r in m.poll_gap_report(spark, d).collect()]
+    assert gaps == [(base + 3600, base + 3600 + 3601)]
