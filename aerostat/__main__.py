@@ -42,6 +42,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and run one job, the job list, or the streaming service."""
     parser = argparse.ArgumentParser(prog="aerostat", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--data", help="folder holding the <table>.parquet inputs")

@@ -30,10 +30,12 @@ def time_to_epoch(ts: Column | str) -> Column:
 
 
 def shift_epoch(epoch_seconds: Column | str, minutes: int = HORIZON_MINUTES) -> Column:
+    """Epoch seconds moved ``minutes`` ahead."""
     return _col(epoch_seconds) + F.lit(60 * minutes)
 
 
 def shift_time(ts: Column | str, minutes: int = HORIZON_MINUTES) -> Column:
+    """A timestamp moved ``minutes`` ahead (no time zone involved for ``timestamp_ntz``)."""
     return F.timestamp_add("MINUTE", F.lit(minutes), _col(ts))
 
 

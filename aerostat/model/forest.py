@@ -63,6 +63,7 @@ def finite_inputs() -> SQLTransformer:
 
 
 def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> RandomForestRegressor:
+    """The random-forest regressor of the index: variance impurity, 32 bins, full bootstrap."""
     return RandomForestRegressor(
         featuresCol=FEATURES_COL, labelCol=LABEL, predictionCol="prediction",
         numTrees=num_trees, maxDepth=max_depth, seed=seed,
@@ -77,6 +78,7 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = S
 
 
 def pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Pipeline:
+    """Finite model inputs, feature packing and the forest, saved and loaded as one model."""
     return Pipeline(stages=[finite_inputs(), assembler(_MODEL_INPUTS), forest(num_trees, max_depth, seed)])
 
 

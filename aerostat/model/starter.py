@@ -74,6 +74,7 @@ def forest_predict(X: np.ndarray, y: np.ndarray, x0: np.ndarray, num_trees: int,
 
 
 def station_seed(station_id: int, seed: int) -> int:
+    """A fixed seed per station, so each station's starter forest is repeatable."""
     return zlib.crc32(f"{station_id}:{seed}".encode())
 
 

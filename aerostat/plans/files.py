@@ -17,6 +17,7 @@ SNAPSHOT_SUFFIX = ".json"
 
 
 def is_snapshot_name(path: Column) -> Column:
+    """True for ``*.json`` names, compared case-sensitively."""
     return path.endswith(SNAPSHOT_SUFFIX)
 
 

@@ -105,6 +105,7 @@ def _poll_seconds() -> Column:
 
 
 def snapshot_envelope_frame(responses: DataFrame, stamped: bool = True) -> DataFrame:
+    """One snapshot document per response row, stamped or in the legacy form."""
     doc = envelope(_poll_seconds() if stamped else None,
                    guarded("weather_status", "weather_body"), guarded("air_status", "air_body"))
     return responses.select("response_id", "station_id", doc.alias("snapshot"))
@@ -116,6 +117,7 @@ def snapshot_envelope(spark: SparkSession, data_dir: str, stamped: bool = True)
 
 
 def land_snapshots_frame(responses: DataFrame) -> DataFrame:
+    """Per response: poll time in whole seconds and both guarded documents."""
     return responses.select(
         "response_id", "station_id", _poll_seconds().alias("timestamp"),
         guarded("weather_status", "weather_body").alias("weather"),
@@ -140,6 +142,7 @@ def land_snapshots(spark: SparkSession, data_dir: str, landing_dir: str | None =
 
 
 def parse_weather_frame(responses: DataFrame) -> DataFrame:
+    """Status-200 weather bodies parsed permissively against the declared fields."""
     ok = responses.filter((F.col("weather_status") == 200) & F.col("weather_body").isNotNull())
     w = F.from_json("weather_body", WEATHER_SCHEMA, {"mode": "PERMISSIVE"})
     return ok.select("response_id", w.alias("w")).select(

@@ -39,6 +39,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the data folder, read lazily."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -24,16 +26,20 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing folder listing: ``file_path, modified_at, size_bytes``."""
     return read_table(spark, data_dir, "landed_files")
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fetched responses: statuses and body texts per poll."""
     return read_table(spark, data_dir, "responses")
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat observation store."""
     return read_table(spark, data_dir, "observations")
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored history."""
     return read_table(spark, data_dir, "history")
