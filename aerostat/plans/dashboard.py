@@ -247,17 +247,17 @@ UNION ALL SELECT station_id, time + INTERVAL {HORIZON_MINUTES} MINUTE, 'forecast
 """
 
 
-def aqi_trend(spark: SparkSession, data_dir: str, prototype: bool = False) -> DataFrame:
+def aqi_trend(spark: SparkSession, data_dir: str, prototype: bool = False,
+              keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Air-quality chart data: actual, predicted and shifted forecast series, with a now marker.
 
     The marker is each station's greatest time, computed by a partial
     aggregate and joined back (one row per station), not by a window over
-    the station's whole series. ``prototype=True`` gives the prototype's
-    chart instead: the prediction rounded half to even and no forecast.
+    the station's whole series; with ``keys=()`` (one series) it is a single
+    value. ``prototype=True`` gives the prototype's chart instead: the
+    prediction rounded half to even and no forecast.
     """
     h = tables.history(spark, data_dir)
-    now = h.groupBy("station_id").agg(F.max("time").alias("now")) \
-        .withColumnRenamed("station_id", "_sid")
     predicted = aqi.aqi_round("pred_aqi").cast("double") if prototype else F.col("pred_aqi")
     series = [
         F.struct(F.col("time").alias("time"), F.lit("actual").alias("series"),
@@ -269,7 +269,16 @@ def aqi_trend(spark: SparkSession, data_dir: str, prototype: bool = False) -> Da
                                F.col("forecast_10min").alias("value")))
     points = F.array(*series)
     series = h.select("station_id", F.inline(points))
-    joined = series.join(now, series["station_id"].eqNullSafe(now["_sid"]), "left")
+    if not keys:
+        latest = h.agg(F.max("time")).first()[0]
+        return series.select("station_id", "time", "series", "value",
+                             F.lit(latest).cast("timestamp_ntz").alias("now"))
+    now = h.groupBy(*keys).agg(F.max("time").alias("now"))
+    renamed = now.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "now")
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & series[k].eqNullSafe(renamed[f"_k_{k}"])
+    joined = series.join(renamed, cond, "left")
     return joined.select("station_id", "time", "series", "value", "now")
 
 
