@@ -210,3 +210,21 @@ def test_train_first_score_last_on_the_folder(spark):
     assert sorted(r.snapshot_id for r in rows) == [100, 101, 102]
     assert len({r.prediction for r in rows}) == 1
     assert all(r.prediction_int == round(r.prediction) for r in rows)
+
+
+def test_ingest_replay_after_crash_adds_no_duplicates(spark):
+    root = _folder()
+    for i in range(3):
+        with open(os.path.join(root, "landing", f"snap_{20 + i}_00.json"), "w") as fh:
+            fh.write(_doc(200 + i) + "\n")
+    store, ckpt = scratch_path(spark, "obs"), scratch_path(spark, "ckpt")
+    ingest.start_ingest(spark, root, store, ckpt, max_files_per_trigger=1).awaitTermination()
+    first = sorted(r.snapshot_id for r in spark.read.parquet(store).collect())
+    assert first == [1, 2, 200, 201, 202]
+    commits = os.path.join(ckpt.replace("file:", ""), "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    ingest.start_ingest(spark, root, store, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.snapshot_id for r in spark.read.parquet(store).collect()) == first
