@@ -228,3 +228,16 @@ def test_ingest_replay_after_crash_adds_no_duplicates(spark):
             os.remove(os.path.join(commits, name))
     ingest.start_ingest(spark, root, store, ckpt, max_files_per_trigger=1).awaitTermination()
     assert sorted(r.snapshot_id for r in spark.read.parquet(store).collect()) == first
+
+
+def test_landed_responses_collect_like_the_backfill(spark, odd_dir):
+    from aerostat.plans import producer
+    from aerostat.schemas import OBS_COLUMNS
+    from tests.oracle import spark_rows
+
+    root = tempfile.mkdtemp(prefix="aerostat-produce-")
+    producer.land_snapshots(spark, odd_dir, landing_dir=os.path.join(root, "landing"))
+    collected = collector.collect_landing(spark, root, scratch_path(spark, "obs")).select(*OBS_COLUMNS)
+    backfill = producer.flatten_responses_rows(spark.read.parquet(f"{odd_dir}/responses.parquet"))
+    assert spark_rows(collected) == spark_rows(backfill.select(*OBS_COLUMNS))
+    assert collected.count() > 0
