@@ -57,3 +57,17 @@ def test_day_partitions_prune(spark, sf_small):
     want = obs.filter(utc_day("time_epoch").between(F.lit("2026-05-01").cast("date"),
                                                     F.lit("2026-05-03").cast("date"))).count()
     assert some.count() == want > 0
+
+
+def test_replace_table_keeps_the_previous_version(spark):
+    import glob
+
+    from aerostat.config import scratch_path
+    from aerostat.sources import store
+    path = scratch_path(spark, "table")
+    spark.range(5).write.parquet(path)
+    back = store.replace_table(spark, spark.read.parquet(path).filter("id % 2 = 0"), path)
+    assert sorted(r.id for r in back.collect()) == [0, 2, 4]
+    previous = glob.glob(path.replace("file:", "") + ".previous-*")
+    assert len(previous) == 1
+    assert spark.read.parquet(previous[0]).count() == 5
