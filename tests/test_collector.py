@@ -57,6 +57,7 @@ def test_day_partitions_prune(spark, sf_small):
     want = obs.filter(utc_day("time_epoch").between(F.lit("2026-05-01").cast("date"),
                                                     F.lit("2026-05-03").cast("date"))).count()
     assert some.count() == want > 0
+    assert store.read_days(spark, path, "1999-01-01", "1999-01-02").count() == 0
 
 
 def test_replace_table_keeps_the_previous_version(spark):
