@@ -28,7 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
 NEVER = np.iinfo(np.int32).max
 # Text (or four times the ids) handled at a time, to bound a task's memory; a longer text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 @dataclass
