@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +53,16 @@ def sized_for_join(table: DataFrame, row_bytes: int) -> DataFrame:
     """
     small = table.count() * row_bytes <= BROADCAST_BYTES
     return F.broadcast(table) if small else table
+
+
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most ``max_bytes`` of one text or integer-list column; a larger row comes alone."""
+    values = batch[column]
+    sizes = pc.binary_length(values) if pa.types.is_string(values.type) else pc.multiply(pc.list_value_length(values), 4)
+    total = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(batch):
+        limit = (total[start - 1] if start else 0) + max_bytes
+        end = max(start + 1, int(np.searchsorted(total, limit, "right")))
+        yield batch.slice(start, end - start)
+        start = end

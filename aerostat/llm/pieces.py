@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerostat.llm.common import slices
 from aerostat.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -242,19 +243,6 @@ def decode_ids(table: PieceTable, ids: pa.Array) -> pa.Array:
                      for a, b, skip in zip(ends[:-1].tolist(), ends[1:].tolist(), first.tolist())], pa.string())
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``SLICE_BYTES`` of one column."""
-    values = batch[column]
-    sizes = pc.binary_length(values) if pa.types.is_string(values.type) else pc.multiply(pc.list_value_length(values), 4)
-    total = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    start = 0
-    while start < len(batch):
-        limit = (total[start - 1] if start else 0) + SLICE_BYTES
-        end = max(start + 1, int(np.searchsorted(total, limit, "right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def _converted(documents: DataFrame, source: str, target: str, kind: T.DataType, convert) -> DataFrame:
     """``documents`` with the column ``target`` made from ``source``, a slice of a batch at a time."""
     kept = [f for f in documents.schema if f.name.lower() != target.lower()]
@@ -262,7 +250,7 @@ def _converted(documents: DataFrame, source: str, target: str, kind: T.DataType,
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, source):
+            for part in slices(batch, source, SLICE_BYTES):
                 columns = [part[f.name] for f in kept]
                 yield pa.record_batch([*columns, convert(part[source])], [*(f.name for f in kept), target])
 
@@ -281,12 +269,12 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     return _converted(encoded, "ids", "decoded", T.StringType(), lambda x: decode_ids(table, x))
 
 
-def encoding_digest(documents: DataFrame, model_file: str) -> DataFrame:
-    """Per document the number of ids and SHA-256 digests of the ids and of the decoded text."""
+def encoding_digest(documents: DataFrame, model_file: str, keep_ids: bool = False) -> DataFrame:
+    """Per document the number of ids and SHA-256 digests of the ids and of the decoded text; on demand also the ids."""
     coded = decode(encode(documents.select("doc_id", "text"), model_file).drop("text"), model_file)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *(["ids"] if keep_ids else []))
 
 
 def encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:

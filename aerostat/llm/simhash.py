@@ -149,6 +149,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each group of near duplicates, that with the smallest id.
+
+    Rows without an id stay, and so do all rows that repeat the id that stays.
+    """
+    groups = near_duplicate_groups(documents)
+    copies = written(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near-duplicates")
+    return documents.join(sized_for_join(copies, row_bytes=16), "doc_id", "left_anti").select(*documents.columns)
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash (16 hexadecimal digits) and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
