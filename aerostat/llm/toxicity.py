@@ -261,12 +261,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """A bounded sample of labelled texts for training, as many as ``SAMPLE_PER_CLASS`` of each class, without the held-out ones."""
-    pairs = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic IN (0, 1)").join(
-        documents.select("doc_id", "text"), "doc_id").filter(~held_out(F.col("doc_id")) & (F.length("text") <= SAMPLE_CHARS))
-    drawn = [pairs.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_PER_CLASS).toArrow()
+    """A bounded sample of labelled texts for training, without the held-out ones.
+
+    The labels alone decide which texts take part, so that only these few
+    texts move. Those of more than ``SAMPLE_CHARS`` characters are left out.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(~held_out(F.col("doc_id")))
+    drawn = [known.filter(F.col("toxic") == c).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
              for c in (0, 1)]
-    table = pa.concat_tables(drawn).combine_chunks()
+    table = (documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+             .filter(F.length("text") <= SAMPLE_CHARS).orderBy("doc_id").toArrow().combine_chunks())
     texts = table["text"].combine_chunks() if len(table) else pa.array([], pa.string())
     return texts, table["toxic"].to_numpy().astype(np.float32)
 
