@@ -1,10 +1,10 @@
 """Checks on raw response bodies.
 
 A body is usable when its HTTP status is 200 and its whole text is one JSON
-object. Spark's JSON parser accepts a bare ``NaN`` as a number (the provider
-sometimes sends one) and rejects truncated text, HTML, arrays and scalars when
-asked for a map; requiring the text to end with the closing brace also
-rejects trailing garbage after an object.
+object. Spark's parser stops after the first value, so the text is parsed inside
+an array, with a mark behind it: other text around the object then breaks the
+array, adds elements or hides the mark. A bare ``NaN`` counts as a number, as the provider
+sometimes sends one; a bare ``Infinity`` doesn't.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EMPTY_OBJECT = "{}"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +23,16 @@ def _col(c: Column | str) -> Column:
 def is_json_object(body: Column | str) -> Column:
     """True when the whole text parses as one JSON object; false for null."""
     b = _col(body)
-    parsed = F.from_json(b, "map<string,string>")
-    return F.coalesce(parsed.isNotNull() & b.rlike(r"\}\s*$"), F.lit(False))
+    mark = ',{"end":"1"}]'
+    elements = F.from_json(F.concat(F.lit("["), b, F.lit(mark)), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    alone = (F.size(elements) == 2) & F.get(elements, 0).isNotNull() & (F.try_element_at(F.get(elements, 1), F.lit("end")) == "1")
+    whole = alone & ~(b.contains("Inf") & F.regexp_replace(b, JSON_STRING, "").contains("Inf"))
+    return F.coalesce(whole, F.lit(False))
+
+
+def one_line(body: Column | str) -> Column:
+    """The JSON text with line breaks as blanks; valid JSON has none inside its strings."""
+    return F.translate(_col(body), "\r\n", "  ")
 
 
 def usable(status: Column | str, body: Column | str) -> Column:

@@ -1 +1 @@
-"""The air-quality model: MLlib pipeline, save and load, per-station starter forests."""
+"""The air-quality model: MLlib pipeline, save and load."""

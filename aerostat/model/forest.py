@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.config import work_dir
-from aerostat.operators.partitioning import spread
 from aerostat.schemas import FEATURES, LABEL
 
 # Forest settings of the trained model.
 NUM_TREES = 100
 MAX_DEPTH = 7
 SEED = 42
+# Training rows are dealt into one partition per so many rows, and into this many at least.
+FIT_ROWS, FIT_PARTITIONS = 1_000_000, 16
 # Settings of the prototype's small starter forest.
 STARTER_TREES = 20
 STARTER_DEPTH = 5
@@ -84,10 +85,16 @@ def pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int =
 
 def fit(observations: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
         seed: int = SEED) -> PipelineModel:
-    """Fit the pipeline on every given row (no holdout)."""
+    """Fit the pipeline on every given row (no holdout).
+
+    Rows are drawn for each tree by partition, so they are first dealt by
+    their content into sorted partitions, whose number follows the number of
+    rows: the same rows and seed give the same forest on any cluster.
+    """
     train = observations.select(*FEATURES, F.col(LABEL).cast("double").alias(LABEL))
-    # Every level of every tree is one pass over the data.
-    return pipeline(num_trees, max_depth, seed).fit(spread(train))
+    partitions = max(FIT_PARTITIONS, -(-train.count() // FIT_ROWS))
+    dealt = train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
+    return pipeline(num_trees, max_depth, seed).fit(dealt)
 
 
 def assembled_features(observations: DataFrame) -> Column:
@@ -121,7 +128,7 @@ def predict(model: PipelineModel | None, df: DataFrame, out: str = "pred_aqi") -
     """Add the model's prediction as ``out``; null when there is no model yet."""
     if model is None:
         return df.withColumn(out, F.lit(None).cast("double"))
-    scored = model.transform(spread(df))
+    scored = model.transform(df)
     return scored.withColumnRenamed("prediction", out).drop(FEATURES_COL, *_MODEL_INPUTS)
 
 

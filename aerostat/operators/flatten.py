@@ -193,14 +193,16 @@ def first_reading(snapshots: DataFrame) -> DataFrame:
     """Each landed document's first surviving reading, the one the dashboard scores.
 
     A document is ``(snapshot_id, file_path)``; its exact repeats count once.
+    A document without an id is one of its own, and its id stays null.
     The complete readings are exploded as in :func:`flatten` (one fused,
     code-generated stage) and each document keeps the ``min`` of a struct led
     by the list position, a partial aggregate, so one row per document and
     map task is shuffled.
     """
-    rows = flatten(snapshots, keep=("snapshot_id", "file_path"), with_pos=True)
+    own = F.when(F.col("snapshot_id").isNull(), F.monotonically_increasing_id())
+    rows = flatten(snapshots.withColumn("_own", own), keep=("snapshot_id", "file_path", "_own"), with_pos=True)
     cols = ["pos", *OBS_COLUMNS, "station_id"]
-    best = rows.groupBy("snapshot_id", "file_path").agg(F.min(F.struct(*cols)).alias("_r"))
+    best = rows.groupBy("snapshot_id", "file_path", "_own").agg(F.min(F.struct(*cols)).alias("_r"))
     return best.select("snapshot_id", "file_path", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 

@@ -249,6 +249,4 @@ def collect_landing(spark: SparkSession, landing_root: str, store_path: str) ->
     Returns the appended rows.
     """
     rows = fl.flatten(landing.read_snapshots(spark, landing_root)).select(*STORE_COLUMNS)
-    batch = store.write_table(spark, rows, store_path.rstrip("/") + "_batches/" + uuid.uuid4().hex[:12])
-    store.append(batch, store_path)
-    return batch
+    return store.append(rows, store_path)

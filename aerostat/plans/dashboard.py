@@ -268,18 +268,16 @@ def aqi_trend(spark: SparkSession, data_dir: str, prototype: bool = False,
         series.append(F.struct(shift_time("time").alias("time"), F.lit("forecast").alias("series"),
                                F.col("forecast_10min").alias("value")))
     points = F.array(*series)
-    series = h.select("station_id", F.inline(points))
+    columns = [F.col("station_id"), F.inline(points)]
     if not keys:
         latest = h.agg(F.max("time")).first()[0]
-        return series.select("station_id", "time", "series", "value",
-                             F.lit(latest).cast("timestamp_ntz").alias("now"))
-    now = h.groupBy(*keys).agg(F.max("time").alias("now"))
-    renamed = now.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "now")
+        return h.select(*columns, F.lit(latest).cast("timestamp_ntz").alias("now"))
+    now = h.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.max("time").alias("now"))
     cond = F.lit(True)
     for k in keys:
-        cond = cond & series[k].eqNullSafe(renamed[f"_k_{k}"])
-    joined = series.join(renamed, cond, "left")
-    return joined.select("station_id", "time", "series", "value", "now")
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    # The rows meet their station's latest time before each becomes several points.
+    return h.join(now, cond, "left").select(*columns, "now")
 
 
 PREDICTION_ERROR_BY_STATION_SQL = f"""

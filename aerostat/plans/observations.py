@@ -160,7 +160,7 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame) -> Dat
     its station's place, or lost to a greater one. Returns the table.
     """
     if store.exists(spark, table_path):
-        existing = spark.read.parquet(table_path).withColumn("pos", F.lit(0))
+        existing = store.read(spark, table_path).withColumn("pos", F.lit(0))
     else:
         existing = batch.limit(0).select("station_id", "time_epoch", "snapshot_id", "aqi", "pm2_5", "pos")
     merged = merge_latest(existing, batch).select(*LATEST_READINGS_COLUMNS)

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.config import scratch_path
-from aerostat.functions.json import guarded, usable
+from aerostat.functions.json import guarded, is_json_object, one_line, usable
 from aerostat.functions.time import time_to_epoch
 from aerostat.operators import flatten as fl
-from aerostat.operators.partitioning import spread
 from aerostat.schemas import AIR_SCHEMA, OBS_COLUMNS, WEATHER_SCHEMA
 from aerostat.sources import landing, store, tables
 
@@ -125,26 +124,25 @@ def land_snapshots_frame(responses: DataFrame) -> DataFrame:
     )
 
 
-def land_snapshots(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Producer job: land one stamped snapshot document per response as JSON.
+def land_snapshots(spark: SparkSession, data_dir: str, landing_dir: str | None = None, stamped: bool = True) -> DataFrame:
+    """Producer job: land one snapshot document per response as JSON, stamped with the poll time or in the legacy form.
 
     Failed responses are landed as ``{}`` rather than dropped. The documents
     go to ``landing_dir`` (by default a new folder under the work folder),
-    which is created if missing. Returns the landed rows.
+    which is created if missing. Each document takes one line of its file, so
+    line breaks inside a body become blanks. Returns the landed rows.
     """
     rows = land_snapshots_frame(tables.responses(spark, data_dir))
-    staged = store.write_table(spark, rows, scratch_path(spark, "landed_rows"))
     target = landing_dir or scratch_path(spark, "landing") + "/landing"
-    docs = staged.select(
-        envelope(F.col("timestamp"), F.col("weather"), F.col("air")).alias("document"))
+    docs = rows.select(envelope(F.col("timestamp") if stamped else None, one_line("weather"), one_line("air")).alias("document"))
     landing.land_documents(spark, docs, target)
-    return staged
+    return rows
 
 
 def parse_weather_frame(responses: DataFrame) -> DataFrame:
     """Status-200 weather bodies parsed permissively against the declared fields."""
     ok = responses.filter((F.col("weather_status") == 200) & F.col("weather_body").isNotNull())
-    w = F.from_json("weather_body", WEATHER_SCHEMA, {"mode": "PERMISSIVE"})
+    w = F.when(is_json_object("weather_body"), F.from_json("weather_body", WEATHER_SCHEMA, {"mode": "PERMISSIVE"}))
     return ok.select("response_id", w.alias("w")).select(
         "response_id", F.col("w.dt").alias("dt"), F.col("w.id").alias("station"),
         F.col("w.main.temp").alias("temp"), F.col("w.main.humidity").alias("humidity"),
@@ -160,7 +158,7 @@ def parse_snapshot_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_responses_rows(responses: DataFrame) -> DataFrame:
     """Complete observation candidates straight from raw responses."""
-    both = spread(responses).filter(usable("weather_status", "weather_body") & usable("air_status", "air_body"))
+    both = responses.filter(usable("weather_status", "weather_body") & usable("air_status", "air_body"))
     parsed = both.select(
         "response_id", F.col("station_id").alias("poll_station"),
         _poll_seconds().alias("timestamp"),
@@ -174,15 +172,14 @@ def flatten_responses_rows(responses: DataFrame) -> DataFrame:
 def flatten_responses(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Backfill job: guard, parse, flatten and clean raw responses, appending to the store.
 
-    The flattened rows are written once; the store receives their 14-column
-    projection, with the response id standing in for the snapshot id.
+    The response id stands in for the snapshot id in the store. The rows are
+    written once, with their list position as a further column.
     """
     rows = flatten_responses_rows(tables.responses(spark, data_dir))
-    written = store.write_table(spark, rows, scratch_path(spark, "backfill_rows"))
-    target = store_path or scratch_path(spark, "observations")
-    store.append(written.select(*OBS_COLUMNS, "station_id", F.col("response_id").alias("snapshot_id")),
-                 target)
-    return written
+    appended = store.append(
+        rows.select(*OBS_COLUMNS, "station_id", F.col("response_id").alias("snapshot_id"), "pos"),
+        store_path or scratch_path(spark, "observations"))
+    return appended.select(F.col("snapshot_id").alias("response_id"), "pos", *OBS_COLUMNS, "station_id")
 
 
 RESPONSE_FAILURE_SUMMARY_SQL = f"""

@@ -10,27 +10,22 @@ forecast without code changes.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerostat.config import scratch_path
 from aerostat.functions.aqi import aqi_label, aqi_round, class_name
 from aerostat.functions.time import HORIZON_MINUTES, epoch_to_time
-from aerostat.model import forest, starter
+from aerostat.model import forest
 from aerostat.operators import flatten as fl
 from aerostat.plans.collector import FIRST_READING_SQL
 from aerostat.plans.files import snapshot_files
 from aerostat.schemas import FEATURES, HISTORY_COLUMNS, LABEL
 from aerostat.sources import landing, store, tables
 
-# Fitted models of this process, by model path: the trainer's result is
-# reused by the scorers instead of being read back for every job.
-_FITTED: dict[str, PipelineModel] = {}
-
-
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as the trainer reads it, schema checked."""
     return store.scan_store(spark, tables.table_path(data_dir, "observations"))
@@ -41,20 +36,14 @@ def train_and_save(spark: SparkSession, data_dir: str, model_path: str | None =
     path = model_path or forest.default_model_path(spark, data_dir)
     model = forest.fit(training_rows(spark, data_dir))
     forest.save(model, path)
-    _FITTED[path] = model
     return model
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
     """The model the trainer saved for ``data_dir``; trained first when none exists yet."""
     path = model_path or forest.default_model_path(spark, data_dir)
-    if path in _FITTED:
-        return _FITTED[path]
     model = forest.load(spark, path)
-    if model is None:
-        return train_and_save(spark, data_dir, path)
-    _FITTED[path] = model
-    return model
+    return train_and_save(spark, data_dir, path) if model is None else model
 
 
 def _rmse(err: F.Column) -> F.Column:
@@ -89,12 +78,12 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every observation with the fitted model and with a saved-then-loaded copy.
+    """Fit the forest, save it, load it, and score every observation with both.
 
     Both predictions come from one pass over the rows: the loaded pipeline is
     applied to the output of the fitted one, with no join.
     """
-    fitted = saved_model(spark, data_dir)
+    fitted = forest.fit(training_rows(spark, data_dir))
     path = scratch_path(spark, "models/roundtrip")
     forest.save(fitted, path)
     loaded = forest.load(spark, path)
@@ -167,39 +156,6 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, train_share: float =
                              "baseline_rmse", "test_rmse", "test_mae")
 
 
-STARTER_SCHEMA = T.StructType([
-    T.StructField("station_id", T.LongType()), T.StructField("snapshot_id", T.LongType()),
-    T.StructField("train_rows", T.LongType()), T.StructField("num_trees", T.IntegerType()),
-    T.StructField("max_depth", T.IntegerType()), T.StructField("pred_first", T.DoubleType()),
-])
-
-
-def train_starter_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station, a small default forest fitted on its earliest snapshot's readings.
-
-    The earliest snapshot is a partial ``min`` per station; its rows (repeats
-    included) are picked by a join on (station, time, snapshot) and each
-    station's few rows are fitted in one pandas group.
-    """
-    obs = tables.observations(spark, data_dir).filter(F.col("station_id").isNotNull()) \
-        .select("station_id", "snapshot_id", "time_epoch", LABEL, *FEATURES)
-    first = obs.groupBy("station_id").agg(F.min(F.struct("time_epoch", "snapshot_id")).alias("f")) \
-        .select("station_id", F.col("f.time_epoch").alias("time_epoch"), F.col("f.snapshot_id").alias("snapshot_id"))
-    rows = obs.join(first, ["station_id", "time_epoch", "snapshot_id"], "left_semi")
-
-    # The grouped task runs starter.fit_group in Python workers; ship that
-    # small module's code with the task, so workers need not have the
-    # package installed.
-    cloudpickle.register_pickle_by_value(starter)
-    fit_group, features, trees, depth, seed = (starter.fit_group, list(FEATURES),
-                                               forest.STARTER_TREES, forest.STARTER_DEPTH, forest.SEED)
-
-    def fit(pdf):
-        return fit_group(pdf, features, LABEL, trees, depth, seed)
-
-    return rows.groupBy("station_id").applyInPandas(fit, STARTER_SCHEMA)
-
-
 def score_without_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score landed readings before any model exists: null predictions labelled Unknown.
 
@@ -229,20 +185,22 @@ def score_newest(spark: SparkSession, files: DataFrame, documents_of, model: Pip
     file is the one with the greatest modification time (ties to the greatest
     path) not yet recorded in the log beside the history; its latest reading
     is the greatest (poll time, snapshot id), then the least list position.
-    The scored row is appended to the history and the file to the log.
+    The scored row is appended to the history and the file to the log. A job
+    that stops in between scores the file again and replaces its own row.
     """
     log_path = history_path.rstrip("/") + "_scored_files"
     newest = files.orderBy(F.col("modified_at").desc(), F.col("file_path").desc()).limit(1) \
         .select("file_path", "modified_at")
     if store.exists(spark, log_path):
-        newest = newest.join(spark.read.parquet(log_path), ["file_path", "modified_at"], "left_anti")
+        newest = newest.join(store.read(spark, log_path), ["file_path", "modified_at"], "left_anti")
     picked = newest.first()
     docs = documents_of(picked["file_path"] if picked is not None else None)
     rows = fl.flatten(docs, keep=("snapshot_id", "file_path"), with_pos=True)
     best = rows.orderBy(F.col("time_epoch").desc(), F.col("snapshot_id").desc(), F.col("pos").asc()).limit(1)
     scored = store.write_table(spark, score_with_forecast(model, best), scratch_path(spark, "latest_scored"))
-    store.append(history_records(scored), history_path)
     if picked is not None:
+        run = hashlib.sha256(f"{picked['file_path']} {picked['modified_at']}".encode()).hexdigest()[:32]
+        store.append(history_records(scored), history_path, f"file-{run}")
         store.append(spark.createDataFrame([(picked["file_path"], picked["modified_at"])],
                                            "file_path string, modified_at timestamp"), log_path)
     return scored.select(
@@ -327,7 +285,7 @@ def append_history(spark: SparkSession, history_path: str, scored: DataFrame) ->
     history after the append.
     """
     store.append(history_records(scored), history_path)
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    return store.read(spark, history_path).select(*HISTORY_COLUMNS)
 
 
 ASSEMBLE_FEATURES_SQL = f"""

@@ -1,12 +1,14 @@
-"""The Parquet observation store and other written tables.
+"""The Parquet observation store, the history and other written tables.
 
-Writes go to paths given by the caller. ``write_table`` and ``replace_table``
-return the table read back from storage, which also cuts the lineage of the
-plan that produced it.
+A table that grows is a folder of runs: every batch job or stream writes only
+into its own ``run=<id>/batch=<n>`` folder, so writers never meet, and a batch
+that is replayed after a failure replaces its own output. ``read`` gives the
+rows of all runs without these two columns.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +29,50 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, mode: str = "erro
     return spark.read.parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table, creating it if needed; no de-duplication."""
-    df.write.mode("append").parquet(path)
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table written by ``append`` or ``replace_table``, or of a plain Parquet table."""
+    return spark.read.parquet(path).drop("run", "batch")
+
+
+def append(df: DataFrame, path: str, run: str | None = None, batch: int = 0) -> DataFrame:
+    """Append rows to the table at ``path``, creating it if needed; returns the rows just written.
+
+    Rows are kept as they are, repeats included. Writing the same ``run`` and
+    ``batch`` again replaces those rows; by default each call is a new run.
+    """
+    spark = df.sparkSession
+    _adopt_plain_table(spark, path)
+    target = f"{path.rstrip('/')}/run={run or uuid.uuid4().hex}/batch={batch}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def _adopt_plain_table(spark: SparkSession, path: str) -> None:
+    """Move a table whose files lie directly in ``path`` into a run folder, since readers would skip them there."""
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return
+    entries, jvm = fs.listStatusIterator(folder), spark.sparkContext._jvm
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if entry.isDirectory() and name.startswith("run="):
+            return
+        if entry.isDirectory():
+            raise ValueError(f"{path} is partitioned by {name.split('=')[0]}; rows can be appended only to run folders")
+        aside = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}._plain-{uuid.uuid4().hex}")
+        run = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/run=plain-{uuid.uuid4().hex}")
+        if not (fs.rename(folder, aside) and fs.mkdirs(run)
+                and fs.rename(aside, jvm.org.apache.hadoop.fs.Path(run, "batch=0"))):
+            raise RuntimeError(f"could not move the files of {path} into a run folder; they may be in {aside}")
+        return
+
+
+def stream_run(spark: SparkSession, checkpoint: str) -> str:
+    """The run id of a stream: its own id, which its checkpoint keeps over restarts."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,6 +87,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
+def newest_complete(spark: SparkSession, path: str) -> str:
+    """The last folder below ``path``, by name, whose writer has finished."""
+    fs, folder = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    versions = sorted((entry.getPath() for entry in fs.listStatus(folder) if entry.isDirectory()), key=lambda p: p.getName())
+    for version in reversed(versions):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")):
+            return version.toString()
+    raise ValueError(f"no complete version in {path}")
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the rows of ``df``, which may read that table.
 
@@ -55,7 +115,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     run = uuid.uuid4().hex[:12]
     staged = f"{path.rstrip('/')}._next-{run}"
-    df.write.mode("errorifexists").parquet(staged)
+    df.write.mode("errorifexists").parquet(f"{staged}/run={run}/batch=0")
     fs, target = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     if fs.exists(target):
@@ -63,7 +123,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
             raise RuntimeError(f"could not move {path} aside")
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
         raise RuntimeError(f"could not move the new version into {path}")
-    return spark.read.parquet(path)
+    return read(spark, path)
 
 
 def check_store_schema(schema: T.StructType) -> None:
@@ -82,7 +142,7 @@ def check_store_schema(schema: T.StructType) -> None:
 
 def scan_store(spark: SparkSession, path: str) -> DataFrame:
     """The trainer's read: the store with its own schema, checked, in store order."""
-    df = spark.read.parquet(path)
+    df = read(spark, path)
     check_store_schema(df.schema)
     return df.select(*STORE_COLUMNS)
 

@@ -2,9 +2,9 @@
 
 The file source lists the landing folder on every trigger and records the
 files it has taken in the checkpoint, so a restart resumes after the last
-committed batch and never re-reads a file. The Parquet file sink commits each
-batch through its own log, so readers of the store never see a half-written
-batch. Repeated documents inside the data are kept: they are distinct landed
+committed batch and never re-reads a file. Each batch has its own folder in
+the store, as batch jobs have: a replayed batch replaces its own rows, and
+streams and batch jobs can feed one store. Repeated documents inside the data are kept: they are distinct landed
 documents.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerostat.operators import flatten as fl
 from aerostat.schemas import STORE_COLUMNS
-from aerostat.sources import landing
+from aerostat.sources import landing, store
 
 
 def observation_stream(spark: SparkSession, landing_root: str,
@@ -31,8 +31,10 @@ def start_ingest(spark: SparkSession, landing_root: str, store_path: str, checkp
                  processing_time: str = "10 seconds",
                  max_file_age: str | None = None) -> StreamingQuery:
     """Start the ingest query; ``available_now`` drains what has landed and stops."""
-    writer = (observation_stream(spark, landing_root, max_files_per_trigger, max_file_age).writeStream
-              .format("parquet").outputMode("append")
-              .option("path", store_path).option("checkpointLocation", checkpoint))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, store_path, store.stream_run(spark, checkpoint), batch_id)
+
+    rows = observation_stream(spark, landing_root, max_files_per_trigger, max_file_age)
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

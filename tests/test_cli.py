@@ -1,4 +1,5 @@
 from aerostat.__main__ import jobs, main
+from aerostat.streaming.state import read_latest_state
 
 
 def test_jobs_cover_the_plans():
@@ -32,4 +33,4 @@ def test_serve_once_drains_the_landing_folder(spark, tmp_path):
     work = scratch_path(spark, "service")
     assert main(["serve", "--landing", str(tmp_path), "--model", model_path, "--work", work, "--once"]) == 0
     assert spark.read.parquet(f"{work}/observations").count() == 2
-    assert spark.read.parquet(f"{work}/latest_state").count() == 1
+    assert read_latest_state(spark, f"{work}/latest_state").count() == 1

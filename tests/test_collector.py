@@ -39,7 +39,7 @@ def test_dedupe_store_replaces_in_place(spark, odd_dir):
     store_path = scratch_path(spark, "store")
     spark.read.parquet(f"{odd_dir}/observations.parquet").write.parquet(store_path)
     assert_same(c.dedupe_store(spark, store_path), duck(odd_dir), c.DEDUPE_OBSERVATIONS_SQL)
-    assert_same(spark.read.parquet(store_path), duck(odd_dir), c.DEDUPE_OBSERVATIONS_SQL)
+    assert_same(store.read(spark, store_path), duck(odd_dir), c.DEDUPE_OBSERVATIONS_SQL)
 
 
 def test_day_partitions_prune(spark, sf_small):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aerostat.config import scratch_path
 from aerostat.plans import collector
 from aerostat.sources import landing
-from aerostat.streaming import ingest
+from aerostat.streaming import ingest, state
 
 
 def _doc(sid, temp=21.5, ts=1704067215):
@@ -136,13 +136,11 @@ def test_service_runs_all_three_streams(spark):
     await_all(start_service(spark, root, model_path, paths, available_now=True))
     assert sorted(r.snapshot_id for r in spark.read.parquet(paths.store).collect()) == [1, 2]
     assert sorted(r.snapshot_id for r in read_history(spark, paths.history).collect()) == [1, 2]
-    latest = spark.read.parquet(paths.latest).collect()
+    latest = state.read_latest_state(spark, paths.latest).collect()
     assert [(r.station_id, r.snapshot_id) for r in latest] == [(7, 2)]
 
 
 def test_late_reading_never_replaces_a_newer_state(spark):
-    from aerostat.streaming import state
-
     root = tempfile.mkdtemp(prefix="aerostat-late-")
     land = os.path.join(root, "landing")
     os.makedirs(land)
@@ -153,12 +151,12 @@ def test_late_reading_never_replaces_a_newer_state(spark):
     with open(os.path.join(land, "snap_1_00.json"), "w") as fh:
         fh.write(_doc(10, temp=10.0, ts=1704060000) + "\n")
     state.start_latest_state(spark, root, table, ckpt).awaitTermination()
-    rows = spark.read.parquet(table).collect()
+    rows = state.read_latest_state(spark, table).collect()
     assert [(r.station_id, r.snapshot_id, r.temp) for r in rows] == [(7, 20, 30.0)]
     with open(os.path.join(land, "snap_3_00.json"), "w") as fh:
         fh.write(_doc(30, temp=40.0, ts=1704080000) + "\n")
     state.start_latest_state(spark, root, table, ckpt).awaitTermination()
-    rows = spark.read.parquet(table).collect()
+    rows = state.read_latest_state(spark, table).collect()
     assert [(r.station_id, r.snapshot_id, r.temp) for r in rows] == [(7, 30, 40.0)]
 
 

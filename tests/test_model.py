@@ -52,14 +52,6 @@ def test_holdout_beats_mean(spark, sf_small):
     assert row.test_rmse < row.baseline_rmse
 
 
-def test_starter_models_bounded(spark, odd_dir):
-    df = t.train_starter_models(spark, odd_dir)
-    obs = spark.read.parquet(f"{odd_dir}/observations.parquet").filter("station_id is not null")
-    assert df.count() == obs.select("station_id").distinct().count()
-    assert df.filter((F.col("pred_first") < 0) | (F.col("pred_first") > 5)).count() == 0
-    assert df.filter((F.col("num_trees") != 20) | (F.col("max_depth") != 5)).count() == 0
-
-
 def test_score_without_model(spark, odd_dir):
     df = t.score_without_model(spark, odd_dir)
     assert df.count() == first_reading(spark, odd_dir).count()
