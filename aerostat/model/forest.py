@@ -38,7 +38,6 @@ FEATURES_COL = "features"
 NODE_STATS_MB = 1024
 # Prefix of the model-input copies of the features.
 MODEL_INPUT_PREFIX = "_mi_"
-_MODEL_INPUTS = [MODEL_INPUT_PREFIX + c for c in FEATURES]
 
 
 def assembler(input_cols: list[str] | None = None) -> VectorAssembler:
@@ -46,7 +45,7 @@ def assembler(input_cols: list[str] | None = None) -> VectorAssembler:
     return VectorAssembler(inputCols=input_cols or FEATURES, outputCol=FEATURES_COL, handleInvalid="error")
 
 
-def finite_inputs() -> SQLTransformer:
+def finite_inputs(features: list[str] = FEATURES) -> SQLTransformer:
     """Model inputs with infinities moved to the largest finite doubles.
 
     Spark's tree models refuse infinite feature values, yet stored readings
@@ -59,7 +58,7 @@ def finite_inputs() -> SQLTransformer:
     cols = ", ".join(
         f"CASE WHEN {c} = double('inf') THEN 1.7976931348623157E308 "
         f"WHEN {c} = double('-inf') THEN -1.7976931348623157E308 ELSE CAST({c} AS DOUBLE) END "
-        f"AS {MODEL_INPUT_PREFIX}{c}" for c in FEATURES)
+        f"AS {MODEL_INPUT_PREFIX}{c}" for c in features)
     return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
 
 
@@ -78,23 +77,24 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = S
     )
 
 
-def pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Pipeline:
+def pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
+             features: list[str] = FEATURES) -> Pipeline:
     """Finite model inputs, feature packing and the forest, saved and loaded as one model."""
-    return Pipeline(stages=[finite_inputs(), assembler(_MODEL_INPUTS), forest(num_trees, max_depth, seed)])
+    return Pipeline(stages=[finite_inputs(features), assembler([MODEL_INPUT_PREFIX + c for c in features]), forest(num_trees, max_depth, seed)])
 
 
 def fit(observations: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-        seed: int = SEED) -> PipelineModel:
+        seed: int = SEED, features: list[str] = FEATURES) -> PipelineModel:
     """Fit the pipeline on every given row (no holdout).
 
     Rows are drawn for each tree by partition, so they are first dealt by
     their content into sorted partitions, whose number follows the number of
     rows: the same rows and seed give the same forest on any cluster.
     """
-    train = observations.select(*FEATURES, F.col(LABEL).cast("double").alias(LABEL))
+    train = observations.select(*features, F.col(LABEL).cast("double").alias(LABEL))
     partitions = max(FIT_PARTITIONS, -(-train.count() // FIT_ROWS))
     dealt = train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
-    return pipeline(num_trees, max_depth, seed).fit(dealt)
+    return pipeline(num_trees, max_depth, seed, features).fit(dealt)
 
 
 def assembled_features(observations: DataFrame) -> Column:
@@ -129,7 +129,8 @@ def predict(model: PipelineModel | None, df: DataFrame, out: str = "pred_aqi") -
     if model is None:
         return df.withColumn(out, F.lit(None).cast("double"))
     scored = model.transform(df)
-    return scored.withColumnRenamed("prediction", out).drop(FEATURES_COL, *_MODEL_INPUTS)
+    inputs = [c for c in scored.columns if c.startswith(MODEL_INPUT_PREFIX)]
+    return scored.withColumnRenamed("prediction", out).drop(FEATURES_COL, *inputs)
 
 
 # Layout of the saved pipeline; part of the default model location, so a

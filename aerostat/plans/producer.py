@@ -139,6 +139,11 @@ def land_snapshots(spark: SparkSession, data_dir: str, landing_dir: str | None =
     return rows
 
 
+def land_legacy_snapshots(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Prototype producer job: land each pair of responses as a legacy document, without a poll time."""
+    return land_snapshots(spark, data_dir, landing_dir, stamped=False).drop("timestamp")
+
+
 def parse_weather_frame(responses: DataFrame) -> DataFrame:
     """Status-200 weather bodies parsed permissively against the declared fields."""
     ok = responses.filter((F.col("weather_status") == 200) & F.col("weather_body").isNotNull())
@@ -272,3 +277,7 @@ SELECT response_id, station_id,
        || {_guarded_sql('weather')} || ', "air": ' || {_guarded_sql('air')} || '}}' AS snapshot
 FROM responses
 """
+
+LAND_LEGACY_SNAPSHOTS_SQL = f"""
+SELECT response_id, station_id, {_guarded_sql('weather')} AS weather, {_guarded_sql('air')} AS air FROM responses
+"""

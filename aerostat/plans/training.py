@@ -277,6 +277,16 @@ def train_first_score_last_landed(spark: SparkSession, landing_root: str) -> Dat
                                  landing.read_snapshots(spark, landing_root, files=[bounds["last"]]))
 
 
+def fill_missing_predictions(spark: SparkSession, history_path: str, model: PipelineModel) -> DataFrame:
+    """Replace the history by one whose missing predictions and forecasts come from ``model``; nothing else changes."""
+    stored = store.read(spark, history_path).select(*HISTORY_COLUMNS)
+    held = stored.withColumnsRenamed({"pred_aqi": "stored_pred", "forecast_10min": "stored_forecast"})
+    scored = score_with_forecast(model, held)
+    filled = scored.withColumn("pred_aqi", F.coalesce("stored_pred", "pred_aqi")).withColumn(
+        "forecast_10min", F.coalesce("stored_forecast", "forecast_10min"))
+    return store.replace_table(spark, filled.select(*HISTORY_COLUMNS), history_path)
+
+
 def append_history(spark: SparkSession, history_path: str, scored: DataFrame) -> DataFrame:
     """Append scored readings to the history as records; duplicates are kept.
 

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["snapshots", "landed_files", "responses", "observations", "history", "documents"]
+TABLES = ["snapshots", "landed_files", "responses", "observations", "history", "model_history", "polls", "documents"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
