@@ -11,7 +11,7 @@ from __future__ import annotations
 import codecs
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
 NEVER = np.iinfo(np.int32).max
 # Text (or four times the ids) handled at a time, to bound a task's memory; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 @dataclass
@@ -243,35 +243,45 @@ def decode_ids(table: PieceTable, ids: pa.Array) -> pa.Array:
                      for a, b, skip in zip(ends[:-1].tolist(), ends[1:].tolist(), first.tolist())], pa.string())
 
 
-def _converted(documents: DataFrame, source: str, target: str, kind: T.DataType, convert) -> DataFrame:
-    """``documents`` with the column ``target`` made from ``source``, a slice of a batch at a time."""
-    kept = [f for f in documents.schema if f.name.lower() != target.lower()]
-    schema = T.StructType([*kept, T.StructField(target, kind)])
+def _converted(documents: DataFrame, *steps: tuple[str, str, T.DataType, Callable[[pa.Array], pa.Array]]) -> DataFrame:
+    """``documents`` with a column for each step (source, target, type, function), in one pass over slices of the batches."""
+    targets = {target.lower() for _, target, _, _ in steps}
+    kept = [f for f in documents.schema if f.name.lower() not in targets]
+    schema = T.StructType([*kept, *(T.StructField(target, kind) for _, target, kind, _ in steps)])
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, source, SLICE_BYTES):
-                columns = [part[f.name] for f in kept]
-                yield pa.record_batch([*columns, convert(part[source])], [*(f.name for f in kept), target])
+            for part in slices(batch, steps[0][0], SLICE_BYTES):
+                columns = {name: part[name] for name in batch.schema.names}
+                for source, target, _, convert in steps:
+                    columns[target] = convert(columns[source])
+                yield pa.record_batch([columns[name] for name in schema.names], schema.names)
 
     return documents.mapInArrow(convert_batches, schema)
 
 
+def _encoding(table: PieceTable) -> tuple:
+    return "text", "ids", T.ArrayType(T.IntegerType()), lambda texts: encode_texts(table, texts)
+
+
+def _decoding(table: PieceTable) -> tuple:
+    return "ids", "decoded", T.StringType(), lambda ids: decode_ids(table, ids)
+
+
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
     """``documents`` with ``ids``, the SentencePiece ids of ``text`` without begin and end; none for a null text."""
-    table = load_pieces(model_file)
-    return _converted(documents, "text", "ids", T.ArrayType(T.IntegerType()), lambda x: encode_texts(table, x))
+    return _converted(documents, _encoding(load_pieces(model_file)))
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text that ``ids`` stand for; empty for null."""
-    table = load_pieces(model_file)
-    return _converted(encoded, "ids", "decoded", T.StringType(), lambda x: decode_ids(table, x))
+    return _converted(encoded, _decoding(load_pieces(model_file)))
 
 
 def encoding_digest(documents: DataFrame, model_file: str, keep_ids: bool = False) -> DataFrame:
     """Per document the number of ids and SHA-256 digests of the ids and of the decoded text; on demand also the ids."""
-    coded = decode(encode(documents.select("doc_id", "text"), model_file).drop("text"), model_file)
+    table = load_pieces(model_file)
+    coded = _converted(documents.select("doc_id", "text"), _encoding(table), _decoding(table))
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), *(["ids"] if keep_ids else []))

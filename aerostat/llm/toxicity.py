@@ -26,12 +26,12 @@ WINDOW, STRIDE = 128, 96
 HIDDEN, INPUT, BUCKETS, GRAM = 8, 3, 1 << 16, 5
 THRESHOLD = 0.7
 # Training reads at most this many labelled texts of either class, of at most this many characters each.
-SAMPLE_PER_CLASS, SAMPLE_CHARS = 3000, 6000
+SAMPLE_PER_CLASS, SAMPLE_CHARS = 2000, 6000
 # What a word says counts in full only if many more texts than this hold it.
 DOUBT = 10
 STEPS, BATCH, RATE = 300, 64, 0.02
 # Bytes of text handled at a time, and windows read side by side, to bound a task's memory.
-SLICE_BYTES, BLOCK = 4 << 20, 1024
+SLICE_BYTES, BLOCK = 2 << 20, 1024
 
 Weights = dict[str, np.ndarray]
 
@@ -95,7 +95,8 @@ def read_words(texts: pa.Array) -> Words:
 def toxic_share(words: Words, labels: np.ndarray) -> Weights:
     """By bucket of words and of character sequences: the log of the toxic share of the texts that hold it, over that of all."""
     window, place = np.nonzero(words.windows >= 0)
-    pairs = np.unique(np.stack([words.windows[window, place], words.text[window]]), axis=1)
+    n = len(labels)
+    pairs = np.divmod(np.unique(words.windows[window, place] * n + words.text[window]), n)
     base, owner = labels.mean(), np.repeat(np.arange(len(words.n_grams)), words.n_grams)
     texts = np.bincount(pairs[0], minlength=len(words.n_grams))
     toxic = np.bincount(pairs[0], weights=labels[pairs[1]], minlength=len(words.n_grams))
