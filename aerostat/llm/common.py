@@ -58,7 +58,7 @@ def sized_for_join(table: DataFrame, row_bytes: int) -> DataFrame:
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batch in slices of at most ``max_bytes`` of one text or integer-list column; a larger row comes alone."""
     values = batch[column]
-    sizes = pc.binary_length(values) if pa.types.is_string(values.type) else pc.multiply(pc.list_value_length(values), 4)
+    sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
     total = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(batch):
