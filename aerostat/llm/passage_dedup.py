@@ -9,6 +9,7 @@ arrays over the rest tell which strings a smaller document id has too.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from aerostat.llm.common import slices, text_or_empty, written
 from aerostat.llm.suffix_groups import suffix_array
 from aerostat.sources.tables import read_table
 
-MIN_BYTES, ANCHOR = 50, 16
+MIN_BYTES, ANCHOR = 50, 24
 SLICE_BYTES = 2 << 20
 # Bits of the filter that finds shared anchors again. Once it is full, more pieces are compared, with the same result.
 FILTER_BITS = 26
@@ -32,9 +33,11 @@ PIECES_PER_GROUP = 500
 def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of strings with one anchor: first and last start, and the anchor. ``ends``: where each text ends in ``data``."""
     keys = data.astype(np.uint64) + np.uint64(1)
-    for width in (1, 2, 4, 8):
-        mixed = (keys[width:] ^ (keys[width:] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        keys = keys[:-width] * np.uint64(0x9E3779B97F4A7C15) + mixed
+    width = 1
+    while width < ANCHOR:  # hashes of two overlapping or adjacent sequences make that of a longer one
+        step = min(width, ANCHOR - width)
+        mixed = (keys[step:] ^ (keys[step:] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        keys, width = keys[:-step] * np.uint64(0x9E3779B97F4A7C15) + mixed, width + step
     keys ^= keys >> np.uint64(32)
     reach, width = MIN_BYTES - ANCHOR + 1, 1
     while 2 * width <= reach:
@@ -141,9 +144,14 @@ def _judged(pieces: DataFrame) -> DataFrame:
     kind = T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "piece_hash", "first", "last", "holder")])
 
     def judge(group: pa.Table) -> pa.Table:
-        rows = []
-        found = first_holders(group["piece"].to_pylist(), group["holder"].to_pylist())
-        for anchor, piece_hash, holders in zip(group["anchor"].to_pylist(), group["piece_hash"].to_pylist(), found):
+        anchors, pieces, holders_, hashes = (group[c].to_pylist() for c in ("anchor", "piece", "holder", "piece_hash"))
+        times = Counter(anchors)
+        # A piece alone under its anchor shares its strings with its own copies only.
+        rows = [(a, h, 0, len(p) - MIN_BYTES, d) for a, p, d, h in zip(anchors, pieces, holders_, hashes) if times[a] == 1]
+        rest = [i for i, a in enumerate(anchors) if times[a] > 1]
+        found = first_holders([pieces[i] for i in rest], [holders_[i] for i in rest])
+        for i, holders in zip(rest, found):
+            anchor, piece_hash = anchors[i], hashes[i]
             start = 0
             for at in range(1, len(holders) + 1):
                 if at == len(holders) or holders[at] != holders[start]:
