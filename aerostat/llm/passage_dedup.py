@@ -74,16 +74,16 @@ def _shared_anchors(texts: DataFrame) -> np.ndarray:
                 owner = part["doc_id"].to_numpy()[np.searchsorted(ends, first, "right")]
                 order = np.lexsort((owner, anchor))
                 anchor, owner = anchor[order], owner[order]
-                new = np.r_[True, anchor[1:] != anchor[:-1]][:len(anchor)]
-                last = np.r_[new[1:], True][:len(anchor)]
-                yield pa.record_batch([pa.array(anchor[new].view(np.int64)), pa.array(owner[new]), pa.array(owner[last])],
-                                      ["anchor", "low", "high"])
+                # Of one anchor, the smallest and largest document here tell whether it is shared.
+                change = anchor[1:] != anchor[:-1]
+                ends_ = (np.r_[True, change] | np.r_[change, True])[:len(anchor)]
+                yield pa.record_batch([pa.array(anchor[ends_].view(np.int64)), pa.array(owner[ends_])], ["anchor", "doc_id"])
 
-    held = texts.mapInArrow(listed, "anchor long, low long, high long")
-    shared = held.groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
+    held = texts.mapInArrow(listed, "anchor long, doc_id long")
+    shared = held.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     bits = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(anchor & 63 AS int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 AS int))")).alias("bits")).toArrow()
     words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     words[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return words

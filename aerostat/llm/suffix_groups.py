@@ -10,14 +10,12 @@ theirs. A last pass emits the order within the groups.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 
 def _settle_groups(text: list[int]) -> tuple[list[int], list[int]]:
     """Each suffix's group, named by the group's first place in the suffix array, and its previous smaller suffix."""
     n = len(text)
     order = sorted(range(n), key=text.__getitem__)
-    place, group, size, previous = [0] * n, [0] * n, {}, [-1] * n
+    place, group, size, previous = [0] * n, [0] * n, [0] * n, [-1] * n
     first = 0
     for at, suffix in enumerate(order):
         if text[suffix] != text[order[first]]:
@@ -26,28 +24,38 @@ def _settle_groups(text: list[int]) -> tuple[list[int], list[int]]:
     end = n
     while end > 0:
         settled = group[order[end - 1]]
-        followed: dict[int, int] = defaultdict(int)
-        for suffix in sorted(order[settled:end]):
+        if end - settled == 1:
+            suffix = order[settled]
             before = suffix - 1
             while before >= 0 and group[before] >= settled:
                 before = previous[before]
             previous[suffix] = before
-            if before >= 0:
-                followed[before] += 1
-        # Suffixes continued by more members of the group are greater, so they leave for the upper end first.
-        moving: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for suffix, times in followed.items():
-            moving[times, group[suffix]].append(suffix)
-        for (_, old), suffixes in sorted(moving.items(), reverse=True) if len(moving) > 1 else moving.items():
+            moving = [(group[before], [before])] if before >= 0 else []
+        else:
+            followed: dict[int, int] = {}
+            for suffix in sorted(order[settled:end]):
+                before = suffix - 1
+                while before >= 0 and group[before] >= settled:
+                    before = previous[before]
+                previous[suffix] = before
+                followed[before] = followed.get(before, 0) + 1
+            followed.pop(-1, None)
+            # Suffixes continued by more members of the group are greater, so they leave for the upper end first.
+            leaving: dict[tuple[int, int], list[int]] = {}
+            for suffix, times in followed.items():
+                leaving.setdefault((-times, group[suffix]), []).append(suffix)
+            moving = [(old, leaving[times, old]) for times, old in (sorted(leaving) if len(leaving) > 1 else leaving)]
+        for old, suffixes in moving:
+            if size[old] == len(suffixes):
+                continue  # the whole group goes on as it is
             size[old] -= len(suffixes)
             new = old + size[old]
+            size[new] = len(suffixes)
             for at, suffix in enumerate(suffixes, new):
                 other, there = order[at], place[suffix]
                 order[there], place[other] = other, there
                 order[at], place[suffix] = suffix, at
-            for suffix in suffixes:
                 group[suffix] = new
-            size[new] = len(suffixes)
         end = settled
     return group, previous
 
