@@ -22,10 +22,20 @@ import sys
 from collections.abc import Callable
 
 from aerostat.config import build_session
-from aerostat.plans import collector, dashboard, files, monitoring, observations, producer, training
+from aerostat.plans import (
+    collector,
+    dashboard,
+    files,
+    monitoring,
+    observations,
+    producer,
+    reconciliation,
+    training,
+    verification,
+)
 from aerostat.streaming.service import ServicePaths, await_all, start_service
 
-_MODULES = (collector, files, producer, monitoring, dashboard, observations, training)
+_MODULES = (collector, files, producer, monitoring, dashboard, observations, training, verification, reconciliation)
 
 
 def jobs() -> dict[str, Callable]:
