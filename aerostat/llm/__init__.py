@@ -1 +1,8 @@
 """Operators that clean, deduplicate, filter and shard text corpora for language-model training."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
