@@ -1,9 +1,10 @@
 """Find benchmark questions in documents, also those asked again with other numbers, names or units.
 
 Texts become templates: numbers, names and units give way to typed
-placeholders. Documents and benchmark items meet on hashes of template
-windows. A copy must fill the placeholders consistently: one value of the item
-always stands for one value of the document.
+placeholders. Documents and benchmark items meet on hashes of windows, as
+written and as templates. A copy may fill in any numbers and units, as equal
+ones in a question often mean different things, but one name of the item
+stands for one name of the document.
 """
 
 from __future__ import annotations
@@ -40,26 +41,34 @@ def _template(plain: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``key, at, window, said``: each window's place, the hash of its template and the words said there.
+    """``key, at, window, said, names, literal`` for each hash of a window: that of its words, and that of its template if it differs.
 
-    A text shorter than a window has none.
+    ``at`` is the window's place and ``said`` its words; ``names`` has null for
+    words that are no names, and ``literal`` tells whether the template still
+    holds a word. A text shorter than a window has none.
     """
     plain = texts.select(key, _plain(text_or_empty(F.col("text"))).alias("plain"))
-    split = plain.select(key, words(F.col("plain")).alias("said"), words(_template(F.col("plain"))).alias("template"))
+    split = plain.select(key, words(F.translate("plain", "\u0001", "")).alias("said"), words(_template(F.col("plain"))).alias("template"))
     last = F.size("template") - window_words
     places = F.when(last >= 0, F.sequence(F.lit(0), last))
-    window = F.xxhash64(*(F.get("template", F.col("at") + k) for k in range(window_words)))
-    return split.select(key, "said", "template", F.explode(places).alias("at")).select(
-        key, "at", window.alias("window"), F.slice("said", F.col("at") + 1, F.lit(window_words)).alias("said"))
+    hashed = lambda column: F.xxhash64(*(F.get(column, F.col("at") + k) for k in range(window_words)))
+    part = lambda column: F.slice(column, F.col("at") + 1, F.lit(window_words))
+    windows = split.select(key, "said", "template", F.explode(places).alias("at"))
+    found = windows.select(key, "at", "said", "template", F.explode(F.array_distinct(F.array(hashed("said"), hashed("template")))).alias("window"))
+    return found.select(key, "at", "window", part("said").alias("said"), part("template").alias("template")).select(
+        key, "at", "window", "said", F.transform("template", lambda word, k: F.when(word == "#p", F.get("said", k))).alias("names"),
+        F.exists("template", lambda word: ~word.contains("#")).alias("literal"))
 
 
-def _slots(texts: DataFrame, key: str, window_words: int) -> DataFrame:
-    """``template_windows`` of the benchmark, with null for the words of ``said`` that are no placeholder's."""
-    plain = _plain(text_or_empty(F.col("text")))
-    templates = texts.select(key, words(_template(plain)).alias("template"))
-    windows = template_windows(texts, key, window_words).join(templates, key)
-    slots = F.transform("said", lambda word, k: F.when(F.get("template", F.col("at") + k).contains("#"), word))
-    return windows.select(key, "at", "window", slots.alias("slots"))
+def _prevailing(pairs: Column) -> Column:
+    """For each name of the item, the word that stands for it at most places; of equally frequent ones, the first."""
+    def entry(name: Column) -> Column:
+        own = F.filter(pairs, lambda x: x["item"] == name)
+        votes = F.transform(own, lambda x: F.struct(
+            F.size(F.filter(own, lambda y: y["document"] == x["document"])).alias("n"), (-x["place"]).alias("first"), x["document"].alias("document")))
+        return F.struct(name.alias("key"), F.array_max(votes)["document"].alias("value"))
+
+    return F.map_from_entries(F.transform(F.array_distinct(F.transform(pairs, lambda x: x["item"])), entry))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
@@ -67,32 +76,36 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window_words: int = W
     """``doc_id, item_id, share, reworded`` of every document that holds a benchmark item.
 
     ``share`` is the part of the item's windows found in the document, at least
-    ``min_share``; ``reworded`` tells whether numbers, names or units differ.
-    Windows count only where the placeholders' values map one to one. Windows
-    that stand at the same distance in both texts are judged together, so two
-    copies with other values don't contradict each other. Rows without an id
-    or text match nothing, and so do items of fewer words than a window. Rows
-    that repeat an id count as one text.
+    ``min_share``; ``reworded`` tells whether some are found only with other
+    numbers, names or units. Windows with the item's own words always count.
+    Others count unless they contradict what mostly stands for a name, or no
+    window beside them has more than placeholders. Windows that stand at the
+    same distance in both texts are judged together, so two copies with other
+    values don't contradict each other. Rows without an id or text match
+    nothing, and so do items of fewer words than a window. Rows that repeat an
+    id count as one text.
     """
-    items = written(_slots(benchmark.select("item_id", "text").filter("item_id IS NOT NULL").dropDuplicates(["item_id"]),
-                           "item_id", window_words), "benchmark-windows")
+    items = written(template_windows(benchmark.select("item_id", "text").filter("item_id IS NOT NULL").dropDuplicates(["item_id"]),
+                                     "item_id", window_words).withColumnRenamed("said", "asked"), "benchmark-windows")
     own = template_windows(documents.select("doc_id", "text").filter("doc_id IS NOT NULL"), "doc_id", window_words)
     # Only the hashes go to every executor; the few windows that they let through then meet the items.
     known = sized_for_join(written(items.select("window").distinct(), "window-hashes"), row_bytes=16)
-    met = own.withColumnRenamed("at", "doc_at").join(known, "window", "left_semi").join(items, "window")
-    filled = F.filter(F.transform(F.arrays_zip("slots", "said"), lambda x: F.struct(
-        x["slots"].alias("item"), x["said"].alias("document"))), lambda x: x["item"].isNotNull())
-    aligned = met.select("doc_id", "item_id", "at", (F.col("doc_at") - F.col("at")).alias("distance"), filled.alias("filled"))
-    stretches = aligned.groupBy("doc_id", "item_id", "distance").agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled"))
-    values = lambda side: F.size(F.array_distinct(F.transform("filled", lambda x: x[side])))
-    consistent = stretches.filter((values("item") == F.size("filled")) & (values("document") == F.size("filled")))
-    differs = F.exists("filled", lambda x: x["item"] != x["document"])
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    found = consistent.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_found"), F.max(differs).alias("reworded"))
-    return (found.join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows"))
-            .filter(F.col("share") >= min_share).select("doc_id", "item_id", "share", "reworded"))
+    met = own.select("doc_id", F.col("at").alias("doc_at"), "window", "said").join(known, "window", "left_semi").join(items, "window")
+    pairs = F.filter(F.transform("names", lambda name, k: F.struct(
+        (F.col("at") + k).alias("place"), name.alias("item"), F.get("said", k).alias("document"))), lambda x: x["item"].isNotNull())
+    aligned = met.select("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("distance"), "literal", F.struct(
+        "at", (F.col("said") == F.col("asked")).alias("verbatim"), pairs.alias("pairs")).alias("met"))
+    stretches = aligned.groupBy("doc_id", "item_id", "distance").agg(F.collect_set("met").alias("met"), F.max("literal").alias("literal"))
+    named = stretches.withColumn("pairs", F.array_distinct(F.flatten("met.pairs"))).withColumn("prevailing", _prevailing(F.col("pairs")))
+    fits = lambda x: F.forall(x["pairs"], lambda pair: F.col("prevailing")[pair["item"]] == pair["document"])
+    places = lambda rule: F.transform(F.filter("met", rule), lambda x: x["at"])
+    distinct = lambda column: F.size(F.array_distinct(F.flatten(F.collect_set(column))))
+    found = named.select("doc_id", "item_id", places(lambda x: x["verbatim"]).alias("verbatim"),
+                         places(lambda x: x["verbatim"] | (F.col("literal") & fits(x))).alias("places"))
+    counted = found.groupBy("doc_id", "item_id").agg(distinct("places").alias("n_found"), distinct("verbatim").alias("n_verbatim"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
+    return (counted.join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows")).filter(F.col("share") >= min_share)
+            .select("doc_id", "item_id", "share", (F.col("n_found") > F.col("n_verbatim")).alias("reworded")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -24,6 +24,17 @@ def test_reworded_questions(spark):
     assert leaks(spark, rows, []) == leaks(spark, [], items) == {}
 
 
+def test_edited_and_coinciding_numbers(spark):
+    # Made-up questions. Of two equal numbers one is edited; different numbers become equal; equal ones become different.
+    item = ("a baker sells 5 loaves each morning and keeps the rest for guests who arrive late. the shop closes after 5 days "
+            "and opens again when the flour from the old mill has come. how many loaves did the baker sell before the shop was closed?")
+    short = "a farmer with 12 hens and 15 ducks buys 12 more geese at the market. how many birds are there now?"
+    rows = [(1, item.replace("5 days", "6 days"), 0), (2, short.replace("12", "9").replace("15", "9"), 0),
+            (3, short.replace("12 more", "4 more"), 0), (4, "1 2 3 4 5 6 7 8 9", 0), (5, "SOME OTHER WORDS IN CAPITALS ARE NO COPY", 0)]
+    items = [(1, item, 0), (2, short, 0), (3, "11 12 13 14 15 16 17", 0), (4, "WHICH OF THESE TOWNS IS THE LARGEST", 0)]
+    assert leaks(spark, rows, items) == {(1, 1): True, (2, 2): True, (3, 2): True}
+
+
 def test_finds_what_word_windows_find(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     windows = lambda text: [tuple((text or "").split()[i:i + 5]) for i in range(len((text or "").split()) - 4)]
