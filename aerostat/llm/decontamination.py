@@ -20,41 +20,54 @@ MIN_SHARE = 0.8
 
 # The end of a word inside a sentence, with a capitalised word to follow. \x01 marks that word until other marks are gone.
 BEFORE_NAME = "[^\\s.!?:]\\s(?=\\p{Lu})"
-NAME = "\\x01\\S*"
-OTHER_MARKS = "[^\\p{L}\\p{N}\\p{M}\\s\\x01]+"
+# Other capitalised words open a sentence or a quotation and may be names or not. \x02 marks them.
+BEFORE_OPENER = "(?<!\\S)[^\\p{L}\\p{N}\\s\\x01]*(?=\\p{Lu})"
+NAME, OPENER = "\\x01\\S*", "\\x02\\S*"
+OTHER_MARKS = "[^\\p{L}\\p{N}\\p{M}\\s\\x01\\x02]+"
 NUMBER = "\\p{N}+"
+DIGIT_WORD = "one|two|three|four|five|six|seven|eight|nine"
+NUMBER_WORD = (f"(?<!\\S)[\\x01\\x02]?(?:(?:twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety)(?:{DIGIT_WORD})?|{DIGIT_WORD}|zero|ten|eleven|"
+               "twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|hundred|thousand|million|billion)(?!\\S)")
 UNIT = ("#n\\s(mm|cm|m|km|inch|inches|ft|feet|yards?|miles?|metres?|meters?|kilometres?|kilometers?|mg|g|kg|tons?|tonnes?|oz|"
         "lbs?|grams?|kilograms?|ml|l|litres?|liters?|gallons?|ms|s|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|"
         "years?|percent|degrees?|cents?|dollars?|euros?|pounds?|usd|eur|gbp|kmh|mph|w|kw|kwh|v|hz)(?!\\S)")
 
 
 def _plain(text: Column) -> Column:
-    """Lower-case words without punctuation, where \\x01 opens a name."""
-    marked = F.regexp_replace(text, BEFORE_NAME, "$0\u0001")
+    """Lower-case words without punctuation, where \\x01 opens a name and \\x02 another capitalised word."""
+    marked = F.regexp_replace(F.regexp_replace(text, BEFORE_NAME, "$0\u0001"), BEFORE_OPENER, "$0\u0002")
     return F.lower(F.regexp_replace(marked, OTHER_MARKS, ""))
 
 
 def _template(plain: Column) -> Column:
-    """``_plain`` text with the placeholders #p (name), #n (number) and #u (unit); it has the same number of words."""
-    numbers = F.regexp_replace(F.regexp_replace(plain, NAME, "#p"), NUMBER, "#n")
+    """``_plain`` text with the placeholders #p (name), #n (number) and #u (unit); it has the same number of words.
+
+    Capitalised words that may be names keep their \\x02.
+    """
+    numbers = F.regexp_replace(F.regexp_replace(F.regexp_replace(plain, NUMBER_WORD, "#n"), NAME, "#p"), NUMBER, "#n")
     return F.regexp_replace(numbers, UNIT, "#n #u")
 
 
 def template_windows(texts: DataFrame, key: str, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``key, at, window, said, names, literal`` for each hash of a window: that of its words, and that of its template if it differs.
+    """``key, at, window, said, names, literal`` for each of a window's three hashes, some of which may be equal.
 
-    ``at`` is the window's place and ``said`` its words; ``names`` has null for
-    words that are no names, and ``literal`` tells whether the template still
+    The hashes are those of the window's words, of its template, and of the
+    template in which words that open a sentence count as names too. ``at`` is
+    the window's place and ``said`` its words; ``names`` has null for words
+    that can be no names, and ``literal`` tells whether the last template still
     holds a word. A text shorter than a window has none.
     """
     plain = texts.select(key, _plain(text_or_empty(F.col("text"))).alias("plain"))
-    split = plain.select(key, words(F.translate("plain", "\u0001", "")).alias("said"), words(_template(F.col("plain"))).alias("template"))
+    typed = plain.select(key, "plain", _template(F.col("plain")).alias("typed"))
+    split = typed.select(key, words(F.translate("plain", "\u0001\u0002", "")).alias("said"), words(F.translate("typed", "\u0002", "")).alias("inner"),
+                         words(F.regexp_replace("typed", OPENER, "#p")).alias("template"))
     last = F.size("template") - window_words
     places = F.when(last >= 0, F.sequence(F.lit(0), last))
-    hashed = lambda column: F.xxhash64(*(F.get(column, F.col("at") + k) for k in range(window_words)))
     part = lambda column: F.slice(column, F.col("at") + 1, F.lit(window_words))
-    windows = split.select(key, "said", "template", F.explode(places).alias("at"))
-    found = windows.select(key, "at", "said", "template", F.explode(F.array_distinct(F.array(hashed("said"), hashed("template")))).alias("window"))
+    # A row for each form of a text first: one short hash expression then serves all three, which Java compiles well.
+    forms = split.select(key, "said", "template", F.explode(F.array("said", "inner", "template")).alias("form"))
+    windows = forms.select(key, "said", "template", "form", F.explode(places).alias("at"))
+    found = windows.withColumn("window", F.xxhash64(*(F.get("form", F.col("at") + k) for k in range(window_words))))
     return found.select(key, "at", "window", part("said").alias("said"), part("template").alias("template")).select(
         key, "at", "window", "said", F.transform("template", lambda word, k: F.when(word == "#p", F.get("said", k))).alias("names"),
         F.exists("template", lambda word: ~word.contains("#")).alias("literal"))
@@ -86,7 +99,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window_words: int = W
     id count as one text.
     """
     items = written(template_windows(benchmark.select("item_id", "text").filter("item_id IS NOT NULL").dropDuplicates(["item_id"]),
-                                     "item_id", window_words).withColumnRenamed("said", "asked"), "benchmark-windows")
+                                     "item_id", window_words).dropDuplicates(["item_id", "at", "window"]).withColumnRenamed("said", "asked"), "benchmark-windows")
     own = template_windows(documents.select("doc_id", "text").filter("doc_id IS NOT NULL"), "doc_id", window_words)
     # Only the hashes go to every executor; the few windows that they let through then meet the items.
     known = sized_for_join(written(items.select("window").distinct(), "window-hashes"), row_bytes=16)

@@ -35,6 +35,17 @@ def test_edited_and_coinciding_numbers(spark):
     assert leaks(spark, rows, items) == {(1, 1): True, (2, 2): True, (3, 2): True}
 
 
+def test_names_that_open_sentences_and_number_words(spark):
+    # Made-up questions, asked again with other names and numbers; the last one mixes up its names.
+    asked = "{} has {} apples. {} has {} apples. How many apples do they have in total after {} days?"
+    again = "{0} buys {2} pens. {1} buys {3} pens. {0} gives all pens to {1}. {1} sells them. How many pens has {0} now?"
+    rows = [(1, asked.format("Carol", 7, "Dave", 9, 4), 0), (2, asked.format("Carol", "seven", "Dave", "Twenty-one", "four"), 0),
+            (3, "Try this: " + again.format("Erin", "Frank", 3, 8), 0), (4, "Carol has no apples. How many days are left?", 0),
+            (5, "Carol buys 3 pens. Dave buys 8 pens. Erin gives all pens to Frank. Grace sells them. How many pens has Heidi now?", 0)]
+    items = [(1, asked.format("Alice", 12, "Bob", 15, 3), 0), (2, again.format("Alice", "Bob", "five", "twelve"), 0)]
+    assert leaks(spark, rows, items) == {(1, 1): True, (2, 1): True, (3, 2): True}
+
+
 def test_finds_what_word_windows_find(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     windows = lambda text: [tuple((text or "").split()[i:i + 5]) for i in range(len((text or "").split()) - 4)]
