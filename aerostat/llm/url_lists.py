@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from aerostat.llm.common import sized_for_join, written
 
-MAX_PATH_PARTS = 3
-
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``entry, valid_from, valid_to`` from dated ``changes (entry, changed_at, listed)``.
@@ -38,15 +36,15 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         "entry", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
-def url_entries(url: Column) -> Column:
-    """All list entries that could name a URL: its host and parent domains, and the host with leading path parts."""
+def url_entries(url: Column, path_parts: int) -> Column:
+    """All list entries that could name a URL: its host and parent domains, and the host with up to ``path_parts`` leading path parts."""
     host = F.regexp_replace(F.lower(F.regexp_extract(url, "^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), "\\.$", "")
     labels = F.split(host, "\\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.lower(F.regexp_extract(url, "^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^?#]*)", 1))
     parts = F.array_remove(F.split(path, "/"), "")
-    depth = F.least(F.size(parts), F.lit(MAX_PATH_PARTS))
+    depth = F.least(F.size(parts), F.lit(path_parts))
     paths = F.transform(F.when(depth > 0, F.sequence(F.lit(1), depth)).otherwise(F.array().cast("array<int>")),
                         lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, i), "/")))
     return F.when(host != "", F.concat(domains, paths)).otherwise(F.array().cast("array<string>"))
@@ -60,8 +58,10 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     are replaced. Equal pairs of URL and time are judged once.
     """
     intervals = written(validity_intervals(changes), "list-intervals")
+    # No entry of the list is deeper than this.
+    depth = intervals.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     asked = captures.select("url", "fetched_at").dropna().distinct()
-    entries = asked.select("url", "fetched_at", F.explode(url_entries(F.col("url"))).alias("entry"))
+    entries = asked.select("url", "fetched_at", F.explode(url_entries(F.col("url"), depth)).alias("entry"))
     met = entries.join(sized_for_join(intervals, row_bytes=120), "entry").filter(
         (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
     verdicts = met.groupBy(F.col("url").alias("judged_url"), F.col("fetched_at").alias("judged_at")).agg(

@@ -15,7 +15,7 @@ def entries_of(url: str | None) -> set[str]:
     host, _, path = url.split("//", 1)[1].partition("/")
     host = host.split("@")[-1].split(":")[0].split("?")[0].lower()
     labels, parts = host.split("."), [p for p in path.split("?")[0].lower().split("/") if p]
-    return {".".join(labels[i:]) for i in range(len(labels))} | {f"{host}/{'/'.join(parts[:i])}" for i in (1, 2, 3) if i <= len(parts)}
+    return {".".join(labels[i:]) for i in range(len(labels))} | {f"{host}/{'/'.join(parts[:i])}" for i in range(1, len(parts) + 1)}
 
 
 def test_against_replay(spark):
@@ -45,6 +45,13 @@ def test_against_replay(spark):
     assert sum(r.blocked for r in found) > 50
 
 
+def test_entries_with_long_paths(spark):
+    changes = spark.createDataFrame([("a.example/1/2/3/4/5", day(0), True)], "entry string, changed_at timestamp, listed boolean")
+    urls = ["http://a.example/1/2/3/4/5", "http://a.example/1/2/3/4/5/6?q", "http://a.example/1/2/3/4", "http://a.example/1/2/3/4/55"]
+    captures = spark.createDataFrame([(u, day(1)) for u in urls], "url string, fetched_at timestamp")
+    assert {r.url for r in url_lists.judge_captures(captures, changes).collect() if r.blocked} == set(urls[:2])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "entry string, changed_at timestamp, listed boolean")
     captures = spark.createDataFrame([(1, "http://a.example", day(1))], "page_id long, url string, fetched_at timestamp")
