@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerostat.llm.common import slices, text_or_empty, written
+from aerostat.llm.common import sized_for_join, slices, text_or_empty, written
 from aerostat.llm.suffix_groups import suffix_array
 from aerostat.sources.tables import read_table
 
@@ -26,7 +26,7 @@ MIN_BYTES, ANCHOR = 50, 24
 SLICE_BYTES = 2 << 20
 # Bits of the filter that finds shared anchors again. Once it is full, more pieces are compared, with the same result.
 FILTER_BITS = 26
-# Distinct pieces compared by one suffix array, on average.
+# Distinct pieces compared by one suffix array, on average. Anchors with more are handled string by string.
 PIECES_PER_GROUP = 500
 
 
@@ -160,7 +160,16 @@ def _judged(pieces: DataFrame) -> DataFrame:
         return pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], kind.names)
 
     hashed = distinct.withColumn("piece_hash", F.xxhash64("piece")).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-    return hashed.groupBy("group").applyInArrow(judge, kind)
+    # A passage in many documents has other text around it in each, so a single anchor can have a piece of every document.
+    crowded = written(hashed.groupBy("anchor").count().filter(F.col("count") > PIECES_PER_GROUP).select("anchor"), "crowded-anchors")
+    crowded = sized_for_join(crowded, row_bytes=16)
+    strings = hashed.join(crowded, "anchor", "left_semi").select(
+        "anchor", "piece_hash", "holder", "piece", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - MIN_BYTES)).alias("at")).select(
+        "anchor", "piece_hash", "holder", "at", F.substring("piece", F.col("at") + 1, F.lit(MIN_BYTES)).alias("string"))
+    lowest = strings.groupBy("string").agg(F.min("holder").alias("holder"))
+    place = F.col("at").cast("long")
+    single = strings.drop("holder").join(lowest, "string").select("anchor", "piece_hash", place.alias("first"), place.alias("last"), "holder")
+    return hashed.join(crowded, "anchor", "left_anti").groupBy("group").applyInArrow(judge, kind).unionByName(single)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:

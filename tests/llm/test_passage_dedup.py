@@ -55,5 +55,22 @@ def test_against_lookup(spark, tmp_path):
         assert sorted(map(tuple, passage_dedup.repeated_passage_report(spark, path).collect()), key=str) == slow(rows)
 
 
+def test_passage_in_many_documents(spark, tmp_path, monkeypatch):
+    # A made-up passage between other letters in each document. No suffix array may take in a piece of every document.
+    rng, compare = random.Random(3), passage_dedup.first_holders
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = letters(90)
+    rows = [(i, letters(40) + passage + letters(40)) for i in range(120)]
+
+    def bounded(pieces: list[bytes], holders: list[int]) -> list[list[int]]:
+        assert len(pieces) < len(rows)
+        return compare(pieces, holders)
+
+    monkeypatch.setattr(passage_dedup, "PIECES_PER_GROUP", 20)
+    monkeypatch.setattr(passage_dedup, "first_holders", bounded)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(map(tuple, passage_dedup.repeated_passage_report(spark, str(tmp_path)).collect()), key=str) == slow(rows)
+
+
 def test_no_documents(spark):
     assert passage_dedup.without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
