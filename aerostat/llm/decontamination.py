@@ -64,7 +64,7 @@ def template_windows(texts: DataFrame, key: str, window_words: int = WINDOW_WORD
     last = F.size("template") - window_words
     places = F.when(last >= 0, F.sequence(F.lit(0), last))
     part = lambda column: F.slice(column, F.col("at") + 1, F.lit(window_words))
-    # A row for each form of a text first: one short hash expression then serves all three, which Java compiles well.
+    # A row for each form of a text first: one short hash expression then serves all three.
     forms = split.select(key, "said", "template", F.explode(F.array("said", "inner", "template")).alias("form"))
     windows = forms.select(key, "said", "template", "form", F.explode(places).alias("at"))
     found = windows.withColumn("window", F.xxhash64(*(F.get("form", F.col("at") + k) for k in range(window_words))))
