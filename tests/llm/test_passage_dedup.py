@@ -56,14 +56,14 @@ def test_against_lookup(spark, tmp_path):
 
 
 def test_passage_in_many_documents(spark, tmp_path, monkeypatch):
-    # A made-up passage between other letters in each document. No suffix array may take in a piece of every document.
+    # A made-up passage between other letters in each document. No suffix array may take in pieces of most documents.
     rng, compare = random.Random(3), passage_dedup.first_holders
     letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
     passage = letters(90)
     rows = [(i, letters(40) + passage + letters(40)) for i in range(120)]
 
     def bounded(pieces: list[bytes], holders: list[int]) -> list[list[int]]:
-        assert len(pieces) < len(rows)
+        assert len(pieces) < len(rows) // 2
         return compare(pieces, holders)
 
     monkeypatch.setattr(passage_dedup, "PIECES_PER_GROUP", 20)
