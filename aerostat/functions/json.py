@@ -3,8 +3,9 @@
 A body is usable when its HTTP status is 200 and its whole text is one JSON
 object. Spark's parser stops after the first value, so the text is parsed inside
 an array, with a mark behind it: other text around the object then breaks the
-array, adds elements or hides the mark. A bare ``NaN`` counts as a number, as the provider
-sometimes sends one; a bare ``Infinity`` doesn't.
+array, adds elements or hides the mark. The mark is the text's own hash, so no text
+can hold it. A bare ``NaN`` counts as a number, as the provider sometimes sends one; a
+bare ``Infinity`` or ``INF`` doesn't.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ def _col(c: Column | str) -> Column:
 def is_json_object(body: Column | str) -> Column:
     """True when the whole text parses as one JSON object; false for null."""
     b = _col(body)
-    mark = ',{"end":"1"}]'
-    elements = F.from_json(F.concat(F.lit("["), b, F.lit(mark)), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    alone = (F.size(elements) == 2) & F.get(elements, 0).isNotNull() & (F.try_element_at(F.get(elements, 1), F.lit("end")) == "1")
-    whole = alone & ~(b.contains("Inf") & F.regexp_replace(b, JSON_STRING, "").contains("Inf"))
+    mark = F.xxhash64(b).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), b, F.lit(',{"end":"'), mark, F.lit('"}]')), "array<map<string,string>>",
+                           {"allowSingleQuotes": "false"})
+    alone = (F.size(elements) == 2) & F.get(elements, 0).isNotNull() & (F.try_element_at(F.get(elements, 1), F.lit("end")) == mark)
+    infinite = F.lit("Inf|INF")
+    whole = alone & ~(F.regexp_like(b, infinite) & F.regexp_like(F.regexp_replace(b, JSON_STRING, ""), infinite))
     return F.coalesce(whole, F.lit(False))
 
 

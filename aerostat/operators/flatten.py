@@ -111,10 +111,11 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] = OBS_COLUMNS) -> Data
 
 
 def candidates(snapshots: DataFrame, clock: str = POLL_CLOCK,
-               keep: Sequence[str] = ("snapshot_id",)) -> DataFrame:
+               keep: Sequence[str] = ("snapshot_id",), number_as: str | None = None) -> DataFrame:
     """Every flattened reading before the completeness filter.
 
     Columns: ``keep``, ``pos``, the 12 observation columns, ``station_id``.
+    ``number_as`` names a further kept column with a number of each document's own.
     """
     # Lift the weather fields before exploding, so the generator carries only
     # flat columns and the list: nested-schema pruning then reads just the
@@ -124,7 +125,9 @@ def candidates(snapshots: DataFrame, clock: str = POLL_CLOCK,
         *_weather_columns(clock),
         F.col("weather.id").alias("station_id"),
         readings_array().alias("_list"),
+        *([F.monotonically_increasing_id().alias(number_as)] if number_as else []),
     )
+    keep = [*keep, *([number_as] if number_as else [])]
     exploded = flat.select(
         *keep, "time_epoch", *WEATHER_PATHS.keys(), "station_id",
         F.posexplode("_list").alias("pos", "reading"),
@@ -135,15 +138,15 @@ def candidates(snapshots: DataFrame, clock: str = POLL_CLOCK,
 
 
 def flatten(snapshots: DataFrame, clock: str = POLL_CLOCK,
-            keep: Sequence[str] = ("snapshot_id",), with_pos: bool = False) -> DataFrame:
+            keep: Sequence[str] = ("snapshot_id",), with_pos: bool = False, number_as: str | None = None) -> DataFrame:
     """Snapshots to complete observation rows: the collector's flatten.
 
     No deduplication: repeated documents give repeated rows.
     Columns: the 12 observation columns, ``station_id``, then ``keep`` (and
-    ``pos`` when asked for).
+    ``pos`` and ``number_as`` when asked for).
     """
-    rows = drop_incomplete(candidates(snapshots, clock, keep))
-    extra = ["pos"] if with_pos else []
+    rows = drop_incomplete(candidates(snapshots, clock, keep, number_as))
+    extra = (["pos"] if with_pos else []) + ([number_as] if number_as else [])
     return rows.select(*OBS_COLUMNS, "station_id", *keep, *extra)
 
 
@@ -199,8 +202,8 @@ def first_reading(snapshots: DataFrame) -> DataFrame:
     by the list position, a partial aggregate, so one row per document and
     map task is shuffled.
     """
-    own = F.when(F.col("snapshot_id").isNull(), F.monotonically_increasing_id())
-    rows = flatten(snapshots.withColumn("_own", own), keep=("snapshot_id", "file_path", "_own"), with_pos=True)
+    rows = flatten(snapshots, keep=("snapshot_id", "file_path"), with_pos=True, number_as="_own")
+    rows = rows.withColumn("_own", F.when(F.col("snapshot_id").isNull(), F.col("_own")))
     cols = ["pos", *OBS_COLUMNS, "station_id"]
     best = rows.groupBy("snapshot_id", "file_path", "_own").agg(F.min(F.struct(*cols)).alias("_r"))
     return best.select("snapshot_id", "file_path", *[F.col(f"_r.{c}").alias(c) for c in cols])

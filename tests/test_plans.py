@@ -13,8 +13,9 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_flatten_reads_only_declared_leaves(spark, sf_small):
-    plan = _plan(collector.latest_aqi_per_station(spark, sf_small))
+@pytest.mark.parametrize("fn", [collector.latest_aqi_per_station, collector.first_reading, training.score_without_model])
+def test_flatten_reads_only_declared_leaves(spark, sf_small, fn):
+    plan = _plan(fn(spark, sf_small))
     schema = plan[plan.index("ReadSchema"):]
     for unused in ("feels_like", "gust", "so2", "nh3", "message", "timezone"):
         assert unused not in schema.split("]")[0], unused
