@@ -279,12 +279,12 @@ def train_first_score_last_landed(spark: SparkSession, landing_root: str) -> Dat
 
 def fill_missing_predictions(spark: SparkSession, history_path: str, model: PipelineModel) -> DataFrame:
     """Replace the history by one whose missing predictions and forecasts come from ``model``; nothing else changes."""
-    stored = store.read(spark, history_path).select(*HISTORY_COLUMNS)
+    stored = store.read_history(spark, history_path)
     held = stored.withColumnsRenamed({"pred_aqi": "stored_pred", "forecast_10min": "stored_forecast"})
     scored = score_with_forecast(model, held)
     filled = scored.withColumn("pred_aqi", F.coalesce("stored_pred", "pred_aqi")).withColumn(
         "forecast_10min", F.coalesce("stored_forecast", "forecast_10min"))
-    return store.replace_table(spark, filled.select(*HISTORY_COLUMNS), history_path)
+    return store.replace_table(spark, filled.select(*stored.columns), history_path)
 
 
 def append_history(spark: SparkSession, history_path: str, scored: DataFrame) -> DataFrame:
@@ -295,7 +295,7 @@ def append_history(spark: SparkSession, history_path: str, scored: DataFrame) ->
     history after the append.
     """
     store.append(history_records(scored), history_path)
-    return store.read(spark, history_path).select(*HISTORY_COLUMNS)
+    return store.read_history(spark, history_path).select(*HISTORY_COLUMNS)
 
 
 ASSEMBLE_FEATURES_SQL = f"""

@@ -38,6 +38,14 @@ OBS_TYPES = {
     "co": T.DoubleType(), "no2": T.DoubleType(), "o3": T.DoubleType(),
 }
 
+# The history as readers see it: the model's id is null where the scorer didn't name its model.
+HISTORY_SCHEMA = T.StructType([
+    *(T.StructField(c, OBS_TYPES[c]) for c in OBS_COLUMNS),
+    T.StructField("pred_aqi", T.DoubleType()), T.StructField("forecast_10min", T.DoubleType()),
+    T.StructField("time", T.TimestampNTZType()), T.StructField("station_id", T.LongType()),
+    T.StructField("snapshot_id", T.LongType()), T.StructField("model_uid", T.StringType()),
+])
+
 DOUBLE_OBS = [c for c in OBS_COLUMNS if isinstance(OBS_TYPES[c], T.DoubleType)]
 
 

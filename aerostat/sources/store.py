@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerostat.functions.time import utc_day
-from aerostat.schemas import OBS_COLUMNS, OBS_TYPES, STORE_COLUMNS
+from aerostat.schemas import HISTORY_SCHEMA, OBS_COLUMNS, OBS_TYPES, STORE_COLUMNS
 
 
 def write_table(spark: SparkSession, df: DataFrame, path: str, mode: str = "errorifexists",
@@ -34,6 +35,15 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("run", "batch")
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The scored history, whichever streams and jobs wrote it.
+
+    The declared schema is used, not that of some file, so ``model_uid`` is
+    there even if few of the writers named their model.
+    """
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+
+
 def append(df: DataFrame, path: str, run: str | None = None, batch: int = 0) -> DataFrame:
     """Append rows to the table at ``path``, creating it if needed; returns the rows just written.
 
@@ -105,27 +115,47 @@ def newest_complete(spark: SparkSession, path: str) -> str:
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with the rows of ``df``, which may read that table.
+    """Replace the rows of the table at ``path`` with those of ``df``, which usually reads that table.
 
-    The new version is written completely beside the table first (the job
-    may read the old files until it ends), then the old version is moved
-    aside to ``<path>.previous-<id>`` and the new one moved into place. The
-    previous version is kept; nothing given to this function is deleted.
+    Only the batches that ``df`` read are replaced, so rows that streams or
+    jobs append meanwhile stay; if it read none of them, all batches found at
+    the start are. The new rows are written completely beside the table first,
+    then the old batches move aside to ``<path>.previous-<id>`` and the new
+    one takes their place. Nothing given to this function is deleted.
     Returns the table read back from ``path``.
     """
-    run = uuid.uuid4().hex[:12]
-    staged = f"{path.rstrip('/')}._next-{run}"
-    df.write.mode("errorifexists").parquet(f"{staged}/run={run}/batch=0")
+    jvm, run = spark.sparkContext._jvm, uuid.uuid4().hex[:12]
     fs, target = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    if fs.exists(target):
-        if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-{run}")):
-            raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
-        raise RuntimeError(f"could not move the new version into {path}")
+    root = fs.makeQualified(target).toUri().getPath().rstrip("/")
+    folders = {unquote(urlsplit(file).path).rpartition("/")[0] for file in df.inputFiles()}
+    old = {folder[len(root) + 1:] for folder in folders if f"{folder}/".startswith(f"{root}/")} or set(_batches(spark, path))
+    staged = f"{path.rstrip('/')}._next-{run}"
+    df.write.mode("errorifexists").parquet(staged)
+
+    def move(source: str, place: str) -> None:
+        source_path, place_path = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(place)
+        if not (fs.mkdirs(place_path.getParent()) and fs.rename(source_path, place_path)):
+            raise RuntimeError(f"could not move {source} to {place}")
+
+    aside = f"{path.rstrip('/')}.previous-{run}"
+    if old == {""}:  # a plain table, with its files in the folder itself
+        move(path, aside)
+    else:
+        for batch in sorted(old):
+            move(f"{path.rstrip('/')}/{batch}", f"{aside}/{batch}")
+    move(staged, f"{path.rstrip('/')}/run={run}/batch=0")
     return read(spark, path)
 
 
+def _batches(spark: SparkSession, path: str) -> list[str]:
+    """The batch folders of a table, relative to it; one empty name for a plain table and none for no table."""
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    runs = [run.getPath() for run in fs.listStatus(folder) if run.isDirectory() and run.getPath().getName().startswith("run=")]
+    return [f"{run.getName()}/{batch.getPath().getName()}" for run in runs for batch in fs.listStatus(run)] or [""]
+
+
 def check_store_schema(schema: T.StructType) -> None:
     """Fail unless the 12 flat columns exist with their declared types."""
     fields = {f.name: f.dataType for f in schema.fields}

@@ -11,6 +11,7 @@ from aerostat.config import scratch_path
 from aerostat.functions.json import is_json_object
 from aerostat.model import forest
 from aerostat.plans import collector, dashboard, producer, training
+from aerostat.schemas import FEATURES
 from aerostat.sources import landing, store
 from aerostat.streaming import ingest, scoring
 
@@ -105,8 +106,9 @@ def test_landed_responses_score_one_by_one(spark, sf_small):
 
 def test_only_whole_objects_count(spark):
     # Bodies made up for the test: whole objects, and texts that only start like one.
-    whole = ['{"a":1}', '{"a": NaN}', ' {"a":\n {"b": [1, "]"]}} ', "{}", '{"a": "Infinity {"}']
-    broken = ['{"a":1}}', '{"a":1} {"b":2}', '{"a":1} junk}', "{'a':1}", '{"a":1},{"b":2}', '{"a":1}] {}', '{"a": -Infinity}', "[]", "", None]
+    whole = ['{"a":1}', '{"a": NaN}', ' {"a":\n {"b": [1, "]"]}} ', "{}", '{"a": "Infinity {"}', '{"INF": "INF"}']
+    broken = ['{"a":1}}', '{"a":1} {"b":2}', '{"a":1} junk}', "{'a':1}", '{"a":1},{"b":2}', '{"a":1}] {}', '{"a": -Infinity}', '{"a":-INF}',
+              '{"a":+INF}', '{},{"end":"1"}] junk', "[]", "", None]
     rows = spark.createDataFrame([(b,) for b in whole + broken], "body string")
     assert [r.ok for r in rows.select(is_json_object("body").alias("ok")).collect()] == [True] * len(whole) + [False] * len(broken)
 
@@ -147,3 +149,29 @@ def test_replaced_model_is_used(spark, sf_small):
 def test_trend_joins_before_it_expands(spark, sf_small):
     plan = dashboard.aqi_trend(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Join")
+
+
+def test_rows_that_arrive_while_a_table_is_replaced_stay(spark):
+    path = scratch_path(spark, "busy")
+    store.append(spark.range(5), path)
+    store.append(spark.range(5), path)
+    planned = store.read(spark, path).distinct()
+    store.append(spark.range(5, 8), path)
+    assert sorted(r.id for r in store.replace_table(spark, planned, path).collect()) == list(range(8))
+    # Rows from elsewhere replace the whole table.
+    assert [r.id for r in store.replace_table(spark, spark.range(1), path).collect()] == [0]
+    assert store.replace_table(spark, spark.range(2), scratch_path(spark, "new")).count() == 2
+
+
+def test_history_always_names_the_model(spark, root):
+    land(root, "snap_1_00.json", document(1))
+    history, model = scratch_path(spark, "history"), scratch_path(spark, "no-model")
+    for tagged in (False, True, False):
+        scoring.start_scoring(spark, root, model, history, scratch_path(spark, "new"), tag_model=tagged).awaitTermination()
+    found = scoring.read_history(spark, history)
+    assert sorted(str(r.model_uid) for r in found.collect()) == ["None", "None", "none"]
+    rows = spark.createDataFrame([(float(i % 5 + 1),) * 10 + (i % 5 + 1,) for i in range(50)],
+                                 ", ".join(f"{c} double" for c in FEATURES) + ", aqi int")
+    filled = training.fill_missing_predictions(spark, history, forest.fit(rows, num_trees=2, max_depth=2)).collect()
+    assert len(filled) == 3 and all(r.pred_aqi == r.forecast_10min is not None for r in filled)
+    assert sorted(str(r.model_uid) for r in store.read_history(spark, history).collect()) == ["None", "None", "none"]
