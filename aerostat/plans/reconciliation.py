@@ -15,6 +15,8 @@ from aerostat.plans import collector, producer, training
 from aerostat.schemas import OBS_COLUMNS, STORE_COLUMNS
 from aerostat.sources import landing, store, tables
 
+# How old an air reading may be, in seconds, to stand in for a lost one.
+SOURCE_AGE = 3600
 
 def reconcile_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: whether it landed, in how many files, and whether with the readings that were fetched.
@@ -44,6 +46,44 @@ def reconcile_polls(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("landed", F.lit(0)).cast("long").alias("landed"), status.alias("status"))
 
 
+RECOVER_LOST_READINGS_SQL = f"""
+WITH lost AS (
+  SELECT DISTINCT snapshot_id, file_path, "timestamp" AS time_epoch, weather.main.temp AS temp, weather.main.humidity AS humidity,
+         weather.main.pressure AS pressure, weather.wind.speed AS wind_speed, weather.clouds."all" AS cloudiness, weather.id AS station_id
+  FROM snapshots WHERE coalesce(len(air.list), 0) = 0)
+SELECT l.snapshot_id, l.file_path, l.time_epoch, l.temp, l.humidity, l.pressure, l.wind_speed, l.cloudiness,
+       f.aqi, f.pm2_5, f.pm10, f.co, f.no2, f.o3, l.station_id, f.snapshot_id AS source_id
+FROM lost l JOIN ({collector.FIRST_READING_SQL}) f
+  ON f.station_id = l.station_id AND f.time_epoch BETWEEN l.time_epoch - {SOURCE_AGE} AND l.time_epoch
+WHERE l.cloudiness IS NOT NULL AND {" AND ".join(f"l.{c} IS NOT NULL AND NOT isnan(l.{c})" for c in ("temp", "humidity", "pressure", "wind_speed"))}
+QUALIFY row_number() OVER (PARTITION BY l.snapshot_id, l.file_path
+                           ORDER BY f.time_epoch DESC, f.snapshot_id DESC, f.file_path DESC) = 1
+"""
+
+
+def recover_lost_readings(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Polls without an air response, completed with their station's latest air reading of the hour before.
+
+    The rows go to a table of their own, apart from measured ones. Polls and
+    readings meet in stretches of an hour, so no task gets all of a busy
+    station's.
+    """
+    snapshots = tables.snapshots(spark, data_dir)
+    weather = fl.project_weather(snapshots.filter(F.coalesce(F.size("air.list"), F.lit(0)) <= 0), keep=("snapshot_id", "file_path"))
+    lost = fl.drop_incomplete(weather, ["time_epoch", *fl.WEATHER_PATHS]).filter("station_id IS NOT NULL").distinct()
+    hour = F.floor(F.col("time_epoch") / SOURCE_AGE)
+    asked = lost.withColumn("stretch", F.explode(F.array(hour - 1, hour)))
+    sources = fl.first_reading(snapshots).select(
+        "station_id", hour.alias("stretch"), F.struct(F.col("time_epoch"), F.col("snapshot_id"), F.col("file_path"), *fl.READING_FIELDS).alias("source"))
+    age = F.col("time_epoch") - F.col("source.time_epoch")
+    near = asked.join(sources, ["station_id", "stretch"]).filter(age.between(0, SOURCE_AGE))
+    kept = ["snapshot_id", "file_path", "time_epoch", *fl.WEATHER_PATHS, "station_id"]
+    latest = near.groupBy("snapshot_id", "file_path").agg(F.max("source").alias("source"), *[F.first(c).alias(c) for c in kept[2:]])
+    rows = latest.select(*kept[:-1], *[F.col(f"source.{c}").alias(c) for c in fl.READING_FIELDS], "station_id",
+                         F.col("source.snapshot_id").alias("source_id"))
+    return store.write_table(spark, rows, table_path or scratch_path(spark, "recovered"))
+
+
 def fetch_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all jobs in order on fetched responses: land, collect, train, score, and show each station's latest prediction."""
     root, observations, history, model = (scratch_path(spark, f"run/{name}") for name in ("landing", "store", "history", "model"))
