@@ -114,6 +114,27 @@ def newest_complete(spark: SparkSession, path: str) -> str:
     raise ValueError(f"no complete version in {path}")
 
 
+def version_path(path: str, number: int) -> str:
+    """Where a table that is kept in numbered versions has one of them."""
+    return f"{path.rstrip('/')}/version-{number:020d}"
+
+
+def version_before(spark: SparkSession, path: str, number: int) -> str | None:
+    """The last complete version below ``number``; none for a new table.
+
+    Later versions than ``number`` itself come from another run, whose table must not be continued.
+    """
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    complete = sorted(e.getPath().toString() for e in fs.listStatus(folder) if fs.exists(jvm.org.apache.hadoop.fs.Path(e.getPath(), "_SUCCESS")))
+    names = [int(version.rpartition("-")[2]) for version in complete]
+    if names and names[-1] > number:
+        raise ValueError(f"{path} belongs to another checkpoint")
+    return next((version for version, name in zip(reversed(complete), reversed(names)) if name < number), None)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the rows of the table at ``path`` with those of ``df``, which usually reads that table.
 
