@@ -26,16 +26,19 @@ from aerostat.plans import (
     collector,
     dashboard,
     files,
+    formats,
     monitoring,
     observations,
     producer,
     reconciliation,
     training,
+    trends,
+    tuning,
     verification,
 )
 from aerostat.streaming.service import ServicePaths, await_all, start_service
 
-_MODULES = (collector, files, producer, monitoring, dashboard, observations, training, verification, reconciliation)
+_MODULES = (collector, files, formats, producer, monitoring, dashboard, observations, training, trends, tuning, verification, reconciliation)
 
 
 def jobs() -> dict[str, Callable]:
