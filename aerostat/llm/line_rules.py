@@ -24,8 +24,8 @@ UNMARKED_WORDS = 25
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 SYMBOL = "[#*$%&|<>]"
-# Runs of marks that no sentence needs: "&&&", "!!", "$$$".
-MARK_RUN = "[#*$%&|<>!?=~^_+]{2,}"
+# Runs of marks behind a word that no sentence needs, such as "now&&&" and "here$$$". Headings, emphasis and operators have none.
+MARK_RUN = "[\\p{L}\\p{N}.,][#*$%&|<>=~^_+]{3,}"
 SENTENCE_MARK = "[.,;:!?\\u2026\\u3002\\uFF0C\\uFF01\\uFF1F\\u061F\\u0964]"
 SEPARATOR = "\\s[|/\\u00BB\\u203A>\\u2022\\u00B7]+(?!\\S)"
 MENU = ("(?i)^\\s*(home|menu|search|log ?in|log ?out|sign ?(in|up)|register|contact( us)?|about( us)?|next|previous|"

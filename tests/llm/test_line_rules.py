@@ -29,6 +29,14 @@ def test_counts_and_labels(spark):
         assert r.base_failed or r.doc_id not in quality or r.kept == (quality[r.doc_id] == 1)
 
 
+def test_ordinary_lines_stay(spark):
+    # Made-up lines with headings, emphasis, dialogue and code, then a very long one.
+    lines = ["## Introduction", "### More", "**Note**", "C++ is fast.", "He said what?!", "if a && b:", "x ** 2 == y", "Stop!!!", "- a point",
+             "| a | b", "word, " * 200_000 + "end."]
+    found = line_rules.clean_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert found.text.split("\n") == lines
+
+
 def test_lines_and_odd_rows(spark):
     # Made-up texts with one failing line for each rule, then nulls, blanks and repeated rows.
     good = "A plain sentence, as people write them."
