@@ -21,9 +21,10 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     Additions of a listed entry and removals of an absent one change nothing,
     and removals win over additions of the same time. Rows with nulls are
     ignored. Only rows where the list changed side take part in the pairing,
-    so daily repeats of a whole list stay cheap.
+    so daily repeats of a whole list stay cheap. Entries count in the form
+    that :func:`list_entry` gives them.
     """
-    known = changes.select(F.lower("entry").alias("entry"), "changed_at", "listed").dropna()
+    known = changes.select(list_entry(F.col("entry")).alias("entry"), "changed_at", "listed").dropna()
     moments = known.groupBy("entry", "changed_at").agg(F.min("listed").alias("listed"))
     # Within a month first, then over months: an entry with a long history is spread over many tasks.
     month = F.date_trunc("month", "changed_at")
@@ -36,18 +37,38 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         "entry", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
-def url_entries(url: Column, path_parts: int) -> Column:
-    """All list entries that could name a URL: its host and parent domains, and the host with up to ``path_parts`` leading path parts."""
-    host = F.regexp_replace(F.lower(F.regexp_extract(url, "^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), "\\.$", "")
-    labels = F.split(host, "\\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _host(url: Column) -> Column:
+    """The lower-case host, without user, port or closing dot; empty for a malformed URL."""
+    found = F.regexp_extract(url, "^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\\s]+)", 1)
+    return F.regexp_replace(F.lower(found), "\\.$", "")
+
+
+def _path_parts(url: Column) -> Column:
+    """The lower-case parts of the path, as lists don't tell cases apart."""
     path = F.lower(F.regexp_extract(url, "^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^?#]*)", 1))
-    parts = F.array_remove(F.split(path, "/"), "")
-    depth = F.least(F.size(parts), F.lit(path_parts))
-    paths = F.transform(F.when(depth > 0, F.sequence(F.lit(1), depth)).otherwise(F.array().cast("array<int>")),
-                        lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, i), "/")))
-    return F.when(host != "", F.concat(domains, paths)).otherwise(F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.trim(path), "/"), "")
+
+
+def list_entry(entry: Column) -> Column:
+    """A list's entry as ``host`` or ``host/path``, however it is written: with a scheme, port, closing slash or dot, or blanks.
+
+    Null if it names no host.
+    """
+    url = F.concat(F.lit("//"), F.regexp_replace(entry, "^\\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?", ""))
+    return F.when(_host(url) != "", F.array_join(F.concat(F.array(_host(url)), _path_parts(url)), "/"))
+
+
+def url_entries(url: Column, path_parts: int, labels: int = 1) -> Column:
+    """All list entries that could name a URL: its host and parent domains, each alone and with leading parts of the path.
+
+    No entry has more than ``path_parts`` parts of the path, or a domain of fewer than ``labels`` labels.
+    """
+    host, parts = F.split(_host(url), "\\."), _path_parts(url)
+    upto = lambda n: F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    domains = F.transform(upto(F.size(host) - labels + 1), lambda i: F.array_join(F.slice(host, i, F.size(host)), "."))
+    paths = F.transform(upto(F.least(F.size(parts), F.lit(path_parts))), lambda i: F.concat(F.lit("/"), F.array_join(F.slice(parts, F.lit(1), i), "/")))
+    both = F.flatten(F.transform(domains, lambda domain: F.transform(F.concat(F.array(F.lit("")), paths), lambda path: F.concat(domain, path))))
+    return F.when(_host(url) != "", both).otherwise(F.array().cast("array<string>"))
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -55,13 +76,15 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     Every capture comes back once. A null or malformed URL and a null fetch
     time are never blocked. Input columns named ``blocked`` or ``blocked_by``
-    are replaced. Equal pairs of URL and time are judged once.
+    are replaced. Equal pairs of URL and time are judged once. Of equally long
+    entries, the one that sorts last is named.
     """
     intervals = written(validity_intervals(changes), "list-intervals")
-    # No entry of the list is deeper than this.
-    depth = intervals.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
+    # No entry of the list is deeper than this, or has fewer labels. So most lists never ask for "com", which all captures would share.
+    depth, labels = intervals.agg(F.max(F.size(F.split("entry", "/")) - 1),
+                                  F.min(F.size(F.split(F.substring_index("entry", "/", 1), "\\.")))).first()
     asked = captures.select("url", "fetched_at").dropna().distinct()
-    entries = asked.select("url", "fetched_at", F.explode(url_entries(F.col("url"), depth)).alias("entry"))
+    entries = asked.select("url", "fetched_at", F.explode(url_entries(F.col("url"), depth or 0, labels or 1)).alias("entry"))
     met = entries.join(sized_for_join(intervals, row_bytes=120), "entry").filter(
         (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
     verdicts = met.groupBy(F.col("url").alias("judged_url"), F.col("fetched_at").alias("judged_at")).agg(

@@ -52,6 +52,18 @@ def test_entries_with_long_paths(spark):
     assert {r.url for r in url_lists.judge_captures(captures, changes).collect() if r.blocked} == set(urls[:2])
 
 
+def test_entries_as_lists_write_them(spark):
+    # Made-up entries in the forms that published lists use.
+    forms = ["a.example/ads/", " http://b.example", "c.example.", "https://D.example:443/", "e.example/X/y ", "//f.example", "10.0.0.1", "g.example:8080/z",
+             "com.example", "", "/only/path"]
+    changes = spark.createDataFrame([(f, day(0), True) for f in forms], "entry string, changed_at timestamp, listed boolean")
+    asked = {"http://a.example/ads": "a.example/ads", "http://b.example/x": "b.example", "http://www.c.example": "c.example", "http://d.example": "d.example",
+             "http://www.e.example/x/Y/z": "e.example/x/y", "http://f.example": "f.example", "http://10.0.0.1/a": "10.0.0.1",
+             "http://g.example/z": "g.example/z", "http://x.com.example": "com.example", "http://a.example/other": None, "http://example": None}
+    captures = spark.createDataFrame([(u, day(1)) for u in asked], "url string, fetched_at timestamp")
+    assert {r.url: r.blocked_by for r in url_lists.judge_captures(captures, changes).collect()} == asked
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "entry string, changed_at timestamp, listed boolean")
     captures = spark.createDataFrame([(1, "http://a.example", day(1))], "page_id long, url string, fetched_at timestamp")
