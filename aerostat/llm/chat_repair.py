@@ -27,10 +27,23 @@ ALIASES = {"human": "user", "prompter": "user", "bot": "assistant", "model": "as
 START, SYSTEM, USER, ASSISTANT = range(4)
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 MERGE, RELABEL, INSERT = 1, 2, 3
+# What the assistant said stays its own, and nobody else's words become its: an empty turn is cheaper.
+RELABEL_ASSISTANT = 4
 OPEN, CLOSE = "<|{role}|>\n", "<|end|>\n"
+# A text can't open or close turns, as its own marks are rendered in another way.
+MARK, ESCAPED_MARK = "<|", "<\\|"
+# Text handled by one task, about.
+PART_BYTES = 32 << 20
 OUT = "conv_id {id}, place long, role string, text string, action string, rendered string"
 
 
+def relabel_cost(role: int | None, to: int) -> int:
+    """What it costs to give a turn another role; unknown roles are cheap to settle."""
+    if role == to:
+        return 0
+    return RELABEL_ASSISTANT if role is not None and ASSISTANT in (role, to) else RELABEL
+
+
 def _moves(role: int | None) -> list[list[tuple[float, tuple[int, ...], bool] | None]]:
     """By state before and after one turn of ``role``: the cheapest cost, the empty turns inserted first, whether it is merged."""
     table: list[list] = [[None] * 4 for _ in range(4)]
@@ -45,11 +58,11 @@ def _moves(role: int | None) -> list[list[tuple[float, tuple[int, ...], bool] |
         for state, inserted in paths:
             cost = INSERT * len(inserted)
             for after in NEXT[state]:
-                offer(before, after, cost + RELABEL * (after != role), inserted, False)
+                offer(before, after, cost + relabel_cost(role, after), inserted, False)
                 if len(inserted) < 2:
                     paths.append((after, (*inserted, after)))
             if state != START and not inserted:
-                offer(before, state, MERGE + RELABEL * (state != role), (), True)
+                offer(before, state, MERGE + relabel_cost(role, state), (), True)
     return table
 
 
@@ -99,7 +112,7 @@ def repaired(roles: list[int | None], texts: list[str | None], before: int, afte
 
     def turn(role: int, text: str, action: str) -> tuple:
         nonlocal opened
-        rendered = CLOSE * opened + OPEN.format(role=ROLES[role - 1]) + text
+        rendered = CLOSE * opened + OPEN.format(role=ROLES[role - 1]) + text.replace(MARK, ESCAPED_MARK)
         opened = True
         return ROLES[role - 1], text, action, rendered
 
@@ -109,7 +122,7 @@ def repaired(roles: list[int | None], texts: list[str | None], before: int, afte
             yield turn(empty, "", "insert")
         changed = "relabel" if role != then else ""
         if merged:
-            yield ROLES[then - 1], text or "", "+".join(filter(None, ["merge", changed])), "\n" + (text or "")
+            yield ROLES[then - 1], text or "", "+".join(filter(None, ["merge", changed])), "\n" + (text or "").replace(MARK, ESCAPED_MARK)
         else:
             yield turn(then, text or "", changed or "keep")
         state = then
@@ -158,13 +171,16 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     all count. ``place`` orders a conversation's rows. ``action`` is keep,
     merge, relabel, merge+relabel, insert or end; the row "end" closes the
     rendered text. Unknown and null roles are relabelled. A null text counts
-    as empty. Turns without ``conv_id`` form one conversation.
+    as empty. Turns without ``conv_id`` form one conversation. ``<|`` within a
+    text is rendered as ``<\\|``.
     """
     id_type = turns.schema["conv_id"].dataType.simpleString()
     order = ["conv_id", "turn", "role", "text", "row"]
     numbered = turns.select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("row"))
+    size = turns.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
+    tasks = max(int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     # Equal rows differ by their number, so no range of turns is too large to split.
-    parts = written(numbered.repartitionByRange(*order).sortWithinPartitions(*order).select(
+    parts = written(numbered.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select(
         "conv_id", "role", "text", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")), "turns")
 
     def edge_costs(part: pa.Table) -> pa.Table:
