@@ -17,12 +17,16 @@ from aerostat.sources.tables import read_table
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
+# Items shorter than a window are looked for as a whole, if they have at least this many words.
+PHRASE_WORDS = 3
 
 # The end of a word inside a sentence, with a capitalised word to follow. \x01 marks that word until other marks are gone.
 BEFORE_NAME = "[^\\s.!?:]\\s(?=\\p{Lu})"
 # Other capitalised words open a sentence or a quotation and may be names or not. \x02 marks them.
 BEFORE_OPENER = "(?<!\\S)[^\\p{L}\\p{N}\\s\\x01]*(?=\\p{Lu})"
 NAME, OPENER = "\\x01\\S*", "\\x02\\S*"
+# Blanks beside the plain ones, such as the non-breaking space between a number and its unit.
+OTHER_BLANK = "[\\p{Z}\\u0085&&[^ ]]"
 OTHER_MARKS = "[^\\p{L}\\p{N}\\p{M}\\s\\x01\\x02]+"
 NUMBER = "\\p{N}+"
 DIGIT_WORD = "one|two|three|four|five|six|seven|eight|nine"
@@ -35,6 +39,8 @@ UNIT = ("#n\\s(mm|cm|m|km|inch|inches|ft|feet|yards?|miles?|metres?|meters?|kilo
 
 def _plain(text: Column) -> Column:
     """Lower-case words without punctuation, where \\x01 opens a name and \\x02 another capitalised word."""
+    only_ascii = F.octet_length(text) == F.length(text)
+    text = F.when(only_ascii, text).otherwise(F.regexp_replace(text, OTHER_BLANK, " "))
     marked = F.regexp_replace(F.regexp_replace(text, BEFORE_NAME, "$0\u0001"), BEFORE_OPENER, "$0\u0002")
     return F.lower(F.regexp_replace(marked, OTHER_MARKS, ""))
 
@@ -84,6 +90,21 @@ def _prevailing(pairs: Column) -> Column:
     return F.map_from_entries(F.transform(F.array_distinct(F.transform(pairs, lambda x: x["item"])), entry))
 
 
+def _phrases(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame | None:
+    """``doc_id, item_id`` where a document holds all words of an item shorter than a window; None without such items."""
+    said = lambda texts, key: texts.select(key, words(F.translate(_plain(text_or_empty(F.col("text"))), "\u0001\u0002", "")).alias("said"))
+    short = written(said(benchmark, "item_id").filter(F.size("said").between(PHRASE_WORDS, window_words - 1)).select(
+        "item_id", F.size("said").alias("size"), F.array_join("said", " ").alias("phrase")), "short-items")
+    sizes = sorted(row[0] for row in short.select("size").distinct().collect())
+    if not sizes:
+        return None
+    held = said(documents, "doc_id").select("doc_id", "said", F.explode(F.array(*map(F.lit, sizes))).alias("size"))
+    last = F.size("said") - F.col("size")
+    windows = held.select("doc_id", "size", F.explode(F.when(last >= 0, F.transform(
+        F.sequence(F.lit(0), last), lambda at: F.array_join(F.slice("said", at + 1, F.col("size")), " ")))).alias("phrase"))
+    return windows.join(sized_for_join(short, row_bytes=80), ["size", "phrase"]).select("doc_id", "item_id").distinct()
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
                min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, item_id, share, reworded`` of every document that holds a benchmark item.
@@ -94,12 +115,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window_words: int = W
     Others count unless they contradict what mostly stands for a name, or no
     window beside them has more than placeholders. Windows that stand at the
     same distance in both texts are judged together, so two copies with other
-    values don't contradict each other. Rows without an id or text match
-    nothing, and so do items of fewer words than a window. Rows that repeat an
-    id count as one text.
+    values don't contradict each other. An item shorter than a window must
+    be there with all its words as they are; one or two words ask no question,
+    so such items match nothing. Rows without an id or text match nothing
+    either. Rows that repeat an id count as one text.
     """
-    items = written(template_windows(benchmark.select("item_id", "text").filter("item_id IS NOT NULL").dropDuplicates(["item_id"]),
-                                     "item_id", window_words).dropDuplicates(["item_id", "at", "window"]).withColumnRenamed("said", "asked"), "benchmark-windows")
+    benchmark = benchmark.select("item_id", "text").filter("item_id IS NOT NULL").dropDuplicates(["item_id"])
+    phrases = _phrases(documents.filter("doc_id IS NOT NULL"), benchmark, window_words)
+    items = written(template_windows(benchmark, "item_id", window_words).dropDuplicates(["item_id", "at", "window"]).withColumnRenamed("said", "asked"), "benchmark-windows")
     own = template_windows(documents.select("doc_id", "text").filter("doc_id IS NOT NULL"), "doc_id", window_words)
     # Only the hashes go to every executor; the few windows that they let through then meet the items.
     known = sized_for_join(written(items.select("window").distinct(), "window-hashes"), row_bytes=16)
@@ -117,8 +140,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window_words: int = W
                          places(lambda x: x["verbatim"] | (F.col("literal") & fits(x))).alias("places"))
     counted = found.groupBy("doc_id", "item_id").agg(distinct("places").alias("n_found"), distinct("verbatim").alias("n_verbatim"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
-    return (counted.join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows")).filter(F.col("share") >= min_share)
-            .select("doc_id", "item_id", "share", (F.col("n_found") > F.col("n_verbatim")).alias("reworded")))
+    leaks = (counted.join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows")).filter(F.col("share") >= min_share)
+             .select("doc_id", "item_id", "share", (F.col("n_found") > F.col("n_verbatim")).alias("reworded")))
+    return leaks if phrases is None else leaks.unionByName(phrases.select("*", F.lit(1.0).alias("share"), F.lit(False).alias("reworded")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

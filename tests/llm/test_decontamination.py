@@ -46,6 +46,16 @@ def test_names_that_open_sentences_and_number_words(spark):
     assert leaks(spark, rows, items) == {(1, 1): True, (2, 1): True, (3, 2): True}
 
 
+def test_short_items_and_other_blanks(spark):
+    # Made-up texts: short questions are found as a whole, and any blank may stand between two words.
+    blanks = "\u00a0\u1680\u2000\u2003\u2009\u200a\u2028\u202f\u205f\u3000\u0085"
+    long = "a field of 12 km is ploughed by Anna before the rain comes"
+    rows = [(1, "Asked: What is photosynthesis? It is", 0), (2, "what is light, and photosynthesis", 0), (3, "why is the sky blue", 0), (4, "yes it is", 0),
+            (30, "word " * 300_000 + long, 0)] + [(10 + i, "Well, " + long.replace(" ", blank), 0) for i, blank in enumerate(blanks)]
+    items = [(1, "What is photosynthesis?", 0), (2, "Is the sky blue?", 0), (3, "yes", 0), (4, long.replace("12", "15").replace("Anna", "Otto"), 0)]
+    assert leaks(spark, rows, items) == {(1, 1): False, (3, 2): False, (30, 4): True, **{(10 + i, 4): True for i in range(len(blanks))}}
+
+
 def test_finds_what_word_windows_find(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     windows = lambda text: [tuple((text or "").split()[i:i + 5]) for i in range(len((text or "").split()) - 4)]
