@@ -25,8 +25,8 @@ from aerostat.sources.tables import read_table
 WINDOW, STRIDE = 128, 96
 HIDDEN, INPUT, BUCKETS, GRAM = 8, 3, 1 << 16, 5
 THRESHOLD = 0.7
-# Training reads at most this many labelled texts of either class, of at most this many characters each.
-SAMPLE_PER_CLASS, SAMPLE_CHARS = 2000, 6000
+# Training reads at most this many labelled texts of either class, and about this many characters of them together.
+SAMPLE_PER_CLASS, SAMPLE_CHARS = 2000, 12_000_000
 # What a word says counts in full only if many more texts than this hold it.
 DOUBT = 10
 STEPS, BATCH, RATE = 300, 64, 0.02
@@ -264,14 +264,22 @@ def held_out(doc_id: Column) -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """A bounded sample of labelled texts for training, without the held-out ones.
 
-    The labels alone decide which texts take part, so that only these few
-    texts move. Those of more than ``SAMPLE_CHARS`` characters are left out.
+    Labels are drawn by a hash of the id, and their texts taken whole, long
+    ones too, until a class has ``SAMPLE_CHARS`` characters. Each class that
+    has labelled texts gets two of them at least, whatever their length.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(~held_out(F.col("doc_id")))
     drawn = [known.filter(F.col("toxic") == c).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
              for c in (0, 1)]
-    table = (documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-             .filter(F.length("text") <= SAMPLE_CHARS).orderBy("doc_id").toArrow().combine_chunks())
+    known_texts = documents.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    room, taken, chosen = [SAMPLE_CHARS] * 2, [0, 0], []
+    for doc_id, toxic, size in known_texts.select("doc_id", "toxic", F.length("text")).orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        if taken[toxic] < 2 or size <= room[toxic]:
+            room[toxic] -= size
+            taken[toxic] += 1
+            chosen.append(doc_id)
+    few = documents.sparkSession.createDataFrame([(i,) for i in chosen], T.StructType([documents.schema["doc_id"]]))
+    table = known_texts.join(F.broadcast(few), "doc_id", "left_semi").orderBy("doc_id").toArrow().combine_chunks()
     texts = table["text"].combine_chunks() if len(table) else pa.array([], pa.string())
     return texts, table["toxic"].to_numpy().astype(np.float32)
 

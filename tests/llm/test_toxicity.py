@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,32 @@ def test_score_keeps_rows_and_columns(spark, weights):
     assert toxicity.score(documents.limit(0), weights).count() == 0
 
 
+def test_long_texts_are_learnt_from(spark, monkeypatch):
+    # Made-up labelled texts, all of them long.
+    texts, labels = invented_texts(60, 5)
+    rows = [(i, t * 30) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame([*rows, (100, None)], "doc_id long, text string")
+    known = spark.createDataFrame([*[(i, int(c)) for i, c in enumerate(labels)], (100, 1), (200, 1)], "doc_id long, toxic int")
+    sample, classes = toxicity.labelled_sample(documents, known)
+    used = {i for i in range(60) if zlib.crc32(str(i).encode()) % 3 != 1}
+    assert sorted(sample.to_pylist()) == sorted(t for i, t in rows if i in used) and set(classes) == {0, 1}
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 10)
+    assert sorted(toxicity.labelled_sample(documents, known)[1].tolist()) == [0, 0, 1, 1]
+
+
+def test_report_never_learns_held_out_labels(spark, tmp_path):
+    # Made-up texts. Turning the held-out labels round must change nothing.
+    texts, labels = invented_texts(90, 6)
+    reports = []
+    for name in ("as-given", "turned"):
+        known = [(i, 1 - int(c) if name == "turned" and zlib.crc32(str(i).encode()) % 3 == 1 else int(c)) for i, c in enumerate(labels)]
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame(known, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        reports.append(sorted(map(tuple, toxicity.toxicity_report(spark, f"{tmp_path}/{name}").collect())))
+    assert reports[0] == reports[1] and len(reports[0]) == 90
+    assert all(held == (zlib.crc32(str(i).encode()) % 3 == 1) and predicted == (score >= 0.7) for i, held, score, predicted in reports[0])
+
+
 def test_one_class_gives_low_scores():
     weights = toxicity.train(pa.array(["a b", "c"]), np.zeros(2, np.float32))
     assert (toxicity.score_texts(weights, pa.array(["a", None])) < toxicity.THRESHOLD).all()
