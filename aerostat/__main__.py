@@ -5,11 +5,13 @@
                        [--checkpoint-dir /shared/aerostat] [--master local[8]]
     python -m aerostat serve --landing /landing --model /models/aqi --work /shared/aerostat/service
                        [--once]
+    python -m aerostat pack --landing /landing --output /landing-packed
 
 A job is any function of ``(spark, data_dir)`` in :mod:`aerostat.plans`. With
 ``--output`` the result is written as Parquet; otherwise ``--show`` rows are
 printed. ``serve`` runs the streaming collector, scorer and latest-state
 table over a landing folder until stopped (``--once``: drain and stop).
+``pack`` copies the documents of many small landed files into few large ones.
 Under ``spark-submit`` leave ``--master`` out and let the cluster manager
 decide.
 """
@@ -36,6 +38,7 @@ from aerostat.plans import (
     tuning,
     verification,
 )
+from aerostat.sources.packing import pack_landing
 from aerostat.streaming.service import ServicePaths, await_all, start_service
 
 _MODULES = (collector, files, formats, producer, monitoring, dashboard, observations, training, trends, tuning, verification, reconciliation)
@@ -59,11 +62,11 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="aerostat", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--data", help="folder holding the <table>.parquet inputs")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here as Parquet; pack: the packed folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job output")
     parser.add_argument("--master", help="Spark master, for runs outside spark-submit")
-    parser.add_argument("--landing", help="serve: the landing root (holding landing/)")
+    parser.add_argument("--landing", help="serve, pack: the landing root (holding landing/)")
     parser.add_argument("--model", help="serve: the saved model's folder")
     parser.add_argument("--work", help="serve: folder for the service's tables and checkpoints")
     parser.add_argument("--once", action="store_true", help="serve: drain what has landed, then stop")
@@ -78,6 +81,13 @@ def main(argv: list[str] | None = None) -> int:
                                 available_now=args.once))
         return 0
 
+    if args.job == "pack":
+        if not (args.landing and args.output):
+            parser.error("pack needs --landing and --output")
+        files = pack_landing(build_session(args.master, "aerostat-pack"), args.landing, args.output)
+        files.select("file_path", "documents").show(args.show, truncate=False)
+        return 0
+
     available = jobs()
     if args.job == "list":
         for name in sorted(available):
