@@ -1,10 +1,10 @@
 import math
-import os
 from collections import defaultdict
 
 import pytest
 
 from aerostat.config import scratch_path
+from aerostat.model import forest
 from aerostat.plans import verification
 from aerostat.schemas import OBS_COLUMNS
 
@@ -33,4 +33,4 @@ def test_forecaster_against_plain_python(spark, sf_small):
     assert (found.train_rows, found.test_rows) == (len(train), len(test))
     assert found.baseline_rmse == pytest.approx(rmse([mean - y for _, y in test]))
     assert found.current_rmse == pytest.approx(rmse([x - y for x, y in test]))
-    assert found.test_rmse < found.baseline_rmse and os.path.isdir(path)
+    assert found.test_rmse < found.baseline_rmse and forest.load(spark, path) is not None
