@@ -23,15 +23,20 @@ from aerostat.llm.suffix_groups import suffix_array
 from aerostat.sources.tables import read_table
 
 MIN_BYTES, ANCHOR = 50, 24
+# Bytes of a string beside its anchor, and how many of them stand before it at least in the left half of a piece.
+FREE = MIN_BYTES - ANCHOR
+HALF = FREE // 2
 SLICE_BYTES = 2 << 20
 # Bits of the filter that finds shared anchors again. Once it is full, more pieces are compared, with the same result.
-FILTER_BITS = 26
+FILTER_BITS = 28
+# Text whose anchors are counted in one group.
+COUNTED_BYTES = 32 << 20
 # Distinct pieces compared by one suffix array, on average. Anchors with more are handled string by string.
 PIECES_PER_GROUP = 500
 
 
-def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of strings with one anchor: first and last start, and the anchor. ``ends``: where each text ends in ``data``."""
+def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of strings with one anchor: first and last start, the anchor's hash and place. ``ends``: where each text ends in ``data``."""
     keys = data.astype(np.uint64) + np.uint64(1)
     width = 1
     while width < ANCHOR:  # hashes of two overlapping or adjacent sequences make that of a longer one
@@ -39,21 +44,18 @@ def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
         mixed = (keys[step:] ^ (keys[step:] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         keys, width = keys[:-step] * np.uint64(0x9E3779B97F4A7C15) + mixed, width + step
     keys ^= keys >> np.uint64(32)
-    reach, width = MIN_BYTES - ANCHOR + 1, 1
-    while 2 * width <= reach:
-        keys = np.minimum(keys[:-width], keys[width:])
-        width *= 2
-    if width < reach:
-        keys = np.minimum(keys[:width - reach], keys[reach - width:])
+    lowest, at, width = keys, np.arange(len(keys), dtype=np.int32), 1
+    while width < FREE + 1:  # the lowest of each window, the first one of equals
+        step = min(width, FREE + 1 - width)
+        later = lowest[step:] < lowest[:-step]
+        lowest, at, width = np.minimum(lowest[:-step], lowest[step:]), np.where(later, at[step:], at[:-step]), width + step
     starts = np.r_[0, ends[:-1]]
-    owner = np.repeat(np.arange(len(ends)), np.maximum(0, ends - starts - MIN_BYTES + 1))
-    if not len(owner):
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    before = np.cumsum(np.bincount(owner, minlength=len(ends))) - np.bincount(owner, minlength=len(ends))
-    place = np.arange(len(owner)) - before[owner] + starts[owner]
-    anchor = keys[place]
-    first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
-    return place[first], place[np.r_[first[1:], len(place)] - 1], anchor[first]
+    counts = np.maximum(0, ends - starts - MIN_BYTES + 1)
+    place = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    at = at[place]
+    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]][:len(at)])
+    last = np.r_[first[1:], len(at)][:len(first)] - 1
+    return place[first], place[last], keys[at[first]], at[first].astype(np.int64)
 
 
 def _flat(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -63,46 +65,77 @@ def _flat(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_anchors(texts: DataFrame) -> np.ndarray:
-    """A filter of ``2 ** FILTER_BITS`` bits that holds every anchor of two or more documents; its size never grows."""
+    """A filter of ``2 ** FILTER_BITS`` bits that holds every anchor of two or more documents; its size never grows.
+
+    Anchors travel as packed numbers of five bytes, once for each slice of
+    texts, or twice if two documents of the slice have them. Those that arrive
+    twice or more are shared.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bits = min(FILTER_BITS - 6, max(5, (size // COUNTED_BYTES).bit_length()))
+    shift = FILTER_BITS - bucket_bits
+    low = np.uint64((1 << 40) - 1)
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 data, ends = _flat(part)
                 if len(data) < MIN_BYTES:
                     continue
-                first, _, anchor = _anchors(data, ends)
-                owner = part["doc_id"].to_numpy()[np.searchsorted(ends, first, "right")]
-                order = np.lexsort((owner, anchor))
+                first, _, anchor, _ = _anchors(data, ends)
+                owner = np.searchsorted(ends, first, "right")
+                order = np.argsort(anchor, kind="stable")  # owners stay in order within an anchor
                 anchor, owner = anchor[order], owner[order]
-                # Of one anchor, the smallest and largest document here tell whether it is shared.
-                change = anchor[1:] != anchor[:-1]
-                ends_ = (np.r_[True, change] | np.r_[change, True])[:len(anchor)]
-                yield pa.record_batch([pa.array(anchor[ends_].view(np.int64)), pa.array(owner[ends_])], ["anchor", "doc_id"])
-
-    held = texts.mapInArrow(listed, "anchor long, doc_id long")
-    shared = held.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bits = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 AS int))")).alias("bits")).toArrow()
-    words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    words[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    return words
+                new = np.r_[True, anchor[1:] != anchor[:-1]][:len(anchor)]
+                final = np.r_[new[1:], True][:len(anchor)]
+                begin = np.flatnonzero(new)
+                two = owner[begin] != owner[final]
+                found = np.concatenate([anchor[begin], anchor[begin[two]]]) & low
+                bucket = (found & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(shift)
+                order = np.argsort(bucket.astype(np.uint32), kind="stable")
+                found, cuts = found[order], np.searchsorted(bucket[order], np.arange((1 << bucket_bits) + 1, dtype=np.uint64))
+                raw = np.ascontiguousarray(found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+                filled = np.flatnonzero(cuts[1:] > cuts[:-1])
+                packed = [raw[5 * a:5 * b] for a, b in zip(cuts[filled].tolist(), cuts[filled + 1].tolist())]
+                yield pa.record_batch([pa.array(filled), pa.array(packed, pa.binary())], ["bucket", "anchors"])
+
+    def counted(group: pa.Table) -> pa.Table:
+        packed = np.frombuffer(b"".join(group["anchors"].to_pylist()), np.uint8).reshape(-1, 5)
+        anchors = np.zeros((len(packed), 8), np.uint8)
+        anchors[:, :5] = packed
+        anchors = np.sort(anchors.view("<u8").ravel())
+        shared = anchors[1:][anchors[1:] == anchors[:-1]] & np.uint64((1 << shift) - 1)
+        bits = np.zeros(1 << shift, np.uint8)
+        bits[shared.astype(np.int64)] = 1
+        return pa.table({"bucket": group["bucket"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    parts = texts.mapInArrow(listed, "bucket long, anchors binary").groupBy("bucket").applyInArrow(counted, "bucket long, bits binary").toArrow()
+    found = np.zeros((1 << bucket_bits, 1 << (shift - 3)), np.uint8)
+    for bucket, bits in zip(parts["bucket"].to_pylist(), parts["bits"].to_pylist()):
+        found[bucket] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
 
 
 def _pieces(texts: DataFrame, shared: np.ndarray) -> DataFrame:
-    """``doc_id, text_hash, at, anchor, piece``: where the pieces with a shared anchor start, and their bytes."""
+    """``doc_id, text_hash, at, anchor, piece``: where the pieces with a shared anchor start, and their bytes.
+
+    A piece is a byte that tells how many bytes stand before its anchor, then
+    these, then those behind it. The anchor itself is left out.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 data, ends = _flat(part)
                 if len(data) < MIN_BYTES:
                     continue
-                first, last, anchor = _anchors(data, ends)
+                first, last, anchor, middle = _anchors(data, ends)
                 place = (anchor & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                found = (shared[place >> 6] >> (place & 63)) & 1 == 1
-                first, last, anchor = first[found], last[found], anchor[found]
+                found = (shared[place >> 3] >> (place & 7)) & 1 == 1
+                first, last, anchor, middle = first[found], last[found], anchor[found], middle[found]
                 row, raw = np.searchsorted(ends, first, "right"), data.tobytes()
-                pieces = [raw[a:b] for a, b in zip(first.tolist(), (last + MIN_BYTES).tolist())]
+                before = [bytes((n,)) for n in range(FREE + 1)]
+                pieces = [before[m - a] + raw[a:m] + raw[m + ANCHOR:b]
+                          for a, m, b in zip(first.tolist(), middle.tolist(), (last + MIN_BYTES).tolist())]
                 yield pa.record_batch(
                     [part["doc_id"].take(pa.array(row)), part["text_hash"].take(pa.array(row)),
                      pa.array(first - np.r_[0, ends][row]), pa.array(anchor.view(np.int64)), pa.array(pieces, pa.binary())],
@@ -111,30 +144,51 @@ def _pieces(texts: DataFrame, shared: np.ndarray) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id long, text_hash long, at long, anchor long, piece binary")
 
 
-def first_holders(pieces: list[bytes], holders: list[int]) -> list[list[int]]:
-    """For each string of ``MIN_BYTES`` in each piece, the smallest holder of a piece that has it."""
-    text, starts = [], []
-    for piece in pieces:
-        starts.append(len(text))
-        text += [byte + 2 for byte in piece]
+def first_holders(pieces: list[tuple[list[int], int]], holders: list[int]) -> list[list[int]]:
+    """For each string in each piece, the smallest holder of a piece that has it. Pieces are symbols above 1 and the length of a string."""
+    text, widths, owner = [], [], []
+    for n, (symbols, width) in enumerate(pieces):
+        text += symbols
         text.append(1)
+        strings = len(symbols) - width + 1
+        widths += [width] * strings + [0] * width
+        owner += [n] * (len(symbols) + 1)
     text.append(0)
-    raw = b"\0".join(pieces)
-    owner = np.repeat(np.arange(len(pieces)), [len(p) + 1 for p in pieces])
-    room = np.array(starts)[owner] + np.array([len(p) for p in pieces])[owner] - np.arange(len(owner)) >= MIN_BYTES
-    whole, owner = room.tolist(), owner.tolist()
+    widths.append(0)
+    raw = np.array(text, np.uint32).tobytes()
     lowest, run, before = {}, [], None
-    for suffix in suffix_array(text)[1:]:
-        if not whole[suffix]:
+    for suffix in suffix_array(text):
+        if not widths[suffix]:
             continue
-        here = raw[suffix:suffix + MIN_BYTES]
+        here = raw[4 * suffix:4 * (suffix + widths[suffix])]
         if here != before:
             low = min((holders[owner[s]] for s in run), default=None)
             lowest.update(dict.fromkeys(run, low))
             run, before = [], here
         run.append(suffix)
     lowest.update(dict.fromkeys(run, min((holders[owner[s]] for s in run), default=None)))
-    return [[lowest[s] for s in range(start, start + len(piece) - MIN_BYTES + 1)] for start, piece in zip(starts, pieces)]
+    found, start = [], 0
+    for symbols, width in pieces:
+        found.append([lowest[s] for s in range(start, start + len(symbols) - width + 1)])
+        start += len(symbols) + 1
+    return found
+
+
+def _halves(piece: bytes) -> Iterator[tuple[int, bytes, bytes, bytes, int]]:
+    """The strings of a piece in two halves, each with the bytes that all its strings have beside the anchor.
+
+    Yields the first string, these shared bytes, those before and behind them,
+    and the length of a string that has one symbol for anchor and shared bytes.
+    """
+    middle, text = piece[0], piece[1:]
+    strings = len(text) - FREE + 1
+    if middle >= HALF:
+        last = min(strings - 1, middle - HALF)
+        yield 0, b"<" + text[middle - HALF:middle], text[:middle - HALF], text[middle:last + FREE], FREE - HALF + 1
+    first = max(0, middle - HALF + 1)
+    if first < strings:
+        behind = middle + FREE - HALF + 1
+        yield first, b">" + text[middle:behind], text[first:middle], text[behind:], HALF
 
 
 def _judged(pieces: DataFrame) -> DataFrame:
@@ -147,15 +201,29 @@ def _judged(pieces: DataFrame) -> DataFrame:
         anchors, pieces, holders_, hashes = (group[c].to_pylist() for c in ("anchor", "piece", "holder", "piece_hash"))
         times = Counter(anchors)
         # A piece alone under its anchor shares its strings with its own copies only.
-        rows = [(a, h, 0, len(p) - MIN_BYTES, d) for a, p, d, h in zip(anchors, pieces, holders_, hashes) if times[a] == 1]
-        rest = [i for i, a in enumerate(anchors) if times[a] > 1]
-        found = first_holders([pieces[i] for i in rest], [holders_[i] for i in rest])
-        for i, holders in zip(rest, found):
-            anchor, piece_hash = anchors[i], hashes[i]
+        rows = [(a, h, 0, len(p) - 1 - FREE, d) for a, p, d, h in zip(anchors, pieces, holders_, hashes) if times[a] == 1]
+        # Equal strings have equal bytes around their anchor too, so only halves that agree in these are compared.
+        alike: dict[tuple[int, bytes], dict[tuple[bytes, bytes], list[tuple[int, int, int]]]] = {}
+        for i, anchor in enumerate(anchors):
+            if times[anchor] > 1:
+                for first, shared, before, behind, width in _halves(pieces[i]):
+                    alike.setdefault((anchor, shared), {}).setdefault((before, behind), []).append((i, first, width))
+        compared, lowest, members = [], [], []
+        for symbol, halves in enumerate(alike.values(), 258):
+            for (before, behind), held in halves.items():
+                low, width = min(holders_[i] for i, _, _ in held), held[0][2]
+                if len(halves) == 1:
+                    strings = len(before) + len(behind) + 2 - width
+                    rows += [(anchors[i], hashes[i], first, first + strings - 1, low) for i, first, _ in held]
+                else:
+                    compared.append(([b + 2 for b in before] + [symbol] + [b + 2 for b in behind], width))
+                    lowest.append(low)
+                    members.append(held)
+        for held, found in zip(members, first_holders(compared, lowest)):
             start = 0
-            for at in range(1, len(holders) + 1):
-                if at == len(holders) or holders[at] != holders[start]:
-                    rows.append((anchor, piece_hash, start, at - 1, holders[start]))
+            for at in range(1, len(found) + 1):
+                if at == len(found) or found[at] != found[start]:
+                    rows += [(anchors[i], hashes[i], first + start, first + at - 1, found[start]) for i, first, _ in held]
                     start = at
         return pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], kind.names)
 
@@ -163,12 +231,15 @@ def _judged(pieces: DataFrame) -> DataFrame:
     # A passage in many documents has other text around it in each, so a single anchor can have a piece of every document.
     crowded = written(hashed.groupBy("anchor").count().filter(F.col("count") > PIECES_PER_GROUP).select("anchor"), "crowded-anchors")
     crowded = sized_for_join(crowded, row_bytes=16)
+    before = F.conv(F.hex(F.substring("piece", 1, 1)), 16, 10).cast("int")
     strings = hashed.join(crowded, "anchor", "left_semi").select(
-        "anchor", "piece_hash", "holder", "piece", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - MIN_BYTES)).alias("at")).select(
-        "anchor", "piece_hash", "holder", "at", F.substring("piece", F.col("at") + 1, F.lit(MIN_BYTES)).alias("string"))
-    lowest = strings.groupBy("string").agg(F.min("holder").alias("holder"))
+        "anchor", "piece_hash", "holder", "piece", before.alias("before"), F.explode(F.sequence(F.lit(0), F.octet_length("piece") - 1 - FREE)).alias("at")).select(
+        "anchor", "piece_hash", "holder", "at", (F.col("before") - F.col("at")).alias("before"),
+        F.substring("piece", F.col("at") + 2, F.lit(FREE)).alias("string"))
+    string = ["anchor", "before", "string"]
+    lowest = strings.groupBy(*string).agg(F.min("holder").alias("holder"))
     place = F.col("at").cast("long")
-    single = strings.drop("holder").join(lowest, "string").select("anchor", "piece_hash", place.alias("first"), place.alias("last"), "holder")
+    single = strings.drop("holder").join(lowest, string).select("anchor", "piece_hash", place.alias("first"), place.alias("last"), "holder")
     return hashed.join(crowded, "anchor", "left_anti").groupBy("group").applyInArrow(judge, kind).unionByName(single)
 
 
