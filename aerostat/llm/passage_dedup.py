@@ -192,16 +192,16 @@ def _halves(piece: bytes) -> Iterator[tuple[int, bytes, bytes, bytes, int]]:
 
 
 def _judged(pieces: DataFrame) -> DataFrame:
-    """``anchor, piece_hash, first, last, holder``: stretches of strings in a distinct piece, and the smallest document with them."""
+    """``piece_hash, first, last, holder``: stretches of strings in a distinct piece, and the smallest document with them."""
     distinct = written(pieces.groupBy("anchor", "piece").agg(F.min("doc_id").alias("holder")), "distinct-pieces")
     groups = max(1, distinct.count() // PIECES_PER_GROUP)
-    kind = T.StructType([T.StructField(n, T.LongType()) for n in ("anchor", "piece_hash", "first", "last", "holder")])
+    kind = T.StructType([T.StructField(n, T.LongType()) for n in ("piece_hash", "first", "last", "holder")])
 
     def judge(group: pa.Table) -> pa.Table:
         anchors, pieces, holders_, hashes = (group[c].to_pylist() for c in ("anchor", "piece", "holder", "piece_hash"))
         times = Counter(anchors)
         # A piece alone under its anchor shares its strings with its own copies only.
-        rows = [(a, h, 0, len(p) - 1 - FREE, d) for a, p, d, h in zip(anchors, pieces, holders_, hashes) if times[a] == 1]
+        rows = [(h, 0, len(p) - 1 - FREE, d) for a, p, d, h in zip(anchors, pieces, holders_, hashes) if times[a] == 1]
         # Equal strings have equal bytes around their anchor too, so only halves that agree in these are compared.
         alike: dict[tuple[int, bytes], dict[tuple[bytes, bytes], list[tuple[int, int, int]]]] = {}
         for i, anchor in enumerate(anchors):
@@ -214,7 +214,7 @@ def _judged(pieces: DataFrame) -> DataFrame:
                 low, width = min(holders_[i] for i, _, _ in held), held[0][2]
                 if len(halves) == 1:
                     strings = len(before) + len(behind) + 2 - width
-                    rows += [(anchors[i], hashes[i], first, first + strings - 1, low) for i, first, _ in held]
+                    rows += [(hashes[i], first, first + strings - 1, low) for i, first, _ in held]
                 else:
                     compared.append(([b + 2 for b in before] + [symbol] + [b + 2 for b in behind], width))
                     lowest.append(low)
@@ -223,11 +223,11 @@ def _judged(pieces: DataFrame) -> DataFrame:
             start = 0
             for at in range(1, len(found) + 1):
                 if at == len(found) or found[at] != found[start]:
-                    rows += [(anchors[i], hashes[i], first + start, first + at - 1, found[start]) for i, first, _ in held]
+                    rows += [(hashes[i], first + start, first + at - 1, found[start]) for i, first, _ in held]
                     start = at
         return pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], kind.names)
 
-    hashed = distinct.withColumn("piece_hash", F.xxhash64("piece")).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+    hashed = distinct.withColumn("piece_hash", F.xxhash64("anchor", "piece")).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
     # A passage in many documents has other text around it in each, so a single anchor can have a piece of every document.
     crowded = written(hashed.groupBy("anchor").count().filter(F.col("count") > PIECES_PER_GROUP).select("anchor"), "crowded-anchors")
     crowded = sized_for_join(crowded, row_bytes=16)
@@ -239,7 +239,7 @@ def _judged(pieces: DataFrame) -> DataFrame:
     string = ["anchor", "before", "string"]
     lowest = strings.groupBy(*string).agg(F.min("holder").alias("holder"))
     place = F.col("at").cast("long")
-    single = strings.drop("holder").join(lowest, string).select("anchor", "piece_hash", place.alias("first"), place.alias("last"), "holder")
+    single = strings.drop("holder").join(lowest, string).select("piece_hash", place.alias("first"), place.alias("last"), "holder")
     return hashed.join(crowded, "anchor", "left_anti").groupBy("group").applyInArrow(judge, kind).unionByName(single)
 
 
@@ -254,8 +254,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                              F.xxhash64(text).alias("text_hash")).filter("doc_id IS NOT NULL")
     pieces = _pieces(texts, _shared_anchors(texts))
     judged = _judged(pieces)
-    places = pieces.select("doc_id", "text_hash", "at", "anchor", F.xxhash64("piece").alias("piece_hash"))
-    earlier = places.join(judged, ["anchor", "piece_hash"]).filter(F.col("holder") < F.col("doc_id"))
+    places = pieces.select("doc_id", "text_hash", "at", F.xxhash64("anchor", "piece").alias("piece_hash"))
+    earlier = places.join(judged, "piece_hash").filter(F.col("holder") < F.col("doc_id"))
     spans = earlier.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct(
         (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + MIN_BYTES).alias("end")))).alias("spans"))
 
