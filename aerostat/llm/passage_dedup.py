@@ -116,6 +116,17 @@ def _shared_anchors(texts: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
+def _settled(df: DataFrame, name: str) -> DataFrame:
+    """``written``, after which Spark deletes the shuffle files of the write at once: the table replaces them."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return written(df, name)
+    finally:
+        conf.set(setting, before)
+
+
 def _pieces(texts: DataFrame, shared: np.ndarray) -> DataFrame:
     """``doc_id, text_hash, at, anchor, piece``: where the pieces with a shared anchor start, and their bytes.
 
@@ -193,7 +204,7 @@ def _halves(piece: bytes) -> Iterator[tuple[int, bytes, bytes, bytes, int]]:
 
 def _judged(pieces: DataFrame) -> DataFrame:
     """``piece_hash, first, last, holder``: stretches of strings in a distinct piece, and the smallest document with them."""
-    distinct = written(pieces.groupBy("anchor", "piece").agg(F.min("doc_id").alias("holder")), "distinct-pieces")
+    distinct = _settled(pieces.groupBy("anchor", "piece").agg(F.min("doc_id").alias("holder")), "distinct-pieces")
     groups = max(1, distinct.count() // PIECES_PER_GROUP)
     kind = T.StructType([T.StructField(n, T.LongType()) for n in ("piece_hash", "first", "last", "holder")])
 
@@ -229,7 +240,7 @@ def _judged(pieces: DataFrame) -> DataFrame:
 
     hashed = distinct.withColumn("piece_hash", F.xxhash64("anchor", "piece")).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
     # A passage in many documents has other text around it in each, so a single anchor can have a piece of every document.
-    crowded = written(hashed.groupBy("anchor").count().filter(F.col("count") > PIECES_PER_GROUP).select("anchor"), "crowded-anchors")
+    crowded = _settled(hashed.groupBy("anchor").count().filter(F.col("count") > PIECES_PER_GROUP).select("anchor"), "crowded-anchors")
     crowded = sized_for_join(crowded, row_bytes=16)
     before = F.conv(F.hex(F.substring("piece", 1, 1)), 16, 10).cast("int")
     strings = hashed.join(crowded, "anchor", "left_semi").select(
@@ -283,7 +294,7 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     character. A null text counts as empty. ``spans`` is empty where nothing
     was removed. Input columns named ``kept`` or ``spans`` are replaced.
     """
-    spans = written(repeated_passages(documents), "repeated-passages").withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    spans = _settled(repeated_passages(documents), "repeated-passages").withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
     rows = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("document"))
     text = text_or_empty(F.col("document.text"))
     joined = rows.join(spans, (F.col("document.doc_id") == F.col("found_id")) & (F.xxhash64(text) == F.col("found_hash")), "left")
