@@ -27,7 +27,8 @@ NUM_TREES = 100
 MAX_DEPTH = 7
 SEED = 42
 # Training rows are dealt into one partition per so many rows, and into this many at least.
-FIT_ROWS, FIT_PARTITIONS = 1_000_000, 16
+# A row takes about 1.5 KB while 100 trees grow, so a task holds some 180 MB.
+FIT_ROWS, FIT_PARTITIONS = 125_000, 16
 # Settings of the prototype's small starter forest.
 STARTER_TREES = 20
 STARTER_DEPTH = 5
@@ -83,6 +84,11 @@ def pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int =
     return Pipeline(stages=[finite_inputs(features), assembler([MODEL_INPUT_PREFIX + c for c in features]), forest(num_trees, max_depth, seed)])
 
 
+def fit_partitions(rows: int) -> int:
+    """How many partitions so many training rows are dealt into."""
+    return max(FIT_PARTITIONS, -(-rows // FIT_ROWS))
+
+
 def fit(observations: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
         seed: int = SEED, features: list[str] = FEATURES) -> PipelineModel:
     """Fit the pipeline on every given row (no holdout).
@@ -92,8 +98,7 @@ def fit(observations: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MA
     rows: the same rows and seed give the same forest on any cluster.
     """
     train = observations.select(*features, F.col(LABEL).cast("double").alias(LABEL))
-    partitions = max(FIT_PARTITIONS, -(-train.count() // FIT_ROWS))
-    dealt = train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
+    dealt = train.repartition(fit_partitions(train.count()), *train.columns).sortWithinPartitions(*train.columns)
     return pipeline(num_trees, max_depth, seed, features).fit(dealt)
 
 

@@ -1,5 +1,6 @@
 import os
 import shutil
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from aerostat.config import scratch_path
 from aerostat.model import forest
 from aerostat.plans import training as t
 from aerostat.plans.collector import first_reading
+from aerostat.schemas import FEATURES, LABEL
 
 
 def test_train_beats_mean(spark, sf_small):
@@ -119,3 +121,10 @@ def test_model_free_queries_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(t.assemble_features(spark, data_dir), duck(data_dir), t.ASSEMBLE_FEATURES_SQL)
     assert_same(t.score_without_model(spark, data_dir), duck(data_dir), t.SCORE_WITHOUT_MODEL_SQL)
+
+
+def test_fit_gives_no_task_more_rows_of_a_larger_store(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(forest, "pipeline", lambda *settings: SimpleNamespace(fit=dealt.append))
+    forest.fit(spark.range(4_000_000).select(*[F.col("id").alias(c) for c in FEATURES], F.lit(1).alias(LABEL)))
+    assert dealt[0].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150_000
