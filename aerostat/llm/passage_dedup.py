@@ -2,19 +2,21 @@
 
 Every string of ``MIN_BYTES`` bytes is filed under its smallest hashed
 sequence of ``ANCHOR`` bytes, so equal strings meet wherever they stand.
-Neighbouring strings under one anchor travel as one piece of text. Anchors
-that only one document holds are left out, equal pieces are merged, and suffix
-arrays over the rest tell which strings a smaller document id has too.
+Neighbouring strings under one anchor travel as one piece of text, once.
+Anchors found at a single place are left out, equal pieces are merged, and
+suffix arrays over the rest tell which strings a smaller document id has too.
+Anchors at very many places take a longer way, on which no group has them all.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,35 +29,57 @@ MIN_BYTES, ANCHOR = 50, 24
 FREE = MIN_BYTES - ANCHOR
 HALF = FREE // 2
 SLICE_BYTES = 2 << 20
-# Bits of the filter that finds shared anchors again. Once it is full, more pieces are compared, with the same result.
-FILTER_BITS = 28
+# Strings whose anchors are found at once; their places take 16 bits.
+BLOCK = 1 << 15
+# The filter that finds shared anchors again has a bit for each four bytes of text, within these bounds. Once it is full,
+# more pieces are compared, with the same result. That of frequent anchors has one bit for 2 ** COARSER of these.
+MIN_FILTER_BITS, MAX_FILTER_BITS, COARSER = 28, 30, 4
 # Text whose anchors are counted in one group.
 COUNTED_BYTES = 32 << 20
-# Distinct pieces compared by one suffix array, on average. Anchors with more are handled string by string.
+# Anchors at more places are frequent. Of these, distinct pieces compared by one suffix array, on average; anchors with more
+# are handled string by string.
 PIECES_PER_GROUP = 500
 
 
-def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of strings with one anchor: first and last start, the anchor's hash and place. ``ends``: where each text ends in ``data``."""
-    keys = data.astype(np.uint64) + np.uint64(1)
-    width = 1
-    while width < ANCHOR:  # hashes of two overlapping or adjacent sequences make that of a longer one
-        step = min(width, ANCHOR - width)
-        mixed = (keys[step:] ^ (keys[step:] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        keys, width = keys[:-step] * np.uint64(0x9E3779B97F4A7C15) + mixed, width + step
-    keys ^= keys >> np.uint64(32)
-    lowest, at, width = keys, np.arange(len(keys), dtype=np.int32), 1
-    while width < FREE + 1:  # the lowest of each window, the first one of equals
-        step = min(width, FREE + 1 - width)
-        later = lowest[step:] < lowest[:-step]
-        lowest, at, width = np.minimum(lowest[:-step], lowest[step:]), np.where(later, at[step:], at[:-step]), width + step
+def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of strings with one anchor: first and last start, the anchor's hash and place, and the text's number.
+
+    ``ends``: where each text ends in ``data``.
+    """
+    found = []
+    for start in range(0, len(data) - MIN_BYTES + 1, BLOCK):  # blocks stay in the processor's cache
+        part = data[start:start + BLOCK + MIN_BYTES - 1]
+        eight = np.ndarray(len(part) - 7, "<u8", part, 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
+        eight ^= eight >> np.uint64(32)
+        keys = eight[:-16] * np.uint64(0xBF58476D1CE4E5B9) + eight[8:-8]
+        keys ^= keys >> np.uint64(29)
+        keys *= np.uint64(0x94D049BB133111EB)
+        keys += eight[16:]
+        keys ^= keys >> np.uint64(32)
+        keys *= np.uint64(0xD6E8FEB86659FD93)
+        keys ^= keys >> np.uint64(32)
+        # The place in the low bits makes the first one of equals the lowest.
+        lowest, width = keys & ~np.uint64(0xFFFF) | np.arange(len(keys), dtype=np.uint64), 1
+        while width < FREE + 1:
+            step = min(width, FREE + 1 - width)
+            lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+        last = np.r_[np.flatnonzero(lowest[1:] != lowest[:-1]), len(lowest) - 1]
+        at = (lowest[last] & np.uint64(0xFFFF)).astype(np.int64)
+        found.append((last + start, keys[at], at + start))
+    last, anchor, middle = (np.concatenate(c) for c in zip(*found))
+    whole = np.r_[middle[1:] != middle[:-1], True]  # a stretch may go on in the next block
+    last, anchor, middle = last[whole], anchor[whole], middle[whole]
+    first = np.r_[0, last[:-1] + 1]
+    # Stretches are shorter than the gap between the strings of two texts, so each has strings of one text at most.
     starts = np.r_[0, ends[:-1]]
-    counts = np.maximum(0, ends - starts - MIN_BYTES + 1)
-    place = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
-    at = at[place]
-    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]][:len(at)])
-    last = np.r_[first[1:], len(at)][:len(first)] - 1
-    return place[first], place[last], keys[at[first]], at[first].astype(np.int64)
+    long = np.flatnonzero(ends - starts >= MIN_BYTES)
+    final = ends[long] - MIN_BYTES
+    near = np.searchsorted(final, first)
+    inside = near < len(long)
+    last, anchor, middle, first, near = last[inside], anchor[inside], middle[inside], first[inside], near[inside]
+    first, last = np.maximum(first, starts[long[near]]), np.minimum(last, final[near])
+    held = first <= last
+    return first[held], last[held], anchor[held], middle[held], long[near[held]]
 
 
 def _flat(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -64,17 +88,28 @@ def _flat(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
 
 
-def _shared_anchors(texts: DataFrame) -> np.ndarray:
-    """A filter of ``2 ** FILTER_BITS`` bits that holds every anchor of two or more documents; its size never grows.
+class Anchors(NamedTuple):
+    """Filters, by the low ``bits`` bits of an anchor: anchors found twice or more, and the frequent ones among them."""
 
-    Anchors travel as packed numbers of five bytes, once for each slice of
-    texts, or twice if two documents of the slice have them. Those that arrive
-    twice or more are shared.
-    """
+    bits: int
+    shared: np.ndarray
+    frequent: np.ndarray
+    pieces: int  # places of the shared anchors that are not frequent
+
+    def chosen(self, anchor: np.ndarray, frequent: bool) -> np.ndarray:
+        place = (anchor & np.uint64((1 << self.bits) - 1)).astype(np.int64)
+        shared = np.flatnonzero((self.shared[place >> 3] >> (place & 7)) & 1)
+        place = place[shared] >> COARSER
+        return shared[(self.frequent[place >> 3] >> (place & 7)) & 1 == frequent]
+
+
+def _shared_anchors(texts: DataFrame) -> Anchors:
+    """Counts all anchors, which travel as packed numbers of five bytes."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bucket_bits = min(FILTER_BITS - 6, max(5, (size // COUNTED_BYTES).bit_length()))
-    shift = FILTER_BITS - bucket_bits
-    low = np.uint64((1 << 40) - 1)
+    bits = min(MAX_FILTER_BITS, max(MIN_FILTER_BITS, size.bit_length() - 2))
+    bucket_bits = min(16, max(5, (size // COUNTED_BYTES).bit_length()))
+    shift = bits - bucket_bits
+    low, many = np.uint64((1 << 40) - 1), PIECES_PER_GROUP
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,19 +117,11 @@ def _shared_anchors(texts: DataFrame) -> np.ndarray:
                 data, ends = _flat(part)
                 if len(data) < MIN_BYTES:
                     continue
-                first, _, anchor, _ = _anchors(data, ends)
-                owner = np.searchsorted(ends, first, "right")
-                order = np.argsort(anchor, kind="stable")  # owners stay in order within an anchor
-                anchor, owner = anchor[order], owner[order]
-                new = np.r_[True, anchor[1:] != anchor[:-1]][:len(anchor)]
-                final = np.r_[new[1:], True][:len(anchor)]
-                begin = np.flatnonzero(new)
-                two = owner[begin] != owner[final]
-                found = np.concatenate([anchor[begin], anchor[begin[two]]]) & low
-                bucket = (found & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(shift)
-                order = np.argsort(bucket.astype(np.uint32), kind="stable")
-                found, cuts = found[order], np.searchsorted(bucket[order], np.arange((1 << bucket_bits) + 1, dtype=np.uint64))
-                raw = np.ascontiguousarray(found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+                found = _anchors(data, ends)[2] & low
+                bucket = ((found & np.uint64((1 << bits) - 1)) >> np.uint64(shift)).astype(np.uint16)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.r_[0, np.cumsum(np.bincount(bucket, minlength=1 << bucket_bits))]
+                raw = found[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
                 filled = np.flatnonzero(cuts[1:] > cuts[:-1])
                 packed = [raw[5 * a:5 * b] for a, b in zip(cuts[filled].tolist(), cuts[filled + 1].tolist())]
                 yield pa.record_batch([pa.array(filled), pa.array(packed, pa.binary())], ["bucket", "anchors"])
@@ -104,16 +131,23 @@ def _shared_anchors(texts: DataFrame) -> np.ndarray:
         anchors = np.zeros((len(packed), 8), np.uint8)
         anchors[:, :5] = packed
         anchors = np.sort(anchors.view("<u8").ravel())
-        shared = anchors[1:][anchors[1:] == anchors[:-1]] & np.uint64((1 << shift) - 1)
-        bits = np.zeros(1 << shift, np.uint8)
-        bits[shared.astype(np.int64)] = 1
-        return pa.table({"bucket": group["bucket"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    parts = texts.mapInArrow(listed, "bucket long, anchors binary").groupBy("bucket").applyInArrow(counted, "bucket long, bits binary").toArrow()
-    found = np.zeros((1 << bucket_bits, 1 << (shift - 3)), np.uint8)
-    for bucket, bits in zip(parts["bucket"].to_pylist(), parts["bits"].to_pylist()):
-        found[bucket] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+        begin = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+        times = np.diff(np.r_[begin, len(anchors)])
+        place = (anchors[begin] & np.uint64((1 << shift) - 1)).astype(np.int64)
+        shared, frequent = np.zeros(1 << shift, np.uint8), np.zeros(1 << (shift - COARSER), np.uint8)
+        shared[place[times > 1]] = 1
+        frequent[place[times > many] >> COARSER] = 1
+        filters = [pa.array([np.packbits(f, bitorder="little").tobytes()], pa.binary()) for f in (shared, frequent)]
+        return pa.table([group["bucket"][:1], *filters, pa.array([times[(times > 1) & (times <= many)].sum()], pa.int64())],
+                        ["bucket", "shared", "frequent", "pieces"])
+
+    parts = texts.mapInArrow(listed, "bucket long, anchors binary").groupBy("bucket").applyInArrow(
+        counted, "bucket long, shared binary, frequent binary, pieces long").toArrow()
+    shared = np.zeros((1 << bucket_bits, 1 << (shift - 3)), np.uint8)
+    frequent = np.zeros((1 << bucket_bits, 1 << (shift - COARSER - 3)), np.uint8)
+    for bucket, one, other in zip(*(parts[c].to_pylist() for c in ("bucket", "shared", "frequent"))):
+        shared[bucket], frequent[bucket] = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    return Anchors(bits, shared.ravel(), frequent.ravel(), sum(parts["pieces"].to_pylist()))
 
 
 def _settled(df: DataFrame, name: str) -> DataFrame:
@@ -127,8 +161,8 @@ def _settled(df: DataFrame, name: str) -> DataFrame:
         conf.set(setting, before)
 
 
-def _pieces(texts: DataFrame, shared: np.ndarray) -> DataFrame:
-    """``doc_id, text_hash, at, anchor, piece``: where the pieces with a shared anchor start, and their bytes.
+def _pieces(texts: DataFrame, anchors: Anchors, frequent: bool) -> DataFrame:
+    """``doc_id, text_hash, at, anchor, piece``: where the pieces with a shared anchor, frequent or not, start, and their bytes.
 
     A piece is a byte that tells how many bytes stand before its anchor, then
     these, then those behind it. The anchor itself is left out.
@@ -139,11 +173,10 @@ def _pieces(texts: DataFrame, shared: np.ndarray) -> DataFrame:
                 data, ends = _flat(part)
                 if len(data) < MIN_BYTES:
                     continue
-                first, last, anchor, middle = _anchors(data, ends)
-                place = (anchor & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                found = (shared[place >> 3] >> (place & 7)) & 1 == 1
-                first, last, anchor, middle = first[found], last[found], anchor[found], middle[found]
-                row, raw = np.searchsorted(ends, first, "right"), data.tobytes()
+                found = _anchors(data, ends)
+                chosen = anchors.chosen(found[2], frequent)
+                first, last, anchor, middle, row = (c[chosen] for c in found)
+                raw = data.tobytes()
                 before = [bytes((n,)) for n in range(FREE + 1)]
                 pieces = [before[m - a] + raw[a:m] + raw[m + ANCHOR:b]
                           for a, m, b in zip(first.tolist(), middle.tolist(), (last + MIN_BYTES).tolist())]
@@ -202,6 +235,65 @@ def _halves(piece: bytes) -> Iterator[tuple[int, bytes, bytes, bytes, int]]:
         yield first, b">" + text[middle:behind], text[first:middle], text[behind:], HALF
 
 
+def _compared(anchors: list[int], pieces: list[bytes], holders: list[int]) -> list[tuple[int, int, int, int]]:
+    """Stretches of strings in distinct pieces: the piece's number, first and last string, and the smallest holder of a piece with them."""
+    rows = []
+    # Equal strings have equal bytes around their anchor too, so only halves that agree in these are compared.
+    alike: dict[tuple[int, bytes], dict[tuple[bytes, bytes], list[tuple[int, int, int]]]] = {}
+    for i, anchor in enumerate(anchors):
+        for first, shared, before, behind, width in _halves(pieces[i]):
+            alike.setdefault((anchor, shared), {}).setdefault((before, behind), []).append((i, first, width))
+    compared, lowest, members = [], [], []
+    for symbol, halves in enumerate(alike.values(), 258):
+        for (before, behind), held in halves.items():
+            low, width = min(holders[i] for i, _, _ in held), held[0][2]
+            if len(halves) == 1:
+                strings = len(before) + len(behind) + 2 - width
+                rows += [(i, first, first + strings - 1, low) for i, first, _ in held]
+            else:
+                compared.append(([b + 2 for b in before] + [symbol] + [b + 2 for b in behind], width))
+                lowest.append(low)
+                members.append(held)
+    for held, found in zip(members, first_holders(compared, lowest)):
+        start = 0
+        for at in range(1, len(found) + 1):
+            if at == len(found) or found[at] != found[start]:
+                rows += [(i, first + start, first + at - 1, found[start]) for i, first, _ in held]
+                start = at
+    return rows
+
+
+def _earlier(group: pa.Table) -> pa.Table:
+    """``doc_id, text_hash, start, end``: where strings stand that a smaller document in the group has too."""
+    doc, text, at, anchor = (group[c].to_numpy() for c in ("doc_id", "text_hash", "at", "anchor"))
+    piece = group["piece"].combine_chunks().dictionary_encode()
+    piece = piece.combine_chunks() if isinstance(piece, pa.ChunkedArray) else piece
+    code = piece.indices.to_numpy()
+    order = np.lexsort((doc, code, anchor))
+    doc, text, at, anchor, code = doc[order], text[order], at[order], anchor[order], code[order]
+    new = np.r_[True, anchor[1:] != anchor[:-1]]
+    begin = np.flatnonzero(new | np.r_[True, code[1:] != code[:-1]])  # of each distinct piece; its smallest document comes first
+    times = np.diff(np.r_[begin, len(doc)])
+    under = np.cumsum(new[begin]) - 1
+    several = np.bincount(under)[under] > 1
+    # A piece alone under its anchor shares its strings with its own copies only.
+    alone = np.flatnonzero(~several & (times > 1))
+    size = pc.binary_length(piece.dictionary).to_numpy()[code[begin[alone]]]
+    found = [np.stack([alone, np.zeros_like(alone), size - 1 - FREE, doc[begin[alone]]])]
+    several = np.flatnonzero(several)
+    if len(several):
+        first = begin[several]
+        rows = np.array(_compared(anchor[first].tolist(), piece.dictionary.take(pa.array(code[first])).to_pylist(), doc[first].tolist()), np.int64).T
+        found.append(np.concatenate([several[rows[:1]], rows[1:]]))
+    which, first, last, holder = np.concatenate(found, axis=1)
+    copies = times[which]
+    row = np.repeat(np.arange(len(which)), copies)
+    place = np.arange(len(row)) + np.repeat(begin[which] - np.cumsum(copies) + copies, copies)
+    later = holder[row] < doc[place]
+    row, place = row[later], place[later]
+    return pa.table([doc[place], text[place], at[place] + first[row], at[place] + last[row] + MIN_BYTES], ["doc_id", "text_hash", "start", "end"])
+
+
 def _judged(pieces: DataFrame) -> DataFrame:
     """``piece_hash, first, last, holder``: stretches of strings in a distinct piece, and the smallest document with them."""
     distinct = _settled(pieces.groupBy("anchor", "piece").agg(F.min("doc_id").alias("holder")), "distinct-pieces")
@@ -209,34 +301,9 @@ def _judged(pieces: DataFrame) -> DataFrame:
     kind = T.StructType([T.StructField(n, T.LongType()) for n in ("piece_hash", "first", "last", "holder")])
 
     def judge(group: pa.Table) -> pa.Table:
-        anchors, pieces, holders_, hashes = (group[c].to_pylist() for c in ("anchor", "piece", "holder", "piece_hash"))
-        times = Counter(anchors)
-        # A piece alone under its anchor shares its strings with its own copies only.
-        rows = [(h, 0, len(p) - 1 - FREE, d) for a, p, d, h in zip(anchors, pieces, holders_, hashes) if times[a] == 1]
-        # Equal strings have equal bytes around their anchor too, so only halves that agree in these are compared.
-        alike: dict[tuple[int, bytes], dict[tuple[bytes, bytes], list[tuple[int, int, int]]]] = {}
-        for i, anchor in enumerate(anchors):
-            if times[anchor] > 1:
-                for first, shared, before, behind, width in _halves(pieces[i]):
-                    alike.setdefault((anchor, shared), {}).setdefault((before, behind), []).append((i, first, width))
-        compared, lowest, members = [], [], []
-        for symbol, halves in enumerate(alike.values(), 258):
-            for (before, behind), held in halves.items():
-                low, width = min(holders_[i] for i, _, _ in held), held[0][2]
-                if len(halves) == 1:
-                    strings = len(before) + len(behind) + 2 - width
-                    rows += [(hashes[i], first, first + strings - 1, low) for i, first, _ in held]
-                else:
-                    compared.append(([b + 2 for b in before] + [symbol] + [b + 2 for b in behind], width))
-                    lowest.append(low)
-                    members.append(held)
-        for held, found in zip(members, first_holders(compared, lowest)):
-            start = 0
-            for at in range(1, len(found) + 1):
-                if at == len(found) or found[at] != found[start]:
-                    rows += [(hashes[i], first + start, first + at - 1, found[start]) for i, first, _ in held]
-                    start = at
-        return pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], kind.names)
+        hashes = group["piece_hash"].to_pylist()
+        rows = _compared(*(group[c].to_pylist() for c in ("anchor", "piece", "holder")))
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*((hashes[i], *row) for i, *row in rows))], kind.names)
 
     hashed = distinct.withColumn("piece_hash", F.xxhash64("anchor", "piece")).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
     # A passage in many documents has other text around it in each, so a single anchor can have a piece of every document.
@@ -245,12 +312,10 @@ def _judged(pieces: DataFrame) -> DataFrame:
     before = F.conv(F.hex(F.substring("piece", 1, 1)), 16, 10).cast("int")
     strings = hashed.join(crowded, "anchor", "left_semi").select(
         "anchor", "piece_hash", "holder", "piece", before.alias("before"), F.explode(F.sequence(F.lit(0), F.octet_length("piece") - 1 - FREE)).alias("at")).select(
-        "anchor", "piece_hash", "holder", "at", (F.col("before") - F.col("at")).alias("before"),
+        "anchor", "piece_hash", "holder", F.col("at").cast("long").alias("at"), (F.col("before") - F.col("at")).alias("before"),
         F.substring("piece", F.col("at") + 2, F.lit(FREE)).alias("string"))
-    string = ["anchor", "before", "string"]
-    lowest = strings.groupBy(*string).agg(F.min("holder").alias("holder"))
-    place = F.col("at").cast("long")
-    single = strings.drop("holder").join(lowest, string).select("piece_hash", place.alias("first"), place.alias("last"), "holder")
+    lowest = F.min("holder").over(Window.partitionBy("anchor", "before", "string"))
+    single = strings.select("piece_hash", F.col("at").alias("first"), F.col("at").alias("last"), lowest.alias("holder"))
     return hashed.join(crowded, "anchor", "left_anti").groupBy("group").applyInArrow(judge, kind).unionByName(single)
 
 
@@ -263,25 +328,30 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     text = text_or_empty(F.col("text"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.cast("binary").alias("text"),
                              F.xxhash64(text).alias("text_hash")).filter("doc_id IS NOT NULL")
-    pieces = _pieces(texts, _shared_anchors(texts))
-    judged = _judged(pieces)
-    places = pieces.select("doc_id", "text_hash", "at", F.xxhash64("anchor", "piece").alias("piece_hash"))
-    earlier = places.join(judged, "piece_hash").filter(F.col("holder") < F.col("doc_id"))
-    spans = earlier.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct(
-        (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + MIN_BYTES).alias("end")))).alias("spans"))
+    anchors = _shared_anchors(texts)
+    groups = max(1, anchors.pieces // (32 * PIECES_PER_GROUP))
+    found = _pieces(texts, anchors, frequent=False).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(
+        _earlier, "doc_id long, text_hash long, start long, end long")
+    # The places of a frequent anchor can be too many for one group, so its pieces are judged once for all their copies.
+    frequent = _settled(_pieces(texts, anchors, frequent=True), "frequent-pieces")
+    places = frequent.select("doc_id", "text_hash", "at", F.xxhash64("anchor", "piece").alias("piece_hash"))
+    copies = places.join(_judged(frequent), "piece_hash").filter(F.col("holder") < F.col("doc_id")).select(
+        "doc_id", "text_hash", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + MIN_BYTES).alias("end"))
+    spans = found.unionByName(copies).groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for spans_ in batch["spans"].to_pylist():
-                joined: list[dict] = []
-                for span in spans_:
-                    if joined and span["start"] <= joined[-1]["end"]:
-                        joined[-1]["end"] = max(joined[-1]["end"], span["end"])
-                    else:
-                        joined.append(span)
-                rows.append(joined)
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(rows, batch["spans"].type)], batch.schema.names)
+            held = batch["spans"]
+            start, end = (a.to_numpy() for a in held.flatten().flatten())
+            sizes = pc.list_value_length(held).to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            shift = row << 32  # sets each row's places apart
+            reached = np.maximum.accumulate(end + shift)
+            new = np.flatnonzero(np.r_[True, ((start + shift)[1:] > reached[:-1]) | (row[1:] != row[:-1])])
+            final = np.r_[new[1:], len(row)] - 1
+            joined = pa.StructArray.from_arrays([pa.array(start[new]), pa.array((reached - shift)[final])], ["start", "end"])
+            offsets = np.r_[0, np.cumsum(np.bincount(row[new], minlength=len(sizes)))].astype(np.int32)
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.ListArray.from_arrays(pa.array(offsets), joined)], batch.schema.names)
 
     return spans.mapInArrow(merged, spans.schema)
 

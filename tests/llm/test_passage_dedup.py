@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import numpy as np
+
 from aerostat.llm import passage_dedup
 from aerostat.llm.suffix_groups import suffix_array
 
@@ -72,5 +74,33 @@ def test_passage_in_many_documents(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, passage_dedup.repeated_passage_report(spark, str(tmp_path)).collect()), key=str) == slow(rows)
 
 
+def test_only_frequent_anchors_are_judged_apart(spark, monkeypatch):
+    # Made-up passages in a few documents: their pieces are compared where they meet, without a table of distinct pieces.
+    judged, counts = passage_dedup._judged, []
+
+    def counting(pieces):
+        counts.append(pieces.count())
+        return judged(pieces)
+
+    monkeypatch.setattr(passage_dedup, "_judged", counting)
+    documents = spark.createDataFrame([(i, f"{i} " * 20 + "a passage that three documents have in common, word for word, to its end") for i in range(3)],
+                                      "doc_id long, text string")
+    assert [len(r.spans) for r in passage_dedup.without_repeated_passages(documents).orderBy("doc_id").collect()] == [0, 1, 1]
+    assert counts == [0]
+
+
+def test_anchors_across_blocks(monkeypatch):
+    rng = random.Random(5)
+    texts = [bytes(rng.choices(b"abcdefgh", k=rng.choice([0, 10, 49, 50, 51, 90, 700]))) for _ in range(60)]
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+    whole = passage_dedup._anchors(data, ends)
+    first, last, _, middle, text = whole
+    starts = [(int(t), int(at)) for a, b, t in zip(first, last, text) for at in range(a, b + 1)]
+    assert starts == [(i, ends[i] - len(t) + at) for i, t in enumerate(texts) for at in range(len(t) - 49)]
+    assert (first + 26 >= middle).all() and (last <= middle).all()
+    monkeypatch.setattr(passage_dedup, "BLOCK", 100)
+    assert all((a == b).all() for a, b in zip(whole, passage_dedup._anchors(data, ends)))
+
+
 def test_no_documents(spark):
     assert passage_dedup.without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
