@@ -95,6 +95,15 @@ def test_every_landed_document_is_scored(spark, root, odd_dir):
     assert store.read(spark, history).count() == 42
 
 
+def test_all_cores_score_a_large_batch(spark, root):
+    for i in range(64):
+        land(root, f"snap_{i}_00.json", document(i))
+    history = scratch_path(spark, "history")
+    scoring.start_scoring(spark, root, scratch_path(spark, "no-model"), history, scratch_path(spark, "new")).awaitTermination()
+    assert ids(spark, history) == list(range(64))
+    assert len(store.read(spark, history).inputFiles()) > 2  # each task writes a file
+
+
 def test_landed_responses_score_one_by_one(spark, sf_small):
     target = tempfile.mkdtemp(prefix="aerostat-landed-")
     producer.land_snapshots(spark, sf_small, f"{target}/landing")
