@@ -74,6 +74,27 @@ def test_passage_in_many_documents(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, passage_dedup.repeated_passage_report(spark, str(tmp_path)).collect()), key=str) == slow(rows)
 
 
+def test_crowded_anchors_need_few_rows(spark, tmp_path, monkeypatch):
+    # The same kind of made-up passage: a piece's strings with one answer are one row, and both ways to look them up agree.
+    rng, judged, counts = random.Random(4), passage_dedup._judged, []
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = letters(90)
+    rows = [(i, letters(40) + passage + letters(40)) for i in range(60)]
+
+    def counting(pieces):
+        found = judged(pieces)
+        counts.append(found.count() / found.select("piece_hash").distinct().count())
+        return found
+
+    monkeypatch.setattr(passage_dedup, "PIECES_PER_GROUP", 20)
+    monkeypatch.setattr(passage_dedup, "_judged", counting)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for most in (passage_dedup.PIECES_PER_TASK, 30):
+        monkeypatch.setattr(passage_dedup, "PIECES_PER_TASK", most)
+        assert sorted(map(tuple, passage_dedup.repeated_passage_report(spark, str(tmp_path)).collect()), key=str) == slow(rows)
+    assert counts[0] < 0.75 * counts[1]
+
+
 def test_only_frequent_anchors_are_judged_apart(spark, monkeypatch):
     # Made-up passages in a few documents: their pieces are compared where they meet, without a table of distinct pieces.
     judged, counts = passage_dedup._judged, []
