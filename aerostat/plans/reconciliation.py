@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostat.config import scratch_path
@@ -65,19 +65,23 @@ def recover_lost_readings(spark: SparkSession, data_dir: str, table_path: str |
     """Polls without an air response, completed with their station's latest air reading of the hour before.
 
     The rows go to a table of their own, apart from measured ones. Polls and
-    readings meet in stretches of an hour, so no task gets all of a busy
-    station's.
+    readings are put in one order in stretches of an hour, and the latest
+    reading is carried along, so the work grows with the rows, however many
+    fall into one hour, and no task gets all of a busy station's.
     """
     snapshots = tables.snapshots(spark, data_dir)
     weather = fl.project_weather(snapshots.filter(F.coalesce(F.size("air.list"), F.lit(0)) <= 0), keep=("snapshot_id", "file_path"))
     lost = fl.drop_incomplete(weather, ["time_epoch", *fl.WEATHER_PATHS]).filter("station_id IS NOT NULL").distinct()
-    hour = F.floor(F.col("time_epoch") / SOURCE_AGE)
-    asked = lost.withColumn("stretch", F.explode(F.array(hour - 1, hour)))
-    sources = fl.first_reading(snapshots).select(
-        "station_id", hour.alias("stretch"), F.struct(F.col("time_epoch"), F.col("snapshot_id"), F.col("file_path"), *fl.READING_FIELDS).alias("source"))
-    age = F.col("time_epoch") - F.col("source.time_epoch")
-    near = asked.join(sources, ["station_id", "stretch"]).filter(age.between(0, SOURCE_AGE))
     kept = ["snapshot_id", "file_path", "time_epoch", *fl.WEATHER_PATHS, "station_id"]
+    hour = F.floor(F.col("time_epoch") / SOURCE_AGE)
+    asked = lost.select(*kept, F.explode(F.array(hour - 1, hour)).alias("stretch"), F.lit(True).alias("is_lost"))
+    sources = fl.first_reading(snapshots).filter("station_id IS NOT NULL").select(
+        "station_id", "time_epoch", hour.alias("stretch"), F.lit(False).alias("is_lost"),
+        F.struct(F.col("time_epoch"), F.col("snapshot_id"), F.col("file_path"), *fl.READING_FIELDS).alias("reading"))
+    # At one time, readings come before lost polls.
+    so_far = Window.partitionBy("station_id", "stretch").orderBy("time_epoch", "is_lost").rowsBetween(Window.unboundedPreceding, 0)
+    known = asked.unionByName(sources, allowMissingColumns=True).withColumn("source", F.max("reading").over(so_far))
+    near = known.filter(F.col("is_lost") & (F.col("time_epoch") - F.col("source.time_epoch") <= SOURCE_AGE))
     latest = near.groupBy("snapshot_id", "file_path").agg(F.max("source").alias("source"), *[F.first(c).alias(c) for c in kept[2:]])
     rows = latest.select(*kept[:-1], *[F.col(f"source.{c}").alias(c) for c in fl.READING_FIELDS], "station_id",
                          F.col("source.snapshot_id").alias("source_id"))

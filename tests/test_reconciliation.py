@@ -68,3 +68,35 @@ def test_fetched_responses_reach_the_dashboard(spark, tmp_path):
     names = {1: "Good", 2: "Fair", 3: "Moderate", 4: "Poor", 5: "Very Poor"}
     for r in found.values():
         assert 1 <= r.pred_aqi <= 5 and r.forecast_10min == r.pred_aqi and r.pred_label == names[round(r.pred_aqi)]
+
+
+def joined_rows(frame) -> int:
+    """The most rows that a join of the executed plan has put out."""
+    def most(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return most(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return most(plan.plan())
+        own = plan.metrics().apply("numOutputRows").value() if "Join" in name else 0
+        children = plan.children()
+        return max([own, *(most(children.apply(i)) for i in range(children.size()))])
+
+    frame.collect()
+    return most(frame._jdf.queryExecution().executedPlan())
+
+
+def test_busy_hour_is_not_paired_row_by_row(spark, tmp_path, monkeypatch):
+    """Made-up polls of one station: 300 readings and 300 lost ones within an hour."""
+    documents = []
+    for second in range(600):
+        weather, air = bodies(1, aqi=(1 + second % 5,))
+        documents.append(json.dumps({"snapshot_id": second, "timestamp": 3_600_000 + second, "weather": weather, "file_path": "a",
+                                     **({} if second % 2 else {"air": air})}))
+    spark.createDataFrame([(d,) for d in documents], "value string").write.text(f"{tmp_path}/lines")
+    schema = T.StructType([*SNAPSHOT_SCHEMA.fields, T.StructField("file_path", T.StringType())])
+    spark.read.schema(schema).json(f"{tmp_path}/lines").write.parquet(f"{tmp_path}/snapshots.parquet")
+    monkeypatch.setattr(reconciliation.store, "write_table", lambda spark, rows, path: rows)
+    found = reconciliation.recover_lost_readings(spark, str(tmp_path))
+    assert joined_rows(found) <= 600
+    assert sorted((r.snapshot_id, r.source_id, r.aqi) for r in found.collect()) == [(i, i - 1, 1 + (i - 1) % 5) for i in range(1, 600, 2)]
